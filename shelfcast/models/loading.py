@@ -14,10 +14,13 @@ from shelfcast.models.trees import TreeModel
 from shelfcast.schemas import DEFAULT_MODEL_VERSION, MAX_MODEL_VERSION, MODEL_LEAVES
 
 
-def load_model(spark: SparkSession, path: str, version: str = DEFAULT_MODEL_VERSION) -> Model:
+def load_model(
+    spark: SparkSession, path: str, version: str = DEFAULT_MODEL_VERSION, allow_empty: bool = False
+) -> Model:
     """Load a Spark ML pipeline folder, a Parquet table of tree leaves, or a pickled object.
 
-    ``version`` labels the model's forecasts, and picks the model from a table of leaves.
+    ``version`` labels the model's forecasts, and picks the model from a table of leaves. A
+    version without leaves would predict 0 everywhere, so it is refused unless ``allow_empty``.
     """
     if len(version) > MAX_MODEL_VERSION:
         raise InputError(f"A model version has at most {MAX_MODEL_VERSION} characters")
@@ -28,7 +31,7 @@ def load_model(spark: SparkSession, path: str, version: str = DEFAULT_MODEL_VERS
         return SparkMlModel(version, PipelineModel.read().session(spark).load(path))
     if is_folder or path.endswith(".parquet"):
         model = TreeModel.from_table(spark.read.schema(MODEL_LEAVES.schema).parquet(path), version)
-        if not model.leaves:
+        if not model.leaves and not allow_empty:
             raise InputError(f"{path} holds no model of version {version!r}")
         return model
     return PickledModel.load(spark, path, version)

@@ -8,7 +8,7 @@ condition on a missing or unknown feature holds if ``if_missing`` is true. Other
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -24,6 +24,7 @@ from shelfcast.schemas import DEFAULT_MODEL_VERSION
 
 MAX_LEAVES = 500_000
 MAX_COMPILED_LEAVES = 1_024
+MAX_COMPILED_DEPTH = 16
 LEAVES_PER_TERM = 32
 
 
@@ -63,7 +64,7 @@ class TreeModel:
         versions: dict[str, list[Leaf]] = {}
         for row in sorted(rows, key=lambda row: (row.model_version, row.tree_no, row.leaf_id)):
             reachable = versions.setdefault(row.model_version, [])
-            if all(condition is not None and None not in condition for condition in row.conditions):
+            if all(each is not None and None not in tuple(each) for each in row.conditions):
                 reachable.append(Leaf(tuple(map(_step, row.conditions)), row.leaf_value))
         return [cls(version, tuple(reachable)) for version, reachable in versions.items()]
 
@@ -73,21 +74,12 @@ class TreeModel:
             name: f"try_cast({quote_name(name) if name in inputs else 'NULL'} AS double)"
             for name in used
         }
-        if len(self.leaves) > MAX_COMPILED_LEAVES and used:
+        depth = max((len(leaf.path) for leaf in self.leaves), default=0)
+        if depth > MAX_COMPILED_DEPTH or (depth and len(self.leaves) > MAX_COMPILED_LEAVES):
             return rows.withColumn(RAW_SCORE, self._vectorized(rows.sparkSession, values))
+        return rows.withColumn(RAW_SCORE, self._compiled(values))
 
-        # Each feature gets two never-null copies, so that a split is a single comparison: one
-        # where missing is NaN, which Spark ranks above all, and one where it is minus infinity.
-        copies = {}
-        for index, value in enumerate(values.values()):
-            copies[_copy_name(index, True)] = f"coalesce({value}, double('nan'))"
-            copies[_copy_name(index, False)] = f"coalesce(nanvl({value}, NULL), double('-inf'))"
-        return (
-            rows.selectExpr("*", *(f"{value} AS {name}" for name, value in copies.items()))
-            .selectExpr(*map(quote_name, rows.columns), f"{self._compiled(used)} AS {RAW_SCORE}")
-        )
-
-    def _compiled(self, features: Sequence[str]) -> str:
+    def _compiled(self, values: Mapping[str, str]) -> Column:
         """The whole ensemble as one SQL expression.
 
         ``greatest(term, term)`` is just ``term``, but Spark gives a repeated expression a Java
@@ -95,10 +87,10 @@ class TreeModel:
         scoring takes about twenty times as long.
         """
         starts = range(0, len(self.leaves), LEAVES_PER_TERM)
-        terms = (_nest(self.leaves[start : start + LEAVES_PER_TERM], features) for start in starts)
-        return " + ".join(f"greatest({term}, {term})" for term in terms) or _number(0.0)
+        terms = (_nest(self.leaves[start : start + LEAVES_PER_TERM], values) for start in starts)
+        return F.expr(" + ".join(f"greatest({term}, {term})" for term in terms) or _number(0.0))
 
-    def _vectorized(self, spark: SparkSession, values: dict[str, str]) -> Column:
+    def _vectorized(self, spark: SparkSession, values: Mapping[str, str]) -> Column:
         place = {name: index for index, name in enumerate(values)}
         # Plain tuples, so that workers do not need this package to unpickle them.
         shared = spark.sparkContext.broadcast(
@@ -132,7 +124,7 @@ def _step(condition: Row) -> tuple[Split, bool]:
     return Split(condition.feature, threshold, missing_is_above), condition.is_above
 
 
-def _nest(leaves: Sequence[Leaf], features: Sequence[str]) -> str:
+def _nest(leaves: Sequence[Leaf], values: Mapping[str, str]) -> str:
     """The sum of ``leaves`` as nested ``IF``s, asking a split that they share only once."""
     terms = [_number(leaf.value) for leaf in leaves if not leaf.path]
     sides: dict[Split, dict[bool, list[Leaf]]] = {}
@@ -141,15 +133,16 @@ def _nest(leaves: Sequence[Leaf], features: Sequence[str]) -> str:
             split, answer = path[0]
             sides.setdefault(split, {True: [], False: []})[answer].append(Leaf(path[1:], value))
     for split, side in sides.items():
-        column = _copy_name(features.index(split.feature), split.missing_is_above)
-        above, below = _nest(side[True], features), _nest(side[False], features)
-        terms.append(f"IF({column} > {_number(split.threshold)}, {above}, {below})")
+        value, threshold = values[split.feature], _number(split.threshold)
+        above, below = _nest(side[True], values), _nest(side[False], values)
+        # Spark ranks NaN above all numbers, so "less than" fails for NaN just as it does for null.
+        # Each test is phrased that way, and a missing value takes its second branch.
+        if split.missing_is_above:
+            terms.append(f"IF({value} <= {threshold}, {below}, {above})")
+        else:
+            terms.append(f"IF(-{value} < -({threshold}), {above}, {below})")
     return " + ".join(terms) or _number(0.0)
 
 
-def _copy_name(index: int, missing_is_above: bool) -> str:
-    return f"_{'high' if missing_is_above else 'low'}_{index}"
-
-
 def _number(value: float) -> str:
     return f"{value!r}D" if math.isfinite(value) else f"double('{value}')"

@@ -2,71 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.frames import join_summary
 from shelfcast.functions.cells import nan_to_null
 from shelfcast.functions.derived import row_error
-from shelfcast.operators.ordering import number_by_position
+from shelfcast.operators.batches import BatchSize, in_batches, measure_batches, with_places
 from shelfcast.schemas import MONTH, PAIR_MONTH
 
-log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class BatchSize:
-    """How many feature rows and ground-truth rows were delivered for one forecast date."""
-
-    month: date
-    rows_read: int
-    truth_rows: int
-
-    @property
-    def can_pair(self) -> bool:
-        return 0 < self.truth_rows == self.rows_read
-
-    @property
-    def is_mismatched(self) -> bool:
-        return self.truth_rows not in (0, self.rows_read)
-
-
-def measure_batches(features: DataFrame, truth: DataFrame | None) -> list[BatchSize]:
-    """Count both sides of each feature batch, oldest first, and warn where they disagree."""
-    sides = features.select(MONTH, F.lit(True).alias("is_feature"))
-    if truth is not None:
-        sides = sides.union(truth.select(MONTH, F.lit(False)))
-    counts = sides.groupBy(MONTH).agg(F.count_if("is_feature"), F.count_if(~F.col("is_feature")))
-    sizes = [BatchSize(*row) for row in sorted(counts.collect())]
-    sizes = [size for size in sizes if size.rows_read]
-    for size in sizes:
-        if size.is_mismatched:
-            log.warning(
-                "Ground truth of %s cannot be used: %d rows for %d feature rows",
-                size.month,
-                size.truth_rows,
-                size.rows_read,
-            )
-    return sizes
-
-
-def months_of(rows: DataFrame, column: str = MONTH) -> list[date]:
-    """The distinct dates in ``column``, oldest first. The calendar keeps the list short."""
-    return sorted(row[column] for row in rows.select(column).dropna().distinct().collect())
-
-
-def in_batches(rows: DataFrame, months: list[date]) -> DataFrame:
-    return rows.where(F.col(MONTH).isin(months))
-
-
-def with_places(rows: DataFrame) -> DataFrame:
-    """Make sure of ``row_no``, a row's place in its batch. Rows read from files already have it."""
-    return rows if "row_no" in rows.columns else number_by_position(rows, MONTH)
-
 
 def pair_by_position(rows: DataFrame, truth: DataFrame | None, sizes: list[BatchSize]) -> DataFrame:
     """Give the nth row of each batch the ``units`` of its nth truth row, as ``actual``.

@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.frames import union_all
+from shelfcast.frames import broadcast_if_small, union_all
 from shelfcast.functions import metrics
 from shelfcast.operators.catalog import with_names
-from shelfcast.operators.ordering import first_rows, first_rows_per_group, number_summary
+from shelfcast.operators.ordering import (
+    first_rows,
+    first_rows_per_group,
+    narrow_to_head,
+    number_summary,
+)
 from shelfcast.schemas import MONTH, PAIR
 
 PAGE_ROWS = 500
@@ -21,6 +26,10 @@ def _newest_first() -> list[Column]:
     return [F.desc(MONTH), *map(F.asc_nulls_last, ["shop_id", "item_id", "predicted", "actual"])]
 
 
+def _is_newest(forecasts: DataFrame) -> Column:
+    return F.col(MONTH) == forecasts.agg(F.max(MONTH)).first()[0]
+
+
 def explore(
     forecasts: DataFrame,
     products: DataFrame,
@@ -29,20 +38,33 @@ def explore(
     category: str | None = None,
     limit: int | None = PAGE_ROWS,
 ) -> DataFrame:
-    """The newest forecasts with their names. None means no filter; shop 0 is a real shop."""
+    """The newest forecasts with their names. None means no filter; shop 0 is a real shop.
+
+    Older dates are read only if the newest one cannot fill the page.
+    """
     named = with_names(forecasts, products, shops)
     if shop_id is not None:
         named = named.where(F.col("shop_id") == shop_id)
     if category is not None:
         named = named.where(F.col("category") == category)
-    return first_rows(named, _newest_first(), limit).select(*PAGE_COLUMNS)
+    recent = narrow_to_head(named, _is_newest(forecasts), limit)
+    return first_rows(recent, _newest_first(), limit).select(*PAGE_COLUMNS)
 
 
 def pages_by_shop(
     forecasts: DataFrame, products: DataFrame, shops: DataFrame, limit: int = PAGE_ROWS
 ) -> DataFrame:
-    """Every shop's page in one run. Names are added after the cut, to keep the shuffle narrow."""
-    known = forecasts.join(products, "item_id", "left_semi")
+    """Every shop's page in one run.
+
+    A shop whose page the newest date fills sheds its older forecasts before any shuffle, and
+    names are added only after the cut.
+    """
+    is_newest = _is_newest(forecasts)
+    newest = forecasts.where(is_newest).join(products, "item_id", "left_semi")
+    filled = newest.groupBy(F.col("shop_id").alias("filled")).count().where(F.col("count") >= limit)
+    is_surplus = (F.col("shop_id") == F.col("filled")) & ~is_newest
+    needed = forecasts.join(broadcast_if_small(filled), is_surplus, "left_anti")
+    known = needed.join(products, "item_id", "left_semi")
     pages = first_rows_per_group(known, "shop_id", _newest_first(), limit)
     return with_names(pages, products, shops).select("shop_id", *PAGE_COLUMNS)
 

@@ -9,7 +9,7 @@ from shelfcast.functions.cells import is_blank
 from shelfcast.functions.derived import issue_reason
 from shelfcast.operators.catalog import with_names
 from shelfcast.operators.keys import flag_bad_keys
-from shelfcast.operators.ordering import first_rows
+from shelfcast.operators.ordering import first_rows, narrow_to_head
 from shelfcast.operators.quality import list_reasons
 from shelfcast.schemas import MAX_AUTHOR, PAIR
 
@@ -42,9 +42,8 @@ def split_posts(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def as_comments(accepted: DataFrame) -> DataFrame:
     """Accepted posts as rows of the feedback table, under their own ids."""
-    return accepted.selectExpr(
-        "submission_id AS feedback_id", *PAIR, "author", "comment_text", "submitted_at AS created_at"
-    )
+    names = {"submission_id": "feedback_id", "submitted_at": "created_at"}
+    return accepted.withColumnsRenamed(names).drop("flag_issue")
 
 
 def as_issues(accepted: DataFrame) -> DataFrame:
@@ -98,7 +97,10 @@ def recent_comments(
     feedback: DataFrame, products: DataFrame, shops: DataFrame, limit: int = RECENT_COMMENTS
 ) -> DataFrame:
     """The newest comments with product and shop names. One without a time counts as newest."""
+    (week_start,) = feedback.agg(F.date_sub(F.max("created_at").cast("date"), 7)).first()
+    in_last_week = F.col("created_at").isNull() | (F.col("created_at") >= week_start)
+    recent = narrow_to_head(with_names(feedback, products, shops), in_last_week, limit)
     order = [F.desc_nulls_first("created_at"), F.desc("feedback_id")]
-    return first_rows(with_names(feedback, products, shops), order, limit).select(
+    return first_rows(recent, order, limit).select(
         "row_no", "product", "shop", "author", "comment_text", "created_at"
     )

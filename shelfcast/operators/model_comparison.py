@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.derived import row_error
 from shelfcast.functions.metrics import root_mean_square
 from shelfcast.models.base import RAW_SCORE, Model
-from shelfcast.operators.actuals import in_batches, measure_batches, pair_by_position
+from shelfcast.operators.actuals import pair_by_position
+from shelfcast.operators.batches import in_batches, measure_batches
 from shelfcast.operators.scoring import add_predictions, feature_columns
 from shelfcast.schemas import MONTH
 

@@ -41,6 +41,16 @@ def first_rows(rows: DataFrame, order: Order, limit: int | None) -> DataFrame:
     return number_summary(rows.orderBy(*order).limit(limit), order)
 
 
+def narrow_to_head(rows: DataFrame, head: Column, limit: int | None) -> DataFrame:
+    """Only the rows where ``head`` holds if they alone fill a page of ``limit``; else all rows.
+
+    ``head`` must select rows that sort before all others, so the page is the same either way.
+    Spark pushes it below the joins in ``rows``, which spares them nearly all of a large table.
+    """
+    leading = rows.where(head)
+    return leading if limit is not None and leading.limit(limit).count() == limit else rows
+
+
 def first_rows_per_group(rows: DataFrame, group: str, order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with ``row_no`` from 1.
 
@@ -99,7 +109,8 @@ def number_sorted(rows: DataFrame, order: Order) -> DataFrame:
     placed = materialize(
         with_counter(sort_rows(rows, order)).withColumn("_block", F.spark_partition_id())
     )
-    return number_blocks(placed, measure_blocks(placed, ["_block"]), ["_block"])
+    numbered = number_blocks(placed, measure_blocks(placed, ["_block"]), ["_block"])
+    return numbered.select(*rows.columns, "row_no")
 
 
 def with_counter(rows: DataFrame) -> DataFrame:
@@ -117,16 +128,12 @@ def number_blocks(
 ) -> DataFrame:
     """Turn block counters into ``row_no``, which runs through the blocks in ``block`` order.
 
-    ``blocks`` comes from ``measure_blocks``. The caller may have added ``groups`` columns to it;
-    they are passed on to the rows, and numbering starts from 1 in each group.
+    ``blocks`` comes from ``measure_blocks``, and its columns are passed on to the rows. The
+    caller may have added ``groups`` columns to it; numbering starts from 1 in each group.
     """
-    shift = _rows_before(groups, block) - F.col("_first") + 1
-    shifts = broadcast_if_small(blocks.select(*block, *groups, shift.alias("_shift")))
-    return (
-        rows.join(shifts, list(block))
-        .withColumn("row_no", F.col("_counter") + F.col("_shift"))
-        .drop(*block, "_counter", "_shift")
-    )
+    offsets = broadcast_if_small(blocks.withColumn("_offset", _rows_before(groups, block)))
+    row_no = F.col("_offset") + F.col("_counter") - F.col("_first") + 1
+    return rows.join(offsets, list(block)).withColumn("row_no", row_no)
 
 
 def _rows_before(groups: Sequence[str], order: Sequence[str]) -> Column:

@@ -7,9 +7,12 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.frames import union_all
 from shelfcast.functions.cells import is_blank, is_finite, nan_to_null, quote_name
+from shelfcast.functions.metrics import total
+from shelfcast.operators.keys import duplicate_keys
 from shelfcast.operators.scoring import feature_columns
-from shelfcast.schemas import MONTH, Table
+from shelfcast.schemas import MONTH, PAIR, Table
 
 
 def list_reasons(rules: Mapping[str, Column]) -> Column:
@@ -24,17 +27,13 @@ def limit_reasons(table: Table) -> Column:
 
 def column_violations(rows: DataFrame, table: Table, row_id: str) -> DataFrame:
     """One row per value that is ``missing`` though required, or ``too_long`` (with its length)."""
-    findings = [
-        F.when(
-            broken,
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(kind).alias("violation"),
-                (F.length(name) if kind == "too_long" else F.lit(None)).cast("int").alias("n_chars"),
-            ),
-        )
-        for name, kind, broken in _limits(table)
-    ]
+
+    def finding(name: str, kind: str) -> Column:
+        length = F.length(name) if kind == "too_long" else F.lit(None).cast("int")
+        labels = F.lit(name).alias("column_name"), F.lit(kind).alias("violation")
+        return F.struct(*labels, length.alias("n_chars"))
+
+    findings = [F.when(broken, finding(name, kind)) for name, kind, broken in _limits(table)]
     return rows.where(limit_reasons(table) != "").select(
         F.lit(table.name).alias("source_table"),
         F.col(row_id).alias("row_id"),
@@ -42,6 +41,22 @@ def column_violations(rows: DataFrame, table: Table, row_id: str) -> DataFrame:
     )
 
 
+def audit_table(rows: DataFrame, table: Table, products: DataFrame, shops: DataFrame) -> DataFrame:
+    """How many rows break each rule that a database would enforce on ``table``; 0 included."""
+    breaches = {f"{name} {kind}": F.count_if(broken) for name, kind, broken in _limits(table)}
+    counts = rows.agg(*(count.alias(rule) for rule, count in breaches.items()))
+    findings = [counts.unpivot([], list(breaches), "rule", "n_rows")]
+
+    offenders = {"key repeated": duplicate_keys(rows, table.key)}
+    if set(PAIR) <= set(table.columns):
+        for key, catalog in zip(PAIR, (products, shops)):
+            used = rows.dropna(subset=key).groupBy(key).agg(F.count("*").alias("n_rows"))
+            offenders[f"{key} unknown"] = used.join(catalog, key, "left_anti")
+    for rule, keys in offenders.items():
+        findings.append(keys.agg(F.lit(rule).alias("rule"), total("n_rows").alias("n_rows")))
+    return union_all(findings).select(F.lit(table.name).alias("table_name"), "rule", "n_rows")
+
+
 def null_counts(rows: DataFrame) -> DataFrame:
     """One row per column: ``column_name``, the table's ``n_rows`` and the column's ``n_null``."""
     figures = [

@@ -24,7 +24,7 @@ SEASON = "month_of_year"
 
 
 def feature_columns(features: DataFrame) -> list[str]:
-    """The model's inputs, in table order. Both ids must be there, or no forecast could be stored."""
+    """The model's inputs, in table order. Fails without both ids, which a forecast needs."""
     if absent := [name for name in PAIR if name not in features.columns]:
         raise InputError(f"Features lack the id columns {absent}")
     return [name for name in features.columns if name not in NOT_FEATURES]
@@ -43,7 +43,7 @@ def score(features: DataFrame, model: Model) -> DataFrame:
     return scored.select(*kept, RAW_SCORE, "predicted")
 
 
-def judge_rows(scored: DataFrame, products: DataFrame, shops: DataFrame) -> DataFrame:
+def with_outcome(scored: DataFrame, products: DataFrame, shops: DataFrame) -> DataFrame:
     """Add each scored row's ``outcome``: ``published``, or the first reason to set it aside."""
     outcome = (
         F.when(F.col("bad_item"), "bad_item")

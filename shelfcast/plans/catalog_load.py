@@ -78,22 +78,19 @@ def load_catalog(store: Store, files: CatalogFiles) -> list[FileLoad]:
     added to the ``catalog_loads`` table. After a stop at any point, just run the load again.
     """
     spark = store.create().spark
-    shops, items, last_run = run_together(
-        spark,
-        [
-            lambda: read_shops(spark, files.shops, files.order_column, files.shop_line_end),
-            lambda: read_items(spark, files.items, files.order_column),
-            lambda: store.last_id(CATALOG_LOADS),
-        ],
-    )
 
-    def load(kind: str, catalog: Table, paths: Files, entries: DataFrame) -> list[FileLoad]:
-        outcomes = _load_whole_files(store, catalog, entries, list(named_paths(paths)))
-        loads = [FileLoad(last_run + 1, kind, *outcome) for outcome in outcomes]
-        store.record(CATALOG_LOADS, loads)
-        return loads
+    def check_shops() -> _CheckedFiles:
+        entries = read_shops(spark, files.shops, files.order_column, files.shop_line_end)
+        return _check_files(store, SHOPS, files.shops, entries)
 
-    return load("shop", SHOPS, files.shops, shops) + load("item", PRODUCTS, files.items, items)
+    def check_items() -> _CheckedFiles:
+        entries = read_items(spark, files.items, files.order_column)
+        return _check_files(store, PRODUCTS, files.items, entries)
+
+    steps = [check_shops, check_items, lambda: store.last_id(CATALOG_LOADS) + 1]
+    shops, items, run_no = run_together(spark, steps)
+    shop_loads = _insert_new_ids(store, SHOPS, shops, run_no, "shop")
+    return shop_loads + _insert_new_ids(store, PRODUCTS, items, run_no, "item")
 
 
 def load_items_by_row(store: Store, items: DataFrame) -> DataFrame:
@@ -107,35 +104,40 @@ def load_items_by_row(store: Store, items: DataFrame) -> DataFrame:
     return rows
 
 
-def _load_whole_files(
-    store: Store, catalog: Table, entries: DataFrame, names: list[str]
-) -> list[tuple[str, str, int, int, int]]:
-    """Insert the new ids of the clean files. Returns name, status, rows read, bad and inserted."""
+class _CheckedFiles(NamedTuple):
+    """The rows of the clean files, and by file name the rows read and, if any, the bad ones."""
+
+    clean: DataFrame
+    rows_read: dict[str, int]
+    rows_bad: dict[str, int]
+
+
+def _check_files(store: Store, catalog: Table, files: Files, entries: DataFrame) -> _CheckedFiles:
     checked, is_bad = check_entries(entries, catalog), F.col("reasons") != ""
     counts = checked.groupBy("file_name").agg(F.count("*"), F.count_if(is_bad)).collect()
-    rows_read = {name: n_rows for name, n_rows, _ in counts}
+    rows_read = dict.fromkeys(named_paths(files), 0) | {name: n_rows for name, n_rows, _ in counts}
     rows_bad = {name: n_bad for name, _, n_bad in counts if n_bad}
-
     if rows_bad:
         quarantine = _quarantine_for(catalog)
         store.insert_missing(quarantine, checked.where(is_bad))
         for name, n_bad in sorted(rows_bad.items()):
             log.warning("Refused %s for %d bad rows; see table %s", name, n_bad, quarantine.name)
-
     clean = checked.where(~F.col("file_name").isin(list(rows_bad)))
-    firsts = first_per_key(clean, catalog.key, "row_pos")
+    return _CheckedFiles(clean, rows_read, rows_bad)
+
+
+def _insert_new_ids(
+    store: Store, catalog: Table, files: _CheckedFiles, run_no: int, kind: str
+) -> list[FileLoad]:
+    firsts = first_per_key(files.clean, catalog.key, "row_pos")
     with cached(firsts.join(store.read(catalog), list(catalog.key), "left_anti")) as new:
         inserted = dict(new.groupBy("file_name").count().collect())
         if inserted:
             store.append(catalog, new)
-
-    return [
-        (
-            name,
-            "refused" if name in rows_bad else "loaded",
-            rows_read.get(name, 0),
-            rows_bad.get(name, 0),
-            inserted.get(name, 0),
-        )
-        for name in names
-    ]
+    loads = []
+    for name, n_rows in files.rows_read.items():
+        n_bad = files.rows_bad.get(name, 0)
+        status = "refused" if n_bad else "loaded"
+        loads.append(FileLoad(run_no, kind, name, status, n_rows, n_bad, inserted.get(name, 0)))
+    store.record(CATALOG_LOADS, loads)
+    return loads

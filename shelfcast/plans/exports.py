@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import re
 from datetime import date
@@ -29,6 +30,7 @@ DOWNLOAD_NAME = "pronostico_%s_%s.csv"
 WHOLE_CATALOG = "Todo el catálogo"
 
 NOT_IN_FILE_NAMES = re.compile(r"[/\\:\x00-\x1f]")
+MAX_LABEL_BYTES = 200
 FOLDER_LABEL_LENGTH = 60
 
 REPORT_SCHEMA = (
@@ -57,9 +59,7 @@ def export_monthly_report(
     one plain file instead; one task writes it, so keep that for reports that people open.
     """
     spark, month = tables.spark, parse_month(month)
-    label = (WHOLE_CATALOG if category is None else category).replace(" ", "_")
-    label = NOT_IN_FILE_NAMES.sub(lambda found: quote(found[0], safe=""), label)
-    path = f"{folder}/{DOWNLOAD_NAME % (month, label)}"
+    path = f"{folder}/{_file_name(month, category)}"
     if filesystem.exists(spark, path):
         raise FileExistsError(path)
 
@@ -86,7 +86,7 @@ def read_export(spark: SparkSession, export: Export) -> DataFrame:
         return local_frame(spark, [], f"row_no bigint, {REPORT_SCHEMA}")
     types = {field.name: field.dataType for field in StructType.fromDDL(REPORT_SCHEMA)}
     files = csv_files.find_deliveries(spark, {"report": export.path})
-    return csv_files.read_records(spark, files, types).select("row_no", *types)
+    return csv_files.read_records(spark, files, types).selectExpr("_row_no AS row_no", *types)
 
 
 def export_category_reports(tables: Tables, month: date | str, folder: str) -> DataFrame:
@@ -128,6 +128,16 @@ def export_forecast_history(tables: Tables, path: str) -> DataFrame:
     return _write_table(history.hint("rebalance", MONTH), path, MONTH)
 
 
+def _file_name(month: date, category: str | None) -> str:
+    """The download name, changed only where a file system could not hold it."""
+    label = (WHOLE_CATALOG if category is None else category).replace(" ", "_")
+    label = NOT_IN_FILE_NAMES.sub(lambda found: quote(found[0], safe=""), label)
+    if len(encoded := label.encode()) > MAX_LABEL_BYTES:
+        start = encoded[:MAX_LABEL_BYTES].decode(errors="ignore")
+        label = f"{start}-{hashlib.sha256(encoded).hexdigest()[:16]}"
+    return DOWNLOAD_NAME % (month, label)
+
+
 def _folder_label(category: str) -> Column:
     """A readable folder name that is safe on any file system; its hash keeps it unique."""
     readable = F.regexp_replace(F.left(category, F.lit(FOLDER_LABEL_LENGTH)), "[^A-Za-z0-9]", "_")

@@ -6,7 +6,8 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from shelfcast.operators.actuals import apply_actuals, changed_actuals, in_batches, months_of
+from shelfcast.operators.actuals import apply_actuals, changed_actuals
+from shelfcast.operators.batches import in_batches, months_of
 from shelfcast.schemas import FORECASTS
 from shelfcast.scratch import materialize
 from shelfcast.sources.store import Store
@@ -23,6 +24,7 @@ def merge_late_actuals(store: Store, reports: DataFrame) -> DataFrame:
     reported = in_batches(store.forecasts, months_of(reports))
     changes = materialize(changed_actuals(reported, reports))
     months = months_of(changes)
-    store.replace_partitions(FORECASTS, months, apply_actuals(in_batches(reported, months), changes))
+    merged = apply_actuals(in_batches(reported, months), changes)
+    store.replace_partitions(FORECASTS, months, merged)
     log.info("Merged late actuals into %d forecast dates", len(months))
     return changes

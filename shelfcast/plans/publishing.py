@@ -20,11 +20,11 @@ from shelfcast.functions.cells import parse_month
 from shelfcast.functions.derived import row_error
 from shelfcast.functions.metrics import root_mean_square
 from shelfcast.models.base import RAW_SCORE, Model
-from shelfcast.models.loading import load_model
-from shelfcast.operators.actuals import BatchSize, in_batches, measure_batches, pair_by_position
+from shelfcast.operators.actuals import pair_by_position
+from shelfcast.operators.batches import BatchSize, in_batches, measure_batches, months_of
 from shelfcast.operators.keys import unknown_ids
-from shelfcast.operators.scoring import PUBLISHED, judge_rows, score
-from shelfcast.schemas import DEFAULT_MODEL_VERSION, DEFAULT_MONTH, FORECASTS, MONTH, Table
+from shelfcast.operators.scoring import PUBLISHED, score, with_outcome
+from shelfcast.schemas import DEFAULT_MONTH, FORECASTS, MONTH, Table
 from shelfcast.scratch import materialize
 from shelfcast.sources.batch_files import read_features, read_ground_truth
 from shelfcast.sources.store import Store
@@ -94,11 +94,10 @@ class BatchFiles(NamedTuple):
 
 def publish_month(
     store: Store,
-    model_path: str,
+    model: Model,
     feature_path: str,
     truth_path: str | None = None,
     month: date | str = DEFAULT_MONTH,
-    version: str = DEFAULT_MODEL_VERSION,
     run_time: datetime | None = None,
     **read_options: str | None,
 ) -> BatchRun:
@@ -106,20 +105,15 @@ def publish_month(
     month = parse_month(month)
     truth = {month: truth_path} if truth_path else {}
     files = BatchFiles({month: feature_path}, truth, **read_options)
-    (run,) = publish_files(store, model_path, files, version, run_time)
+    (run,) = publish_files(store, model, files, run_time)
     return run
 
 
 def publish_files(
-    store: Store,
-    model_path: str,
-    files: BatchFiles,
-    version: str = DEFAULT_MODEL_VERSION,
-    run_time: datetime | None = None,
+    store: Store, model: Model, files: BatchFiles, run_time: datetime | None = None
 ) -> list[BatchRun]:
-    """Load a saved model, read the batches' files and publish them with ``publish_batches``."""
+    """Read the batches' files and publish them with ``publish_batches``."""
     spark = store.spark
-    model = load_model(spark, model_path, version)
     features, truth = run_together(
         spark,
         [
@@ -152,7 +146,7 @@ def publish_batches(
         store.spark,
         [
             lambda: measure_batches(features, truth),
-            lambda: [row[MONTH] for row in bad_ids.select(MONTH).distinct().collect()],
+            lambda: months_of(bad_ids),
             lambda: _measure_store(store),
         ],
     )
@@ -200,12 +194,13 @@ def publish_by_row(
         store.spark, [lambda: measure_batches(features, truth), lambda: store.last_id(FORECASTS)]
     )
     predictions = _predict(model, features, truth, sizes)
-    rows = materialize(judge_rows(predictions, store.products, store.shops))
+    rows = materialize(with_outcome(predictions, store.products, store.shops))
 
     is_good = F.col("outcome") == PUBLISHED
+    good, bad = rows.where(is_good), rows.where(~is_good)
     months = [size.month for size in sizes]
-    set_aside = store.replace_partitions(REJECTED_FORECASTS, months, rows.where(~is_good))
-    written = _replace_forecasts(store, rows.where(is_good), sizes, last_id, model.version, run_time)
+    set_aside = store.replace_partitions(REJECTED_FORECASTS, months, bad)
+    written = _replace_forecasts(store, good, sizes, last_id, model.version, run_time)
     for month in months:
         log.info("Published %s: %d rows, %d set aside", month, written[month], set_aside[month])
     return rows

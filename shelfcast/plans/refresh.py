@@ -6,10 +6,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from shelfcast.models.base import Model
 from shelfcast.plans.catalog_load import CatalogFiles, FileLoad, load_catalog
 from shelfcast.plans.feedback_intake import Intake, submit_feedback
 from shelfcast.plans.publishing import BatchFiles, BatchRun, publish_files
-from shelfcast.schemas import DEFAULT_MODEL_VERSION
 from shelfcast.sources.store import Store
 
 
@@ -22,12 +22,7 @@ class Refresh(NamedTuple):
 
 
 def refresh_store(
-    store: Store,
-    catalog: CatalogFiles,
-    model_path: str,
-    batches: BatchFiles,
-    posts: DataFrame,
-    version: str = DEFAULT_MODEL_VERSION,
+    store: Store, catalog: CatalogFiles, model: Model, batches: BatchFiles, posts: DataFrame
 ) -> Refresh:
     """Load the catalogs, publish the batches, then take in feedback.
 
@@ -35,5 +30,5 @@ def refresh_store(
     so after a stop the refresh is simply started again.
     """
     files = load_catalog(store, catalog)
-    runs = publish_files(store, model_path, batches, version)
+    runs = publish_files(store, model, batches)
     return Refresh(files, runs, submit_feedback(store, posts))

@@ -13,7 +13,8 @@ from shelfcast.functions.metrics import root_mean_square
 from shelfcast.models.base import RAW_SCORE
 from shelfcast.models.loading import load_model
 from shelfcast.models.spark_ml import fit_linear_pipeline
-from shelfcast.operators.actuals import in_batches, measure_batches, pair_by_position
+from shelfcast.operators.actuals import pair_by_position
+from shelfcast.operators.batches import in_batches, measure_batches
 from shelfcast.operators.scoring import add_predictions, feature_columns
 from shelfcast.scratch import materialize
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import evaluation
+from shelfcast.operators import baselines, evaluation, scatter
 from shelfcast.queries.sql_parts import CATEGORIZED_FORECASTS
 from shelfcast.sources.snapshot import Snapshot
 
@@ -118,7 +118,7 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 2,000 evaluated forecasts by key, for the predicted-against-actual chart."""
-    return evaluation.scatter_points(*_tables(spark, data_dir))
+    return scatter.first_points(*_tables(spark, data_dir))
 
 
 SCATTER_SAMPLE_SQL = f"""
@@ -135,12 +135,12 @@ FROM (
 
 def random_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair and repeatable sample of 2,000 evaluated forecasts, for the same chart."""
-    return evaluation.random_scatter_points(*_tables(spark, data_dir))
+    return scatter.random_points(*_tables(spark, data_dir))
 
 
 def naive_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, whether the model beats repeating last month's sales."""
-    return evaluation.compare_with_naive(*_tables(spark, data_dir))
+    return baselines.compare_with_naive(*_tables(spark, data_dir))
 
 
 NAIVE_BASELINE_COMPARISON_SQL = f"""
@@ -164,7 +164,7 @@ GROUP BY category
 
 def calibrate_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """A straight-line correction of each category's forecasts, tested on the latest months."""
-    return evaluation.calibrate_categories(*_tables(spark, data_dir), CALIBRATION_TEST_FROM)
+    return baselines.calibrate_categories(*_tables(spark, data_dir), CALIBRATION_TEST_FROM)
 
 
 CALIBRATE_CATEGORIES_SQL = f"""

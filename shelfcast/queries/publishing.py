@@ -18,6 +18,7 @@ from shelfcast.queries.sql_parts import (
     LATEST_REPORTS,
     PAIRED_FEATURES,
     SCORED_FEATURES,
+    stored_value,
 )
 from shelfcast.schemas import (
     FEATURES,
@@ -46,12 +47,10 @@ def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-DERIVED_COLUMNS = {"city": "split_part(shop_name, ' ', 1)", "rmse": "abs(predicted - actual)"}
-
 CREATE_STORE_SQL = " UNION ALL ".join(
     f"""
     SELECT '{table.name}' AS table_name, '{name}' AS column_name, count(*) AS n_rows,
-           count(*) - count({DERIVED_COLUMNS.get(name, name)}) AS n_null
+           count(*) - count({stored_value(name)}) AS n_null
     FROM {table.name}
     """
     for table in STORE_TABLES

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfcast.frames import union_all
 from shelfcast.operators import keys, quality
 from shelfcast.operators.feedback import without_copies
-from shelfcast.queries.sql_parts import FEATURE_NAMES
+from shelfcast.plans import audit
+from shelfcast.queries.sql_parts import FEATURE_NAMES, KNOWN_ITEM, KNOWN_SHOP, stored_value
 from shelfcast.schemas import (
     FEATURES,
     FEEDBACK,
@@ -18,7 +19,9 @@ from shelfcast.schemas import (
     KEYED_ACTUALS,
     PAIR,
     PAIR_MONTH,
+    STORE_TABLES,
     SUBMISSIONS,
+    Table,
 )
 from shelfcast.sources.snapshot import Snapshot
 
@@ -111,6 +114,33 @@ HAVING count(*) > 1
 """
 
 
+def audit_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every rule of the five stored tables, the number of rows that break it."""
+    return audit.audit_store(Snapshot(spark, data_dir))
+
+
+def _rules_sql(table: Table) -> dict[str, str]:
+    key = ", ".join(table.key)
+    rules = {f"{name} missing": f"coalesce({name}::VARCHAR, '') = ''" for name in table.required}
+    for name, longest in table.max_lengths.items():
+        rules[f"{name} too_long"] = f"length({stored_value(name)}) > {longest}"
+    repeated = f"SELECT ({key}) FROM {table.name} GROUP BY {key} HAVING count(*) > 1"
+    rules["key repeated"] = f"({key}) IN ({repeated})"
+    if table in TABLES_WITH_IDS:
+        rules |= {"item_id unknown": f"NOT {KNOWN_ITEM}", "shop_id unknown": f"NOT {KNOWN_SHOP}"}
+    return rules
+
+
+AUDIT_STORE_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{table.name}' AS table_name, '{rule}' AS rule, count(*) AS n_rows
+    FROM {table.name} WHERE {broken}
+    """
+    for table in STORE_TABLES
+    for rule, broken in _rules_sql(table).items()
+)
+
+
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, range and mean of each model input in each batch."""
     return quality.feature_profile(Snapshot(spark, data_dir).read(FEATURES))

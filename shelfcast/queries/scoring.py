@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.cells import parse_month
 from shelfcast.models.trees import TreeModel
 from shelfcast.operators import actuals, scoring
+from shelfcast.operators.batches import in_batches
 from shelfcast.operators.model_comparison import compare_models
 from shelfcast.plans.training import train_model
 from shelfcast.queries.sql_parts import (
@@ -97,7 +98,7 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coming month's batch forecast six months ahead, each month feeding the next."""
     snapshot = Snapshot(spark, data_dir)
     model = TreeModel.from_table(snapshot.read(MODEL_LEAVES))
-    batch = actuals.in_batches(snapshot.read(FEATURES), [parse_month(DEFAULT_MONTH)])
+    batch = in_batches(snapshot.read(FEATURES), [parse_month(DEFAULT_MONTH)])
     ahead = scoring.forecast_ahead(batch, model, MONTHS_AHEAD)
     return ahead.select("row_pos", "horizon", *PAIR, MONTH, "predicted")
 

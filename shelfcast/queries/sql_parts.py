@@ -16,6 +16,12 @@ FEATURE_NAMES = (
 )
 
 
+def stored_value(column: str) -> str:
+    """A column of the store, computed if it is one of the two that snapshots leave out."""
+    derived = {"city": "split_part(shop_name, ' ', 1)", "rmse": "abs(predicted - actual)"}
+    return derived.get(column, column)
+
+
 def nan_to_null(number: str) -> str:
     return f"if(isnan({number}), NULL, {number})"
 

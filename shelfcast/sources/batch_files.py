@@ -128,7 +128,7 @@ def _no_features(spark: SparkSession, schema: str | None) -> DataFrame:
 
 
 def _place() -> list[Column]:
-    return [F.col("delivery").cast("date").alias(MONTH), F.col("row_no")]
+    return [F.col("_delivery").cast("date").alias(MONTH), F.col("_row_no").alias("row_no")]
 
 
 def _types(

@@ -41,7 +41,7 @@ def read_shops(
             cell = csv_lines.field_at(F.col("csv_line"), len(header), header.index(order_column))
             position = F.coalesce(id_cell(cell), position)
         lines = csv_files.read_lines(spark, group, line_end).select(
-            position.alias("row_pos"), F.col("delivery").alias("file_name"), "csv_line"
+            position.alias("row_pos"), F.col("_delivery").alias("file_name"), "csv_line"
         )
         return parse_shop_lines(lines, header)
 
@@ -57,7 +57,7 @@ def read_items(spark: SparkSession, files: Files, order_column: str | None = Non
         if order_column:
             position = F.coalesce(id_cell(F.col(order_column)), position)
         records = csv_files.read_records(spark, group, strict=False)
-        placed = records.withColumns({"row_pos": position, "file_name": F.col("delivery")})
+        placed = records.withColumns({"row_pos": position, "file_name": F.col("_delivery")})
         return conform_items(placed)
 
     groups = _groups(spark, files, PRODUCTS, order_column)
@@ -77,7 +77,7 @@ def _groups(
 
 
 def _delivered_position() -> Column:
-    return F.col("delivery_no").cast("bigint") * POSITIONS_PER_DELIVERY + F.col("row_no")
+    return F.col("_delivery_no") * POSITIONS_PER_DELIVERY + F.col("_row_no")
 
 
 def _no_rows(spark: SparkSession, table: Table) -> DataFrame:

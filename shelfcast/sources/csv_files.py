@@ -29,6 +29,7 @@ DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -42,12 +43,16 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 @dataclass(frozen=True)
 class Delivery:
-    """One named file or folder, with its place among those given and its header as written."""
+    """One named file or folder, with its place among those given and its first line."""
 
     name: str
     place: int
     path: str
-    raw_header: tuple[str, ...]
+    header_line: str
+
+    @property
+    def raw_header(self) -> list[str]:
+        return next(csv.reader([self.header_line]))
 
     @property
     def header(self) -> list[str]:
@@ -69,10 +74,10 @@ def find_deliveries(
         line = filesystem.first_line(spark, path, line_end)
         if not line:
             raise InputError(f"{path} does not start with a header line")
-        names = next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)]))
-        delivery = Delivery(name, place, path, tuple(names))
-        if absent := [column for column in required if column not in delivery.header]:
-            raise InputError(f"{path} lacks the columns {absent}; it has {delivery.header}")
+        delivery = Delivery(name, place, path, line.removeprefix(BYTE_ORDER_MARK))
+        names = delivery.header
+        if absent := [column for column in required if column not in names]:
+            raise InputError(f"{path} lacks the columns {absent}; it has {names}")
         if len({column.lower() for column in names}) < len(names):
             raise InputError(f"{path} names a column twice: {names}")
         deliveries.append(delivery)
@@ -81,9 +86,9 @@ def find_deliveries(
 
 def group_by_header(deliveries: Iterable[Delivery]) -> list[list[Delivery]]:
     """The groups of deliveries that one scan can read."""
-    groups: dict[tuple[str, ...], list[Delivery]] = {}
+    groups: dict[str, list[Delivery]] = {}
     for delivery in deliveries:
-        groups.setdefault(delivery.raw_header, []).append(delivery)
+        groups.setdefault(delivery.header_line, []).append(delivery)
     return list(groups.values())
 
 
@@ -95,8 +100,8 @@ def read_records(
 ) -> DataFrame:
     """Parse deliveries that share a header. Columns not named in ``types`` are text.
 
-    Adds ``delivery`` (its name), ``delivery_no`` (its place) and ``row_no`` (from 1 in each). A
-    record with the wrong number of fields or a mistyped value fails a ``strict`` read; otherwise
+    Adds ``_delivery`` (its name), ``_delivery_no`` (its place) and ``_row_no`` (from 1 in each).
+    A record with the wrong number of fields or a mistyped value fails a ``strict`` read; otherwise
     ``is_readable`` marks it.
     """
     header, types = group[0].header, types or {}
@@ -117,14 +122,19 @@ def read_records(
 def read_lines(spark: SparkSession, group: Sequence[Delivery], line_end: str | None) -> DataFrame:
     """The unparsed lines below each file's header as ``csv_line``, placed as by ``read_records``.
 
-    ``line_end`` defaults to any of the usual line breaks.
+    Here ``_row_no`` counts the header too. ``line_end`` defaults to any usual line break.
     """
-    scan = spark.read.text(_patterns(group), lineSep=line_end)
-    return _place_rows(scan, ["csv_line"], group, drop_first_lines=True)
+    lines = _place_rows(spark.read.text(_patterns(group), lineSep=line_end), ["csv_line"], group)
+    is_below_header = (
+        F.when(~F.col("_opens_file"), True)
+        .when(F.col("csv_line") == group[0].header_line, False)
+        .otherwise(F.raise_error(F.concat(F.lit("Parts differ in their header: "), "_delivery")))
+    )
+    return lines.where(is_below_header)
 
 
 def infer_types(spark: SparkSession, group: Sequence[Delivery]) -> dict[str, DataType]:
-    """Each column's type, judged from all its values. This costs an extra pass over the files."""
+    """Each column's type, inferred from all its values. This costs an extra pass over the files."""
     schema = _reader(spark, group).csv(_patterns(group), inferSchema=True).schema
     return {name: field.dataType for name, field in zip(group[0].header, schema)}
 
@@ -151,19 +161,21 @@ def _keep_files_whole(spark: SparkSession, group: Sequence[Delivery]) -> bool:
     return True
 
 
-def _place_rows(
-    scan: DataFrame, names: Sequence[str], group: Sequence[Delivery], drop_first_lines: bool = False
-) -> DataFrame:
+def _place_rows(scan: DataFrame, names: Sequence[str], group: Sequence[Delivery]) -> DataFrame:
     """Parse ``scan`` once, then number its rows by delivery, file name and offset in the file."""
     spark, block = scan.sparkSession, ["_file", "_start"]
+    cells = [f"_cell_{index}" for index in range(len(names))]
     located = scan.select("*", "_metadata.file_path", "_metadata.file_block_start")
-    rows = materialize(with_counter(located.toDF(*names, *block)))
-    if drop_first_lines:
-        firsts = rows.where(F.col("_start") == 0).groupBy("_file").min("_counter")
-        rows = rows.join(firsts.toDF("_file", "_counter"), ["_file", "_counter"], "left_anti")
+    rows = materialize(with_counter(located.toDF(*cells, *block)))
 
     uris = [(filesystem.uri(spark, each.path), each.name, each.place) for each in group]
-    deliveries = local_frame(spark, uris, "_path string, delivery string, delivery_no int")
+    deliveries = local_frame(spark, uris, "_path string, _delivery string, _delivery_no bigint")
     file_or_folder = F.array("_file", F.regexp_replace("_file", "/[^/]*$", ""))
     blocks = measure_blocks(rows, block).withColumn("_path", F.explode(file_or_folder))
-    return number_blocks(rows, blocks.join(deliveries, "_path"), block, ["delivery", "delivery_no"])
+    return number_blocks(rows, blocks.join(deliveries, "_path"), block, ["_delivery_no"]).select(
+        *(F.col(cell).alias(name) for cell, name in zip(cells, names)),
+        "_delivery",
+        "_delivery_no",
+        F.col("row_no").alias("_row_no"),
+        ((F.col("_start") == 0) & (F.col("_counter") == F.col("_first"))).alias("_opens_file"),
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from functools import partial
@@ -19,6 +20,8 @@ from shelfcast.operators.keys import first_per_key
 from shelfcast.schemas import FORECASTS, MONTH, STORE_TABLES, Table
 from shelfcast.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 def apply_defaults(rows: DataFrame, table: Table, now: datetime | None = None) -> DataFrame:
     """Give ``rows`` exactly the table's columns and types.
@@ -132,9 +135,15 @@ class Store(Tables):
         return self.replace_partitions(FORECASTS, [month], dated)[month]
 
     def copy_from(self, source: Tables, tables: Iterable[Table] = STORE_TABLES) -> None:
-        """Move existing data in: append every row of ``tables`` from ``source``, unchanged."""
-        copies = [partial(self.append, table, source.read(table)) for table in tables]
-        run_together(self.spark, copies)
+        """Move existing data in, unchanged. A table that has rows is skipped, not doubled."""
+
+        def copy(table: Table) -> None:
+            if self.read(table).isEmpty():
+                self.append(table, source.read(table))
+            else:
+                log.warning("Table %s already has rows and is left as it is", table.name)
+
+        run_together(self.spark, [partial(copy, table) for table in tables])
 
     def write(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         """Run the one Spark job that writes prepared rows. Every other write ends up here."""

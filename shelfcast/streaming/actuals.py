@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.frames import cached
-from shelfcast.operators.actuals import in_batches, latest_reports, months_of
+from shelfcast.operators.actuals import latest_reports
+from shelfcast.operators.batches import in_batches, months_of
 from shelfcast.operators.evaluation import errors_against_reports
 from shelfcast.schemas import KEYED_ACTUALS, MONTH, Table
 from shelfcast.sources.store import Store

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.frames import cached
 from shelfcast.operators import feedback
-from shelfcast.operators.actuals import months_of
+from shelfcast.operators.batches import months_of
 from shelfcast.plans.feedback_intake import submit_feedback
 from shelfcast.schemas import Table
 from shelfcast.sources.store import Store
