@@ -44,6 +44,11 @@ def file_size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def names_in(spark: SparkSession, folder: str) -> set[str]:
+    system, location = _resolve(spark, folder)
+    return {status.getPath().getName() for status in system.listStatus(location)}
+
+
 def first_line(spark: SparkSession, path: str, line_end: str | None = None) -> str | None:
     """The first line of a UTF-8 file, or of one data file in a folder; None if there is none."""
     hadoop = spark._jvm.org.apache.hadoop

@@ -62,15 +62,10 @@ def report_shares(
 
 def list_statuses(issues: DataFrame, products: DataFrame, shops: DataFrame) -> DataFrame:
     """The distinct statuses, null included, numbered by where the report first shows them."""
-    newest_first = -F.timestamp_diff(
-        "MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("reported_at")
-    )
-    firsts = (
-        with_names(issues, products, shops)
-        .groupBy("status")
-        .agg(F.min(F.struct(newest_first, "issue_id")).alias("first_place"))
-    )
-    return number_summary(firsts, ["first_place"]).select("status", "row_no")
+    # The report's first row has the highest of these: no time, then the latest, then the lowest id.
+    lead = F.struct(F.isnull("reported_at"), "reported_at", F.bitwise_not("issue_id"))
+    leads = with_names(issues, products, shops).groupBy("status").agg(F.max(lead).alias("lead"))
+    return number_summary(leads, [F.desc("lead")]).select("status", "row_no")
 
 
 def errors_around_issues(issues: DataFrame, forecasts: DataFrame) -> DataFrame:

@@ -76,7 +76,9 @@ def number_by_position(rows: DataFrame, group: str, position: str = "row_pos") -
     The high bits of the position name its block and span. As positions are unique, that bounds
     every window without sampling, whatever their spread. The group may not be null.
     """
-    placed = rows.withColumn("_block", F.shiftright(F.col(position).cast("bigint"), BLOCK_BITS))
+    # A never-null block spares the joins a null filter, so both uses of ``blocks`` share one scan.
+    block = F.shiftright(F.coalesce(F.col(position).cast("bigint"), F.lit(0)), BLOCK_BITS)
+    placed = rows.withColumn("_block", block)
     blocks = (
         placed.groupBy(group, "_block")
         .agg(F.count("*").alias("_size"))

@@ -109,12 +109,11 @@ def forecast_coverage(forecasts: DataFrame, products: DataFrame) -> DataFrame:
     """
     waiting = F.count_if(F.col("actual").isNull()).alias("n_waiting")
     covered = with_products(forecasts.groupBy("item_id", MONTH).agg(waiting), products)
-    dates = forecasts.agg(F.collect_set(MONTH)).scalar()
+    dates = F.lit(months_of(forecasts)).cast("array<date>")
     expected = (
         products.groupBy(F.col("category_name").alias("category"))
         .agg(F.count("*").alias("n_items"))
-        .withColumn("dates", dates)
-        .select(F.explode("dates").alias(MONTH), "category", "n_items")
+        .select(F.explode(dates).alias(MONTH), "category", "n_items")
     )
     return (
         union_all([expected, covered.withColumn("n_covered", F.lit(1))])

@@ -54,7 +54,8 @@ def submit_feedback(store: Store, posts: DataFrame) -> Intake:
         same_ids = F.col("feedback_id").between(first_id, last_id)
         comments = feedback.as_comments(accepted)
         new_comments = store.insert_missing(FEEDBACK, comments, stored_where=same_ids)
-        intake = Intake(n_posts, n_rejected, new_comments, open_issues(store, accepted))
+        new_issues = open_issues(store, feedback.as_issues(accepted))
+    intake = Intake(n_posts, n_rejected, new_comments, new_issues)
     log.info("Took in feedback: %s", intake)
     return intake
 
@@ -65,9 +66,9 @@ def quarantine_posts(store: Store, rejected: DataFrame) -> None:
         log.warning("Rejected %d posts; see table %s", count, REJECTED_POSTS.name)
 
 
-def open_issues(store: Store, accepted: DataFrame) -> int:
+def open_issues(store: Store, flags: DataFrame) -> int:
     """Open an issue for each flagged item and shop that has none. The lowest post id wins."""
-    return store.insert_missing(ISSUES, feedback.as_issues(accepted), first_by="issue_id")
+    return store.insert_missing(ISSUES, flags, first_by="issue_id")
 
 
 def append_comments(

@@ -9,6 +9,7 @@ from shelfcast.operators import feedback, issues
 from shelfcast.plans import feedback_intake
 from shelfcast.queries.sql_parts import CATEGORIZED_FORECASTS, KNOWN_ITEM, KNOWN_SHOP, VALID_POST
 from shelfcast.schemas import FEEDBACK, ISSUES, PAIR, PENDING, PRODUCTS, SHOPS, SUBMISSIONS
+from shelfcast.scratch import materialize
 from shelfcast.sources.snapshot import Snapshot
 
 FLAGS_WITHOUT_ISSUE = f"""(
@@ -27,9 +28,10 @@ def open_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.working_copy(ISSUES)
     accepted, _ = _split_posts(snapshot)
-    feedback_intake.open_issues(store, accepted)
-    flags = feedback.as_issues(accepted).groupBy(*PAIR).agg(F.count("*").alias("n_flags"))
-    return store.issues.join(snapshot.issues, PAIR, "left_anti").join(flags, PAIR)
+    flags = materialize(feedback.as_issues(accepted))
+    feedback_intake.open_issues(store, flags)
+    counts = flags.groupBy(*PAIR).agg(F.count("*").alias("n_flags"))
+    return store.issues.join(snapshot.issues, PAIR, "left_anti").join(counts, PAIR)
 
 
 OPEN_ISSUES_SQL = f"""

@@ -8,17 +8,17 @@ in groups with the same header, and a row's place is worked out from where in wh
 from __future__ import annotations
 
 import csv
+import json
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from shelfcast import filesystem
 from shelfcast.errors import InputError
-from shelfcast.frames import local_frame
 from shelfcast.operators.ordering import measure_blocks, number_blocks, with_counter
 from shelfcast.scratch import materialize
 
@@ -167,15 +167,25 @@ def _place_rows(scan: DataFrame, names: Sequence[str], group: Sequence[Delivery]
     cells = [f"_cell_{index}" for index in range(len(names))]
     located = scan.select("*", "_metadata.file_path", "_metadata.file_block_start")
     rows = materialize(with_counter(located.toDF(*cells, *block)))
-
-    uris = [(filesystem.uri(spark, each.path), each.name, each.place) for each in group]
-    deliveries = local_frame(spark, uris, "_path string, _delivery string, _delivery_no bigint")
-    file_or_folder = F.array("_file", F.regexp_replace("_file", "/[^/]*$", ""))
-    blocks = measure_blocks(rows, block).withColumn("_path", F.explode(file_or_folder))
-    return number_blocks(rows, blocks.join(deliveries, "_path"), block, ["_delivery_no"]).select(
+    blocks = measure_blocks(rows, block).select("*", F.inline(_deliveries_of_file(spark, group)))
+    return number_blocks(rows, blocks, block, ["_delivery_no"]).select(
         *(F.col(cell).alias(name) for cell, name in zip(cells, names)),
         "_delivery",
         "_delivery_no",
         F.col("row_no").alias("_row_no"),
         ((F.col("_start") == 0) & (F.col("_counter") == F.col("_first"))).alias("_opens_file"),
     )
+
+
+def _deliveries_of_file(spark: SparkSession, group: Sequence[Delivery]) -> Column:
+    """The deliveries that name ``_file`` or its folder. No file may go unclaimed and be lost."""
+    claims: dict[str, list[dict]] = {}
+    for each in group:
+        claim = {"_delivery": each.name, "_delivery_no": each.place}
+        claims.setdefault(filesystem.uri(spark, each.path), []).append(claim)
+    by_path = F.from_json(
+        F.lit(json.dumps(claims)), "map<string,array<struct<_delivery:string,_delivery_no:bigint>>>"
+    )
+    unclaimed = F.raise_error(F.concat(F.lit("No delivery names the file "), "_file"))
+    folder = F.regexp_replace("_file", "/[^/]*$", "")
+    return F.coalesce(by_path[F.col("_file")], by_path[folder], unclaimed)

@@ -70,6 +70,7 @@ class Store(Tables):
 
     def read(self, table: Table) -> DataFrame:
         name = self._name(table)
+        self._adopt_partitions(table, name)
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name).select(*table.columns)
 
@@ -79,12 +80,13 @@ class Store(Tables):
 
     def append(self, table: Table, rows: DataFrame, now: datetime | None = None) -> int:
         """Add ``rows`` as they are, and return how many were written."""
-        return self._insert(table, rows, now, overwrite=False, counts=[F.count("*")])[0]
+        rows = _in_even_files(apply_defaults(rows, table, now), table.partition_by)
+        return self._write_and_count(table, rows, [F.count("*")], overwrite=False)[0]
 
     def record(self, table: Table, entries: Sequence[tuple], now: datetime | None = None) -> None:
         """Add a job's few log entries, each a value for every column but the table's time."""
         given = (f"{name} {to}" for name, to in table.columns.items() if name != table.time_column)
-        self.append(table, local_frame(self.spark, entries, ", ".join(given)).coalesce(1), now)
+        self.append(table, local_frame(self.spark, entries, ", ".join(given)), now)
 
     def insert_missing(
         self,
@@ -122,9 +124,10 @@ class Store(Tables):
         partition = F.col(table.partition_by)
         stray = F.raise_error(F.lit(f"A row lies outside the {table.name} partitions to replace"))
         checked = F.when(partition.isin(*values), partition).otherwise(stray)
+        rows = apply_defaults(rows, table, now).withColumn(table.partition_by, checked)
+        rows = _in_even_files(rows, table.partition_by if len(values) > 1 else None)
         counts = [F.count_if(partition == value) for value in values]
-        rows = rows.withColumn(table.partition_by, checked)
-        written = dict(zip(values, self._insert(table, rows, now, overwrite=True, counts=counts)))
+        written = dict(zip(values, self._write_and_count(table, rows, counts, overwrite=True)))
         self._clear(table, [value for value, count in written.items() if count == 0])
         return written
 
@@ -149,19 +152,11 @@ class Store(Tables):
         """Run the one Spark job that writes prepared rows. Every other write ends up here."""
         rows.write.insertInto(self._name(table), overwrite=overwrite)
 
-    def _insert(
-        self,
-        table: Table,
-        rows: DataFrame,
-        now: datetime | None,
-        overwrite: bool,
-        counts: Sequence[Column],
+    def _write_and_count(
+        self, table: Table, rows: DataFrame, counts: Sequence[Column], overwrite: bool
     ) -> list[int]:
-        rows = apply_defaults(rows, table, now)
         if table.partition_by:
-            # Rebalancing merges small partitions and splits large ones into well-sized files.
             rows = rows.select(*_data_columns(table), table.partition_by)
-            rows = rows.hint("rebalance", table.partition_by)
         observation = Observation()
         named = {f"count_{index}": count for index, count in enumerate(counts)}
         observed = rows.observe(observation, *(count.alias(name) for name, count in named.items()))
@@ -171,13 +166,10 @@ class Store(Tables):
 
     def _clear(self, table: Table, values: Sequence[Any]) -> None:
         """Empty partitions. A dynamic overwrite cannot, as it only knows those that have rows."""
-        if not values:
-            return
         name = self._name(table)
-        stored = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
         nothing = ", ".join(f"NULL AS {column}" for column in _data_columns(table))
         for value in values:
-            if f"{table.partition_by}={value}" in stored:
+            if filesystem.exists(self.spark, f"{self._folder(table)}/{table.partition_by}={value}"):
                 self.spark.sql(
                     f"INSERT OVERWRITE {name} PARTITION ({table.partition_by} = :value) "
                     f"SELECT {nothing} WHERE false",
@@ -198,9 +190,7 @@ class Store(Tables):
     def _register(self, table: Table, name: str) -> None:
         if not filesystem.exists(self.spark, self.location):
             raise StoreError(f"No store at {self.location}; create it first")
-        folder = f"{self.location}/{table.name}"
-        has_files = filesystem.exists(self.spark, folder)
-        filesystem.make_folder(self.spark, folder)
+        filesystem.make_folder(self.spark, self._folder(table))
         layout = ""
         if table.partition_by:
             layout = (
@@ -213,21 +203,37 @@ class Store(Tables):
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet {layout} "
             "LOCATION :folder",
-            {"folder": folder},
+            {"folder": self._folder(table)},
         )
-        if table.partition_by and has_files:
+        self._adopt_partitions(table, name)
+
+    def _adopt_partitions(self, table: Table, name: str) -> None:
+        """Tell the catalog of partitions that an application with another catalog has written."""
+        if not table.partition_by:
+            return
+        folders = filesystem.names_in(self.spark, self._folder(table))
+        known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        if any(folder.startswith(f"{table.partition_by}=") for folder in folders - known):
             self.spark.catalog.recoverPartitions(name)
 
+    def _folder(self, table: Table) -> str:
+        return f"{self.location}/{table.name}"
+
     def _check_registration(self, table: Table, name: str) -> None:
         """Refuse a table of this name that lies elsewhere, or that an overwrite would wipe."""
         details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
         location = filesystem.qualified(self.spark, details["Location"])
-        if location != f"{self.location}/{table.name}":
+        if location != self._folder(table):
             raise StoreError(f"{name} lies at {location}, outside the store at {self.location}")
         options = details.get("Storage Properties", "").lower()
         if table.partition_by and "partitionoverwritemode=dynamic" not in options:
             raise StoreError(f"{name} needs the table option partitionOverwriteMode 'dynamic'")
 
 
+def _in_even_files(rows: DataFrame, together_by: str | None) -> DataFrame:
+    """Have Spark merge small partitions and split large ones into files of a good size."""
+    return rows.hint("rebalance", together_by) if together_by else rows.hint("rebalance")
+
+
 def _data_columns(table: Table) -> list[str]:
     return [name for name in table.columns if name != table.partition_by]

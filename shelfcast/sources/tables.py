@@ -46,8 +46,9 @@ class Tables(ABC):
         ``values`` are bound to ``:name`` or ``?`` markers as data and never enter the text. The
         text runs as a subquery, so it cannot write.
         """
-        used = {table.name: self.read(table) for table in STORE_TABLES}
+        used = {each.name: self.read(each) for each in STORE_TABLES if each.name in text.lower()}
         views = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in used)
         body = text.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
         args = dict(values) if isinstance(values, Mapping) else list(values)
-        return self.spark.sql(f"WITH {views} SELECT * FROM (\n{body}\n)", args, **used)
+        select = f"SELECT * FROM (\n{body}\n)"
+        return self.spark.sql(f"WITH {views} {select}" if used else select, args, **used)

@@ -36,6 +36,14 @@ def test_a_store_can_be_opened_from_its_files_alone(spark, chain, tmp_path):
     assert sorted_rows(spark.table("reopened.shops")) == CHAIN["shops"]
 
 
+def test_a_month_published_through_another_catalog_is_seen_and_can_be_cleared(spark, empty_store):
+    elsewhere = Store(spark, empty_store.location, database="elsewhere")
+    elsewhere.replace_month(JAN, batch(spark, 1))
+    elsewhere.replace_month(FEB, batch(spark, 2))
+    empty_store.replace_month(JAN, batch(spark))
+    assert ids_by_month(empty_store) == ids_by_month(elsewhere) == {FEB: [2]}
+
+
 def test_reading_a_store_that_was_never_created_fails(spark, tmp_path):
     with pytest.raises(StoreError, match="No store"):
         Store(spark, str(tmp_path / "typo")).read(SHOPS)
