@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -73,14 +74,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Make a new folder below ``parent`` that goes away when the application ends."""
-    system, location = _resolve(spark, f"{parent}/{name}")
-    if system.exists(location):
-        raise FileExistsError(location.toString())
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return location.toString()
+class TemporaryFolder:
+    """A newly made folder below ``parent`` that goes away on ``close``, or with the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self._system, self._location = _resolve(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+        self.path: str = self._location.toString()
+
+    def close(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def copy_only_part(spark: SparkSession, folder: str, target: str) -> None:

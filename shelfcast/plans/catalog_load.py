@@ -8,11 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.frames import cached, run_together
+from shelfcast.frames import run_together
 from shelfcast.operators.catalog import check_entries, classify_entries
 from shelfcast.operators.keys import first_per_key
 from shelfcast.schemas import PRODUCTS, SHOPS, Table
-from shelfcast.scratch import materialize
+from shelfcast.scratch import materialize, staged
 from shelfcast.sources.catalog_files import Files, named_paths, read_items, read_shops
 from shelfcast.sources.store import Store
 
@@ -130,7 +130,7 @@ def _insert_new_ids(
     store: Store, catalog: Table, files: _CheckedFiles, run_no: int, kind: str
 ) -> list[FileLoad]:
     firsts = first_per_key(files.clean, catalog.key, "row_pos")
-    with cached(firsts.join(store.read(catalog), list(catalog.key), "left_anti")) as new:
+    with staged(firsts.join(store.read(catalog), list(catalog.key), "left_anti")) as new:
         inserted = dict(new.groupBy("file_name").count().collect())
         if inserted:
             store.append(catalog, new)

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast import filesystem
-from shelfcast.frames import cached, local_frame
+from shelfcast.frames import local_frame
 from shelfcast.functions.cells import parse_month
 from shelfcast.operators import reports
 from shelfcast.operators.ordering import sort_rows
 from shelfcast.schemas import MONTH
-from shelfcast.scratch import new_folder
+from shelfcast.scratch import new_folder, staged
 from shelfcast.sources import csv_files
 from shelfcast.sources.tables import Tables
 
@@ -64,7 +64,7 @@ def export_monthly_report(
         raise FileExistsError(path)
 
     rows = reports.report_rows(tables.forecasts, tables.products, tables.shops, month, category)
-    with cached(rows):
+    with staged(rows):
         n_rows = rows.count()
         if not n_rows:
             log.warning("Nothing to export for %s", month)

@@ -9,10 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.frames import cached
 from shelfcast.operators import feedback
 from shelfcast.operators.ordering import number_sorted
 from shelfcast.schemas import FEEDBACK, ISSUES, SUBMISSIONS, Table
+from shelfcast.scratch import staged
 from shelfcast.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ def submit_feedback(store: Store, posts: DataFrame) -> Intake:
     a repeated run adds nothing, and one that follows a stop between the writes completes them.
     """
     checked = feedback.check_posts(feedback.without_copies(posts), store.products, store.shops)
-    with cached(checked):
+    with staged(checked):
         n_posts, n_rejected, first_id, last_id = checked.agg(
             F.count("*"),
             F.count_if(F.col("reasons") != ""),

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.frames import union_all
+from shelfcast.frames import run_together, union_all
 from shelfcast.operators import explorer
 from shelfcast.queries.sql_parts import NAMED_FORECASTS
 from shelfcast.sources.snapshot import Snapshot
@@ -62,11 +64,11 @@ def explorer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
         "category": (None, CATEGORY),
         "both": (shop_id, CATEGORY),
     }
+    explore = partial(explorer.explore, forecasts, products, shops)
+    pages = run_together(spark, [partial(explore, *filters) for filters in choices.values()])
     return union_all(
-        explorer.page_kpis(explorer.explore(forecasts, products, shops, *filters)).select(
-            F.lit(choice).alias("filter_choice"), "*"
-        )
-        for choice, filters in choices.items()
+        explorer.page_kpis(page).select(F.lit(choice).alias("filter_choice"), "*")
+        for choice, page in zip(choices, pages)
     )
 
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast import filesystem
+from shelfcast.filesystem import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,8 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder below the shared one, kept until the application ends."""
-    name = f"{purpose}-{uuid.uuid4().hex}"
-    return filesystem.make_temporary_folder(spark, shared_folder(spark), name)
+    return TemporaryFolder(spark, shared_folder(spark), purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,7 +34,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result stays the same when an executor is lost or a table it came from is rewritten.
     Unlike a checkpoint, Parquet also lets later steps skip columns and tells Spark the true size.
     """
+    return _write_and_read(rows, new_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a long-running job leaves nothing."""
     spark = rows.sparkSession
-    folder = new_folder(spark, "rows")
+    with closing(TemporaryFolder(spark, shared_folder(spark), "rows")) as folder:
+        yield _write_and_read(rows, folder.path)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.frames import cached
 from shelfcast.operators.actuals import latest_reports
 from shelfcast.operators.batches import in_batches, months_of
 from shelfcast.operators.evaluation import errors_against_reports
 from shelfcast.schemas import KEYED_ACTUALS, MONTH, Table
+from shelfcast.scratch import staged
 from shelfcast.sources.store import Store
 from shelfcast.streaming.arrivals import run_on_increments
 
@@ -43,7 +43,7 @@ def update_errors(store: Store, reports: DataFrame) -> None:
     The winning report is a maximum, so reports that a repeated increment adds twice do no harm.
     Measuring afresh, rather than adjusting sums, lets a correction replace its value exactly.
     """
-    with cached(latest_reports(reports)) as latest:
+    with staged(latest_reports(reports)) as latest:
         months = months_of(latest)
         store.append(SALES_REPORTS, latest)
     errors = errors_against_reports(

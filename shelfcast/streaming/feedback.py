@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.frames import cached
 from shelfcast.operators import feedback
 from shelfcast.operators.batches import months_of
 from shelfcast.plans.feedback_intake import submit_feedback
 from shelfcast.schemas import Table
+from shelfcast.scratch import staged
 from shelfcast.sources.store import Store
 from shelfcast.streaming.arrivals import run_on_increments
 
@@ -68,7 +68,7 @@ def update_daily_counts(store: Store, posts: DataFrame) -> None:
     post_month = F.trunc("post_date", "month")
     checked = feedback.check_posts(posts, store.products, store.shops)
     outcomes = feedback.without_copies(feedback.post_outcomes(checked))
-    with cached(outcomes.withColumn("post_month", post_month)) as dated:
+    with staged(outcomes.withColumn("post_month", post_month)) as dated:
         months = months_of(dated, "post_month")
         touched = F.col("post_month").isin(months)
         store.insert_missing(POST_OUTCOMES, dated, stored_where=touched)

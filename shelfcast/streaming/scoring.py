@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.frames import cached
 from shelfcast.models.base import Model
 from shelfcast.operators.scoring import PUBLISHED, score, with_outcome
 from shelfcast.schemas import Table
+from shelfcast.scratch import staged
 from shelfcast.sources.store import Store
 from shelfcast.streaming.arrivals import run_on_increments
 
@@ -46,7 +46,7 @@ def stream_predictions(
     def step(increment: DataFrame, increment_no: int) -> None:
         labels = {"model_version": F.lit(model.version), "increment_no": F.lit(increment_no)}
         is_good = F.col("outcome") == PUBLISHED
-        with cached(with_outcome(score(increment, model), store.products, store.shops)) as checked:
+        with staged(with_outcome(score(increment, model), store.products, store.shops)) as checked:
             rows = checked.withColumns(labels)
             store.replace_partitions(PREDICTIONS, [increment_no], rows.where(is_good))
             store.replace_partitions(REJECTED_PREDICTIONS, [increment_no], rows.where(~is_good))

@@ -153,6 +153,13 @@ def test_working_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert scratch.new_folder(spark, "test").startswith(f"{shared}/test-")
 
 
+def test_staged_rows_are_computed_once_and_removed_afterwards(spark):
+    with scratch.staged(spark.range(3).select(F.current_timestamp().alias("now"))) as rows:
+        assert rows.collect() == rows.collect()
+        files = rows.inputFiles()
+    assert files and not any(filesystem.exists(spark, path) for path in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings: dict[str, str]) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
