@@ -27,8 +27,8 @@ from shelfcast.streaming.feedback import stream_feedback
 
 log = logging.getLogger(__name__)
 
-# Exit codes: the job did all it was asked, refused some of its data, or could not run.
-DONE, REFUSED, FAILED = 0, 1, 2
+# Exit codes: the job did all it was asked, could not run, or ran but refused some of its data.
+DONE, FAILED, REFUSED = 0, 1, 3
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -123,20 +123,22 @@ def category_error_trend(forecasts: DataFrame, products: DataFrame) -> DataFrame
     )
 
 
-def errors_against_reports(
+def sums_against_reports(
     forecasts: DataFrame, reports: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """Errors per date and category against keyed sales reports instead of the stored actuals."""
+    """Error sums per date, category and shop, against sales reports instead of stored actuals."""
     pairs = join_summary(forecasts, latest_reports(reports), PAIR_MONTH, "inner")
-    reported = pairs.withColumn("actual", F.col("units"))
-    return (
-        with_products(reported.groupBy("item_id", MONTH).agg(*metrics.error_sums()), products)
-        .groupBy(MONTH, "category")
-        .agg(
-            F.sum("n_evaluated").alias("n_evaluated"),
-            metrics.mae().alias("mae"),
-            metrics.rmse().alias("global_rmse"),
-        )
+    reported = with_products(pairs.withColumn("actual", F.col("units")), products)
+    return reported.groupBy(MONTH, "category", "shop_id").agg(*metrics.error_sums())
+
+
+def errors_by_shop_and_overall(sums: DataFrame) -> DataFrame:
+    """Finish ``sums_against_reports`` for each shop and, under a null shop, for all together."""
+    overall = [MONTH, "category"]
+    return sums.groupingSets([[*overall, "shop_id"], overall], *overall, "shop_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_evaluated", "absolute_sum", "squared_sum")),
+        metrics.mae().alias("mae"),
+        metrics.rmse().alias("global_rmse"),
     )
 
 

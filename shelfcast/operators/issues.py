@@ -32,7 +32,9 @@ def issue_report(
         issues = issues.where(F.col("status") == status)
     matched = issues.join(forecasts.select(*PAIR, "rmse"), PAIR)
     unmatched = issues.join(_forecast_counts(forecasts, issues), PAIR, "left_anti")
-    report = with_names(union_all([matched, unmatched]), products, shops).select(
+    errors = union_all([matched, unmatched]).select("issue_id", "rmse")
+    named = with_names(issues, products, shops)
+    report = named.join(errors, "issue_id").select(
         "issue_id", "product", "shop", "category", "reason", "status", "reported_at", "rmse"
     )
     order = [F.desc_nulls_first("reported_at"), "issue_id", F.asc_nulls_last("rmse")]

@@ -140,4 +140,6 @@ def _insert_new_ids(
         status = "refused" if n_bad else "loaded"
         loads.append(FileLoad(run_no, kind, name, status, n_rows, n_bad, inserted.get(name, 0)))
     store.record(CATALOG_LOADS, loads)
+    n_read, n_inserted = sum(files.rows_read.values()), sum(inserted.values())
+    log.info("Read %d rows for %s and inserted %d", n_read, catalog.name, n_inserted)
     return loads

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfcast.frames import broadcast_if_small, union_all
 from shelfcast.operators.actuals import latest_reports
 from shelfcast.operators.batches import in_batches, months_of
-from shelfcast.operators.evaluation import errors_against_reports
+from shelfcast.operators.evaluation import errors_by_shop_and_overall, sums_against_reports
 from shelfcast.schemas import KEYED_ACTUALS, MONTH, Table
 from shelfcast.scratch import staged
 from shelfcast.sources.store import Store
@@ -15,12 +17,18 @@ from shelfcast.streaming.arrivals import run_on_increments
 
 SALES_REPORTS = Table("sales_reports", KEYED_ACTUALS.columns, partition_by=MONTH)
 
+SHOP_MONTH = ["shop_id", MONTH]
+
+# A null shop stands for all shops together.
 REPORTED_ERRORS = Table(
     "reported_errors",
     {
         "forecast_month": "date",
         "category": "string",
+        "shop_id": "bigint",
         "n_evaluated": "bigint",
+        "absolute_sum": "double",
+        "squared_sum": "double",
         "mae": "double",
         "global_rmse": "double",
     },
@@ -38,17 +46,31 @@ def stream_errors(
 
 
 def update_errors(store: Store, reports: DataFrame) -> None:
-    """Add ``reports`` to ``sales_reports``, then measure the dates they touch afresh.
+    """Add ``reports`` to ``sales_reports``, and measure the shops and dates they touch afresh.
 
     The winning report is a maximum, so reports that a repeated increment adds twice do no harm.
     Measuring afresh, rather than adjusting sums, lets a correction replace its value exactly.
+    Other shops keep their stored sums; should those be missing, they are measured too.
     """
     with staged(latest_reports(reports)) as latest:
         months = months_of(latest)
         store.append(SALES_REPORTS, latest)
-    errors = errors_against_reports(
-        in_batches(store.forecasts, months),
-        in_batches(store.read(SALES_REPORTS), months),
-        store.products,
-    )
-    store.replace_partitions(REPORTED_ERRORS, months, errors)
+
+        stored = in_batches(store.read(REPORTED_ERRORS), months).dropna(subset="shop_id")
+        kept = stored.join(latest.select(*SHOP_MONTH).distinct(), SHOP_MONTH, "left_anti")
+        all_reports = in_batches(store.read(SALES_REPORTS), months)
+        reported = all_reports.select(*SHOP_MONTH).distinct()
+        stale = broadcast_if_small(reported.join(kept, SHOP_MONTH, "left_anti"))
+        fresh = sums_against_reports(
+            in_batches(store.forecasts, months).join(stale, SHOP_MONTH, "left_semi"),
+            all_reports.join(stale, SHOP_MONTH, "left_semi"),
+            store.products,
+        )
+        errors = errors_by_shop_and_overall(union_all([kept, fresh]))
+        store.replace_partitions(REPORTED_ERRORS, months, errors)
+
+
+def current_errors(store: Store) -> DataFrame:
+    """Each date's errors per category over all shops, as of the last increment."""
+    overall = store.read(REPORTED_ERRORS).where(F.col("shop_id").isNull())
+    return overall.select(MONTH, "category", "n_evaluated", "mae", "global_rmse")

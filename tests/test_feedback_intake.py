@@ -5,10 +5,13 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 
+from shelfcast import Store
 from shelfcast.frames import local_frame
 from shelfcast.plans.feedback_intake import REJECTED_POSTS, append_comments, submit_feedback
-from shelfcast.schemas import ISSUES, SUBMISSIONS
+from shelfcast.schemas import ISSUES, PRODUCTS, SHOPS, SUBMISSIONS
 from tests.builders import CHAIN, NOON, StoppingStore, post, sorted_rows
 
 EARLIER = datetime(2024, 1, 1)
@@ -52,6 +55,21 @@ def test_a_stop_between_comments_and_issues_is_healed_by_the_next_run(spark, cat
     assert submit_feedback(catalog_store, posts(spark, post(1))) == (1, 0, 0, 1)
 
 
+@settings(max_examples=3, deadline=None, database=None, phases=[Phase.generate])
+@given(st.lists(st.tuples(st.integers(1, 5), st.booleans()), min_size=8), st.integers(1, 7))
+def test_overlapping_deliveries_store_what_one_would(spark, chain, tmp_path_factory, choices, cut):
+    store = Store(spark, str(tmp_path_factory.mktemp("store"))).create()
+    store.copy_from(chain, [SHOPS, PRODUCTS])
+    rows = [post(n, item_id=item, flag_issue=flag) for n, (item, flag) in enumerate(choices)]
+    for delivery in (rows[:cut], rows[cut // 2 :]):
+        submit_feedback(store, posts(spark, *delivery))
+
+    valid = [(n, item, flag) for n, (item, flag) in enumerate(choices) if item != 5]
+    first_flags = {item: n for n, item, flag in reversed(valid) if flag}
+    assert sorted_rows(store.feedback, "feedback_id", "item_id") == [row[:2] for row in valid]
+    assert sorted_rows(store.issues, "item_id", "issue_id") == sorted(first_flags.items())
+
+
 def test_posts_without_ids_are_numbered_after_the_stored_ones(spark, store):
     rows = [post(7), post(7), post(8, author=None), post(9, submitted_at=EARLIER)]
     assert append_comments(store, posts(spark, *rows).drop("submission_id")) == range(2, 5)

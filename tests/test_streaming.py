@@ -11,8 +11,10 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shelfcast.frames import local_frame
+from shelfcast.operators.batches import in_batches
 from shelfcast.schemas import ISSUES, KEYED_ACTUALS, SUBMISSIONS
 from shelfcast.streaming import actuals, feedback, scoring
 from shelfcast.streaming.arrivals import watch_folder
@@ -85,7 +87,7 @@ def test_daily_counts_take_late_posts_and_skip_copies(catalog_store, tmp_path):
 
 def test_a_correction_replaces_the_reported_sales_it_follows(store, tmp_path):
     def errors():
-        return sorted_rows(store.read(actuals.REPORTED_ERRORS))
+        return sorted_rows(actuals.current_errors(store))
 
     inbox = Inbox(store, tmp_path, KEYED_ACTUALS.schema, actuals.stream_errors)
     first = [(1, 0, FEB, math.inf, LONG_AGO), (2, 0, FEB, 4.0, NOON), (1, 0, JAN, 9.0, None)]
@@ -101,6 +103,21 @@ def test_a_correction_replaces_the_reported_sales_it_follows(store, tmp_path):
     ]
 
 
+def test_only_the_reporting_shop_is_measured_again_unless_sums_were_lost(store, chain):
+    def report(item_id, shop_id, units):
+        rows = [(item_id, shop_id, FEB, units, NOON)]
+        actuals.update_errors(store, local_frame(store.spark, rows, KEYED_ACTUALS.schema))
+        return sorted_rows(actuals.current_errors(store), "category", "mae")
+
+    report(1, 0, 15.0)
+    store.replace_month(FEB, in_batches(chain.forecasts, [FEB]).withColumn("predicted", F.lit(0)))
+    assert report(3, 2, 1.0) == [("Food", 1.0), ("Office", 3.0)]
+
+    nothing = local_frame(store.spark, [], actuals.REPORTED_ERRORS.schema)
+    store.replace_partitions(actuals.REPORTED_ERRORS, [FEB], nothing)
+    assert report(3, 2, 1.0) == [("Food", 1.0), ("Office", 15.0)]
+
+
 def test_predictions_are_written_once_and_bad_rows_set_aside(catalog_store, tmp_path):
     schema = "row_pos bigint, forecast_month date, item_id bigint, shop_id bigint, signal double"
     job = partial(scoring.stream_predictions, model=Formula())
