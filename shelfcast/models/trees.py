@@ -7,9 +7,12 @@ condition on a missing or unknown feature holds if ``if_missing`` is true. Other
 
 from __future__ import annotations
 
+import logging
 import math
+import operator
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -22,6 +25,8 @@ from shelfcast.functions.cells import quote_name
 from shelfcast.models.base import RAW_SCORE
 from shelfcast.schemas import DEFAULT_MODEL_VERSION
 
+log = logging.getLogger(__name__)
+
 MAX_LEAVES = 500_000
 MAX_COMPILED_LEAVES = 1_024
 MAX_COMPILED_DEPTH = 16
@@ -70,6 +75,8 @@ class TreeModel:
 
     def add_scores(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
         used = sorted({split.feature for leaf in self.leaves for split, _ in leaf.path})
+        if absent := [name for name in used if name not in inputs]:
+            log.warning("Features lack %s; model %s takes them as missing", absent, self.version)
         values = {
             name: f"try_cast({quote_name(name) if name in inputs else 'NULL'} AS double)"
             for name in used
@@ -91,27 +98,29 @@ class TreeModel:
         return F.expr(" + ".join(f"greatest({term}, {term})" for term in terms) or _number(0.0))
 
     def _vectorized(self, spark: SparkSession, values: Mapping[str, str]) -> Column:
+        """Score Arrow batches, each leaf going on from the path it shares with the one before."""
         place = {name: index for index, name in enumerate(values)}
         # Plain tuples, so that workers do not need this package to unpickle them.
-        shared = spark.sparkContext.broadcast(
-            [
-                ([(place[split.feature], *split[1:], answer) for split, answer in path], value)
-                for path, value in self.leaves
-            ]
-        )
+        walk, previous = [], ()
+        for path, value in self.leaves:
+            n_shared = sum(takewhile(bool, map(operator.eq, path, previous)))
+            steps = [(place[split.feature], *split[1:], answer) for split, answer in path]
+            walk.append((n_shared, steps[n_shared:], value))
+            previous = path
+        shared_walk = spark.sparkContext.broadcast(walk)
 
         @F.pandas_udf("double")
         def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
             for batch in batches:
                 columns = np.ascontiguousarray(batch.to_numpy(dtype=float).T)
-                missing = np.isnan(columns)
-                total = np.zeros(len(batch))
-                for path, value in shared.value:
-                    reached = np.ones(len(batch), dtype=bool)
-                    for at, threshold, missing_is_above, answer in path:
-                        above = np.where(missing[at], missing_is_above, columns[at] > threshold)
-                        reached &= above == answer
-                    total[reached] += value
+                total, rows_at_depth = np.zeros(len(batch)), [np.arange(len(batch))]
+                for n_shared, steps, value in shared_walk.value:
+                    del rows_at_depth[n_shared + 1 :]
+                    for at, threshold, missing_is_above, answer in steps:
+                        cells = columns[at][rows_at_depth[-1]]
+                        above = np.where(np.isnan(cells), missing_is_above, cells > threshold)
+                        rows_at_depth.append(rows_at_depth[-1][above == answer])
+                    total[rows_at_depth[-1]] += value
                 yield pd.Series(total)
 
         return score(F.struct(*map(F.expr, values.values())))

@@ -20,12 +20,13 @@ from shelfcast.functions.cells import parse_month
 from shelfcast.functions.derived import row_error
 from shelfcast.functions.metrics import root_mean_square
 from shelfcast.models.base import RAW_SCORE, Model
+from shelfcast.models.loading import load_model
 from shelfcast.operators.actuals import pair_by_position
 from shelfcast.operators.batches import BatchSize, in_batches, measure_batches, months_of
 from shelfcast.operators.keys import unknown_ids
 from shelfcast.operators.scoring import PUBLISHED, score, with_outcome
 from shelfcast.schemas import DEFAULT_MONTH, FORECASTS, MONTH, Table
-from shelfcast.scratch import materialize
+from shelfcast.scratch import materialize, staged
 from shelfcast.sources.batch_files import read_features, read_ground_truth
 from shelfcast.sources.store import Store
 
@@ -94,14 +95,20 @@ class BatchFiles(NamedTuple):
 
 def publish_month(
     store: Store,
-    model: Model,
+    model: Model | str,
     feature_path: str,
     truth_path: str | None = None,
     month: date | str = DEFAULT_MONTH,
     run_time: datetime | None = None,
     **read_options: str | None,
 ) -> BatchRun:
-    """Publish one month from files. ``read_options`` are the optional fields of ``BatchFiles``."""
+    """Publish one month from its feature file and, if there is one, its ground-truth file.
+
+    Args:
+        model: A loaded model, or the path of a saved one of the default version.
+        read_options: The optional fields of ``BatchFiles``.
+    """
+    model = load_model(store.spark, model) if isinstance(model, str) else model
     month = parse_month(month)
     truth = {month: truth_path} if truth_path else {}
     files = BatchFiles({month: feature_path}, truth, **read_options)
@@ -156,17 +163,14 @@ def publish_batches(
     refusals |= {month: "length_mismatch" for month, size in sizes.items() if size.is_mismatched}
 
     checked = [size for month, size in sizes.items() if month not in refusals]
-    rows = materialize(_predict(model, features, truth, checked))
     figures = [F.count_if(F.col("predicted").isNull()), root_mean_square(F.col("rmse"))]
-    errors = {}
-    for month, n_unscored, rmse in rows.groupBy(MONTH).agg(*figures).collect():
-        errors[month] = rmse
-        if n_unscored:
-            refusals[month] = "no_prediction"
-
-    accepted = [size for size in checked if size.month not in refusals]
-    written = _replace_forecasts(store, rows, accepted, last_id, model.version, run_time)
+    with staged(_predict(model, features, truth, checked)) as rows:
+        scored = rows.groupBy(MONTH).agg(*figures).collect()
+        refusals |= {month: "no_prediction" for month, n_unscored, _ in scored if n_unscored}
+        accepted = [size for size in checked if size.month not in refusals]
+        written = _replace_forecasts(store, rows, accepted, last_id, model.version, run_time)
 
+    errors = {month: rmse for month, _, rmse in scored}
     runs = []
     for month, size in sizes.items():
         run = BatchRun(month, refusals.get(month, PUBLISHED), size.rows_read, size.truth_rows)

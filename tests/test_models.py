@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark import cloudpickle
@@ -60,6 +61,25 @@ def test_tree_scores_equal_a_leaf_by_leaf_sum(spark, tmp_path, monkeypatch, most
     assert dict(rows_of(scored, "row_pos", "raw_score")) == expected
 
 
+def test_the_largest_compiled_ensemble_scores_as_numpy_does(spark, sample_dir, monkeypatch):
+    rows = Snapshot(spark, sample_dir).read(FEATURES)
+    chance, inputs = random.Random(0), feature_columns(rows)
+
+    def grow(size: int, path=()) -> list[trees.Leaf]:
+        if size == 1:
+            return [trees.Leaf(path, chance.randrange(-8, 8) / 4)]
+        split = trees.Split(chance.choice(inputs), chance.uniform(0, 8), chance.random() < 0.5)
+        above = chance.choice([1, size // 2])
+        return grow(above, (*path, (split, True))) + grow(size - above, (*path, (split, False)))
+
+    depth = trees.MAX_COMPILED_DEPTH
+    leaves = [leaf for _ in range(trees.MAX_COMPILED_LEAVES // depth) for leaf in grow(depth)]
+    model = trees.TreeModel("v1.0", tuple(leaves))
+    compiled = sorted_rows(score(rows, model), "row_pos", "raw_score")
+    monkeypatch.setattr(trees, "MAX_COMPILED_LEAVES", 0)
+    assert sorted_rows(score(rows, model), "row_pos", "raw_score") == compiled
+
+
 def test_a_very_deep_tree_can_be_scored(spark, features):
     path = [("a", n / 100, True, False) for n in range(399)]
     leaves = local_frame(spark, [(1, "v1.0", 0, path, 2.5)], MODEL_LEAVES.schema)

@@ -89,6 +89,12 @@ def test_a_model_that_raises_leaves_the_month_alone(store, tmp_path):
     assert sorted_rows(store.forecasts) == CHAIN["forecasts"]
 
 
+def test_an_absent_model_fails_before_anything_is_written(empty_store, tmp_path):
+    with pytest.raises(FileNotFoundError, match="No model"):
+        publish(empty_store, tmp_path, model=str(tmp_path / "absent.pkl"))
+    assert empty_store.read(publishing.PUBLISH_RUNS).isEmpty()
+
+
 def test_an_empty_batch_clears_its_month(store, tmp_path):
     assert publish(store, tmp_path, HEADER, month=FEB) == (FEB, "published", 0, 0, 4, 0, None)
     assert sorted_rows(store.forecasts, "forecast_month") == [(JAN,), (MAR,)]
