@@ -10,12 +10,9 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_BROADCAST_ROWS = 200_000
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -29,29 +26,6 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow summary once and mark it for broadcast, unless it exceeds ``max_rows``.
-
-    Spark takes an aggregate of a large table to be large, and would shuffle the other join side
-    before it learns better. Beyond the limit ``rows`` comes back as it is, for a shuffle join.
-    """
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
-
-
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a ``summary`` that was grouped by the same keys.
-
-    Spark splits a skewed join partition only when both sides come straight from a shuffle. The
-    summary would reuse the partitioning of its aggregation, so that is broken up first.
-    """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
-
-
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor() as pool:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.frames import join_summary
 from shelfcast.functions.cells import nan_to_null
 from shelfcast.functions.derived import row_error
 from shelfcast.operators.batches import BatchSize, in_batches, measure_batches, with_places
+from shelfcast.operators.joins import join_summary
 from shelfcast.schemas import MONTH, PAIR_MONTH
 
 

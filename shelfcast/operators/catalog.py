@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.frames import join_summary, union_all
+from shelfcast.frames import union_all
 from shelfcast.functions import csv_lines
 from shelfcast.functions.cells import empty_to_null, id_cell, number_cell
 from shelfcast.functions.derived import city_of
+from shelfcast.operators.joins import join_summary
 from shelfcast.operators.ordering import first_rows, number_summary
 from shelfcast.operators.quality import limit_reasons
 from shelfcast.schemas import Table

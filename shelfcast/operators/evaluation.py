@@ -10,11 +10,11 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.frames import join_summary
 from shelfcast.functions import metrics
 from shelfcast.functions.derived import month_number, row_error
 from shelfcast.operators.actuals import latest_reports
 from shelfcast.operators.catalog import with_products, with_shops
+from shelfcast.operators.joins import join_summary
 from shelfcast.operators.ordering import first_rows_per_group, number_summary
 from shelfcast.schemas import MONTH, PAIR_MONTH
 

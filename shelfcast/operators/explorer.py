@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.frames import broadcast_if_small, union_all
+from shelfcast.frames import union_all
 from shelfcast.functions import metrics
 from shelfcast.operators.catalog import with_names
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.operators.ordering import (
     first_rows,
     first_rows_per_group,

@@ -11,12 +11,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.frames import join_summary
 from shelfcast.functions import metrics
 from shelfcast.functions.cells import is_finite, parse_month
 from shelfcast.functions.derived import month_number
 from shelfcast.operators.catalog import with_products
 from shelfcast.operators.evaluation import evaluated, mean_errors
+from shelfcast.operators.joins import join_summary
 from shelfcast.schemas import MONTH, PAIR, PAIR_MONTH
 
 LAGS = (1, 2, 3, 12)

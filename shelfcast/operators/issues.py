@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.frames import join_summary, union_all
+from shelfcast.frames import union_all
 from shelfcast.functions import metrics
 from shelfcast.operators.catalog import with_names, with_products
 from shelfcast.operators.evaluation import mean_errors, worst_items_per_group
+from shelfcast.operators.joins import join_summary, salted_join
 from shelfcast.operators.ordering import number_summary, sort_rows
 from shelfcast.schemas import MONTH, PAIR, PAIR_MONTH
+from shelfcast.scratch import materialize
 
 SUGGESTIONS_PER_SHOP = 20
 
@@ -24,17 +26,15 @@ def issue_report(
 ) -> DataFrame:
     """Issues with their names, newest first, once for each forecast of the item and shop.
 
-    An issue without forecasts gives one row with a null ``rmse``. That is a left join, written as
-    its matched and unmatched parts: Spark can neither broadcast the left side of a left join nor
-    split a hot key on its right.
+    An issue without forecasts gives one row with a null ``rmse``. Forecasts are counted first,
+    which tells both the issues that have none and those with too many for one task.
     """
     if status is not None:
         issues = issues.where(F.col("status") == status)
-    matched = issues.join(forecasts.select(*PAIR, "rmse"), PAIR)
-    unmatched = issues.join(_forecast_counts(forecasts, issues), PAIR, "left_anti")
-    errors = union_all([matched, unmatched]).select("issue_id", "rmse")
-    named = with_names(issues, products, shops)
-    report = named.join(errors, "issue_id").select(
+    named = materialize(with_names(_with_forecast_counts(issues, forecasts), products, shops))
+    errors = forecasts.select("forecast_id", *PAIR, "rmse")
+    matched = salted_join(errors, named, PAIR, n_facts="n_forecasts", fact_id="forecast_id")
+    report = union_all([matched, named.where(F.col("n_forecasts").isNull())]).select(
         "issue_id", "product", "shop", "category", "reason", "status", "reported_at", "rmse"
     )
     order = [F.desc_nulls_first("reported_at"), "issue_id", F.asc_nulls_last("rmse")]
@@ -49,7 +49,7 @@ def report_shares(
     A null ``status_filter`` is the unfiltered report. Report rows are counted, not issues, but
     without building the report: each issue weighs as much as it has forecasts.
     """
-    weighed = join_summary(issues, _forecast_counts(forecasts, issues), PAIR)
+    weighed = _with_forecast_counts(issues, forecasts)
     filters = F.array_distinct(F.array("status", F.lit(None)))
     total_rows = F.sum("n_rows").over(Window.partitionBy("status_filter"))
     return (
@@ -138,5 +138,7 @@ def _about(summary: DataFrame, subjects: DataFrame) -> DataFrame:
     return summary.join(_pairs(subjects), PAIR, "left_semi")
 
 
-def _forecast_counts(forecasts: DataFrame, issues: DataFrame) -> DataFrame:
-    return _about(forecasts.groupBy(*PAIR).agg(F.count("*").alias("n_forecasts")), issues)
+def _with_forecast_counts(issues: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Add ``n_forecasts``, the number of forecasts of the issue's item and shop; null if none."""
+    counts = forecasts.groupBy(*PAIR).agg(F.count("*").alias("n_forecasts"))
+    return join_summary(issues, _about(counts, issues), PAIR)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.frames import broadcast_if_small
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.scratch import materialize
 
 Order = Sequence[Column | str]

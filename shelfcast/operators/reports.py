@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.frames import join_summary, union_all
+from shelfcast.frames import union_all
 from shelfcast.functions import metrics
 from shelfcast.functions.cells import parse_month
 from shelfcast.operators.batches import in_batches, months_of
 from shelfcast.operators.catalog import with_names, with_products
+from shelfcast.operators.joins import join_summary
 from shelfcast.operators.ordering import first_rows, sort_rows
 from shelfcast.schemas import MONTH, PAIR, PAIR_MONTH
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.frames import broadcast_if_small, union_all
+from shelfcast.frames import union_all
 from shelfcast.operators.actuals import latest_reports
 from shelfcast.operators.batches import in_batches, months_of
 from shelfcast.operators.evaluation import errors_by_shop_and_overall, sums_against_reports
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.schemas import KEYED_ACTUALS, MONTH, Table
 from shelfcast.scratch import staged
 from shelfcast.sources.store import Store

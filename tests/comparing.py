@@ -35,14 +35,11 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Sort by the exact values first, so that the last digits of a sum cannot reorder rows."""
     is_float = [pa.types.is_floating(field.type) for field in table.schema]
 
-    def key(row: tuple) -> tuple[list[str], list[str]]:
-        exact = [repr(value) for value, inexact in zip(row, is_float) if not inexact]
-        rough = [
-            "" if value is None else f"{value + 0.0:.8g}"
-            for value, inexact in zip(row, is_float)
-            if inexact
-        ]
-        return exact, rough
+    def key(row: tuple) -> tuple:
+        exact = [value for value, inexact in zip(row, is_float) if not inexact]
+        numbers = [value for value, inexact in zip(row, is_float) if inexact]
+        rough = ["" if value is None else f"{value + 0.0:.8g}" for value in numbers]
+        return repr(exact), rough, repr(numbers)
 
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=key)
 

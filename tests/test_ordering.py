@@ -7,8 +7,9 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfcast.frames import broadcast_if_small, local_frame
+from shelfcast.frames import local_frame
 from shelfcast.operators import ordering
+from shelfcast.operators.joins import broadcast_if_small
 from tests.builders import rows_of, sorted_rows, spark_settings
 
 BLOCK, SPAN = 2**ordering.BLOCK_BITS, 2 ** (ordering.BLOCK_BITS + ordering.SPAN_BITS)

@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import Snapshot
 from shelfcast.models.trees import TreeModel
-from shelfcast.operators import actuals, baselines, evaluation, explorer, issues, keys, reports
+from shelfcast.operators import (
+    actuals,
+    baselines,
+    evaluation,
+    explorer,
+    issues,
+    joins,
+    keys,
+    reports,
+)
 from shelfcast.operators.scoring import forecast_ahead, score
 from shelfcast.queries import scoring
 from shelfcast.schemas import FEATURES, KEYED_ACTUALS, MODEL_LEAVES, PAIR, PAIR_MONTH
@@ -79,6 +89,26 @@ def test_a_hot_key_is_split_over_several_tasks(spark, sample, hot, plan_of, name
         assert re.search(r"Join\(skew=true\) \[item_id", plan_of(result))
 
 
+def test_salting_spreads_a_hot_key_without_adaptive_help_and_keeps_every_row(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    facts = spark.range(6000).withColumn("key", F.greatest("id", F.lit(3000)))
+    counts = facts.groupBy("key").count()
+    subjects = counts.withColumn("subject", F.explode(F.lit(["a", "b"])))
+    with spark_settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        joined = joins.salted_join(facts, subjects, ["key"], n_facts="count", fact_id="id")
+        rows = joined.select("id", "subject", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in rows) == [(n, name) for n in range(6000) for name in "ab"]
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 10
+
+
+def test_a_subject_without_facts_is_not_taken_for_a_hot_one(spark, plan_of):
+    subjects = spark.range(2).selectExpr("id AS key", "nullif(id, 0) AS n_facts")
+    facts = spark.range(1, 2).selectExpr("id", "id AS key")
+    joined = joins.salted_join(facts, subjects, ["key"], n_facts="n_facts", fact_id="id")
+    assert "LeftOuter" not in plan_of(joined)
+    assert joined.collect() == [(1, 1, 1)]
+
+
 def test_errors_are_summed_per_item_before_any_join(spark, sample, plan_of):
     with spark_settings(spark, AS_IF_LARGE):
         plan = plan_of(evaluation.category_errors(sample.forecasts, sample.products))
