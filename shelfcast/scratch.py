@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.filesystem import TemporaryFolder
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -17,15 +23,21 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-"))
+    context.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir(), "shelfcast").path)
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder below the shared one, kept until the application ends."""
-    return TemporaryFolder(spark, shared_folder(spark), purpose).path
+    """A new, empty folder below the shared one.
+
+    It is kept until the enclosing ``scope`` ends, or the application if there is none.
+    """
+    folder = TemporaryFolder(spark, shared_folder(spark), purpose)
+    if (cleanup := _open_scope.get()) is not None:
+        cleanup.callback(folder.close)
+    return folder.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,6 +57,42 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(rows, folder.path)
 
 
+@contextmanager
+def scope() -> Iterator[None]:
+    """Remove the working folders made inside the block, or the decorated job, when it ends."""
+    with ExitStack() as cleanup, _collecting_in(cleanup):
+        yield
+
+
+def keeps_only_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator of many steps store its result and free all else that it put on disk.
+
+    Shuffle files go as soon as their step is written, and working folders once the result is.
+    """
+
+    @wraps(operator)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        rows = next(value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame))
+        settings = rows.sparkSession.conf
+        with ExitStack() as cleanup:
+            cleanup.callback(settings.set, SHUFFLE_CLEANUP, settings.get(SHUFFLE_CLEANUP))
+            settings.set(SHUFFLE_CLEANUP, "true")
+            with _collecting_in(cleanup):
+                result = operator(*args, **kwargs)
+            return materialize(result)
+
+    return run
+
+
+@contextmanager
+def _collecting_in(cleanup: ExitStack) -> Iterator[None]:
+    token = _open_scope.set(cleanup)
+    try:
+        yield
+    finally:
+        _open_scope.reset(token)
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
