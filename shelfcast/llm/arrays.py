@@ -47,6 +47,14 @@ def hash_windows(symbols: np.ndarray, width: int) -> np.ndarray:
     return scramble(hashes)
 
 
+def hash_spans(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each ``symbols[start:end]``, from running sums of one polynomial."""
+    powers = np.cumprod(np.full(len(symbols), GOLDEN, np.uint64))
+    sums = np.cumulative_sum(symbols * powers, include_initial=True)
+    inverse_powers = np.cumprod(np.full(len(symbols), pow(GOLDEN, -1, 1 << 64), np.uint64))
+    return scramble((sums[ends] - sums[starts]) * inverse_powers[starts])
+
+
 def shingle_set(symbols: np.ndarray, width: int) -> np.ndarray:
     """The distinct windows as sorted hashes. A sequence shorter than ``width`` is one window."""
     return distinct(hash_windows(symbols, min(width, max(len(symbols), 1))))

@@ -1,36 +1,40 @@
 """A small convolutional text classifier (Kim, EMNLP 2014) in NumPy.
 
-A word is the sum of two hashed embeddings, its own and that of its first letters, so inflected
+A word is the sum of hashed embeddings, its own and those of its first letters, so inflected
 forms share what is learned. Filters of several widths slide over the whole text, and their maxima
 feed a logistic output. One telling phrase therefore counts the same in a text of any length.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 
-from shelfcast.llm.arrays import hash_words
+from shelfcast.llm.arrays import code_points, hash_spans
 
-WORD = re.compile(r"\w+")
-STEM_LETTERS = 5
-N_BUCKETS = 1 << 18
+STEM_LENGTHS = (3, 5)
+N_FORMS = 1 + len(STEM_LENGTHS)
+BUCKET_BITS = 19
+N_BUCKETS = 1 << BUCKET_BITS
 EMBEDDING_SIZE = 8
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 WORDS_PER_PASS = 50_000
 
 EPOCHS = 4
-MIN_STEPS = 300
+MIN_STEPS = 100
 BATCH_SIZE = 32
 LEARNING_RATE = 0.1
-EMBEDDING_RATE = 0.05
+EMBEDDING_RATE = 0.02
+# The loss expects this share of texts to be labelled 1 for no visible reason. Without that, the
+# network would learn such texts by heart and blame their harmless words.
+LABEL_NOISE = 0.02
 
 _PADDING = 0
+_FORM_LENGTHS = np.array([1 << 31, *STEM_LENGTHS])[:, None]
 _MAX_WIDTH = max(FILTER_WIDTHS)
 _N_FILTERS = len(FILTER_WIDTHS) * FILTERS_PER_WIDTH
 # All filters are stored at the largest width; this switches off the taps of the narrower ones.
@@ -38,11 +42,16 @@ _TAPS = (np.arange(_MAX_WIDTH)[:, None] < np.repeat(FILTER_WIDTHS, FILTERS_PER_W
 
 
 def encode(text: str) -> np.ndarray:
-    """Two rows of embedding numbers, for words and stems, padded so that every filter fits."""
-    words = WORD.findall(text.lower())
-    buckets = np.full((2, len(words) + _MAX_WIDTH), _PADDING, np.int32)
-    buckets[0, : len(words)] = hash_words(words) % (N_BUCKETS - 1) + 1
-    buckets[1, : len(words)] = (hash_words([w[:STEM_LETTERS] for w in words]) >> 32) % (N_BUCKETS - 1) + 1
+    """Embedding numbers: a column per word, and padding so that every filter fits.
+
+    Words are runs of letters and digits in lower case. The rows are the word and its stems.
+    """
+    codes = code_points(f" {text.lower()} ")
+    in_word = np.strings.isalnum(codes.view("U1"))
+    starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T + 1
+    hashes = hash_spans(codes, starts, np.minimum(ends, starts + _FORM_LENGTHS))
+    buckets = np.full((N_FORMS, len(starts) + _MAX_WIDTH), _PADDING, np.int32)
+    buckets[:, : len(starts)] = np.maximum(hashes >> (64 - BUCKET_BITS), 1)
     return buckets
 
 
@@ -87,7 +96,9 @@ class TextCnn:
         """
         peaks, windows = map(np.stack, zip(*map(self._pool, texts)))
         hidden = np.maximum(peaks + self.filter_biases, 0)
-        errors = (sigmoid(hidden @ self.output + self.output_bias) - labels) / len(texts)
+        belief = sigmoid(hidden @ self.output + self.output_bias)
+        deserved = labels * belief / (LABEL_NOISE + (1 - LABEL_NOISE) * belief)
+        errors = (belief - deserved) / len(texts)
         at_peaks = errors[:, None] * self.output * (hidden > 0)
         words = self.embeddings[windows].sum(axis=1)
         at_words = at_peaks[:, None, None, :, None] * self.filters * (windows != _PADDING)[..., None]
@@ -107,7 +118,7 @@ class TextCnn:
         peaks, places = np.full(_N_FILTERS, -np.inf), np.zeros(_N_FILTERS, np.int64)
         for start in range(0, text.shape[1] - _MAX_WIDTH + 1, WORDS_PER_PASS):
             piece = text[:, start : start + WORDS_PER_PASS + _MAX_WIDTH - 1]
-            words = self.embeddings.take(piece, axis=0).sum(axis=0)
+            words = sum(self.embeddings.take(piece, axis=0))
             n_windows = len(words) - _MAX_WIDTH + 1
             responses = sum(tap @ words[n : n + n_windows].T for n, tap in enumerate(self.filters))
             best = responses.argmax(axis=1)
