@@ -72,6 +72,13 @@ def starts_run(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def is_repeated(values: np.ndarray) -> np.ndarray:
+    """Whether each value equals one of its neighbours."""
+    repeated = ~starts_run(values)
+    repeated[:-1] |= repeated[1:]
+    return repeated
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows as Python values, of which only a few exist at a time."""
     for batch in batches:

@@ -24,7 +24,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     them. Where tasks gave one node different roots, those roots are linked, and this smaller
     graph is solved in the same way. No task sees a whole component, however large it is.
     """
-    roots = _find_roots(links, links_per_task, level=0)
+    roots = find_roots(links, links_per_task)
     smallest = roots.groupBy("root").agg(F.min("id").alias("component"))
     return join_summary(roots, smallest, ["root"], "inner").select("id", "component")
 
@@ -41,8 +41,8 @@ def union_find(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return root
 
 
-def _find_roots(links: DataFrame, links_per_task: int, level: int) -> DataFrame:
-    """Give all nodes of a component the same ``root``."""
+def find_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK, level: int = 0) -> DataFrame:
+    """Like ``connected_components``, but with any one node of each component as its ``root``."""
     links = materialize(links.select("left", "right"))
     n_tasks = math.ceil(links.count() / links_per_task)
     if n_tasks <= 1:
@@ -53,7 +53,7 @@ def _find_roots(links: DataFrame, links_per_task: int, level: int) -> DataFrame:
     chosen = materialize(forests.groupBy("id").agg(F.min("root").alias("chosen")))
     disputes = forests.join(chosen, "id").where(F.col("root") != F.col("chosen"))
     between_roots = disputes.select("chosen", "root").toDF("left", "right").distinct()
-    settled = _find_roots(between_roots, links_per_task, level + 1).toDF("chosen", "root")
+    settled = find_roots(between_roots, links_per_task, level + 1).toDF("chosen", "root")
     return chosen.join(settled, "chosen", "left").select(
         "id", F.coalesce("root", "chosen").alias("root")
     )

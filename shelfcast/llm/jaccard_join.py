@@ -16,15 +16,14 @@ from itertools import combinations
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import columns
 from shelfcast.llm.arrays import hash_words, per_row, scramble, shingle_set
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.postings import shared_postings
+from shelfcast.llm.postings import as_postings, shared_buckets
 from shelfcast.llm.verification import BLOCK_WEIGHT, verified_links
-from shelfcast.operators.joins import join_summary
 from shelfcast.scratch import keeps_only_result, materialize
 
 # A group still gives a common signature if the sets differ in up to TOLERATED of its cells.
@@ -32,7 +31,7 @@ CELLS_PER_GROUP = 3
 TOLERATED = 1
 SUBSETS = np.array(list(combinations(range(CELLS_PER_GROUP), CELLS_PER_GROUP - TOLERATED)))
 
-# Groups beyond those needed. Each adds a common signature, so a set can spare one more of its own.
+# Groups beyond those needed. They add common signatures, so a set can spare more of its own.
 SPARE_GROUP_SHARE = 1 / 3
 MIN_BAND_GROWTH = Fraction(5, 4)
 MAX_SET_SIZE = 1 << 31
@@ -67,12 +66,11 @@ class PartEnum:
         return len(shingles), xxhash.xxh3_128_digest(shingles), n_keys, spare
 
     def postings(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        owners, keys = [0], [np.empty(0, np.uint64)]
-        for owner, shingles in enumerate(map(self.shingles, texts)):
-            for band in self.bands(len(shingles)):
-                owners.append(owner)
-                keys.append(self.signatures(shingles, band)[0])
-        return np.repeat(owners, [len(part) for part in keys]), np.concatenate(keys)
+        def keys_of(shingles: np.ndarray) -> np.ndarray:
+            by_band = [self.signatures(shingles, band)[0] for band in self.bands(len(shingles))]
+            return np.concatenate([shingles[:0], *by_band])
+
+        return as_postings([keys_of(self.shingles(text)) for text in texts])
 
     def bands(self, size: int) -> list[int]:
         """The bands of a set and its smaller partners, but for those where only equal sets link."""
@@ -87,7 +85,8 @@ class PartEnum:
         sets add their lowest shingles as keys, so many that two similar sets share one.
         """
         size, top = len(shingles), self.band_tops[band]
-        n_groups = math.ceil((self._spoiled_groups(top) + 1) * (1 + SPARE_GROUP_SHARE))
+        n_needed = self._distance(top) // (TOLERATED + 1) + 1
+        n_groups = math.ceil(n_needed * (1 + SPARE_GROUP_SHARE))
         n_cells = n_groups * CELLS_PER_GROUP
         cells = ((shingles >> 32) * np.uint64(n_cells) >> 32).view(np.int64)
         sums = np.zeros(n_cells, np.uint64)
@@ -95,7 +94,7 @@ class PartEnum:
         projections = sums.reshape(n_groups, CELLS_PER_GROUP)[:, SUBSETS].sum(axis=2)
         keys = (projections + np.arange(1, len(SUBSETS) + 1, dtype=np.uint64))[projections != 0]
 
-        n_common = n_groups - self._spoiled_groups(min(size, top))
+        n_common = _fewest_common(n_groups, self._distance(min(size, top)))
         spare = n_common - 1 - (projections.size - len(keys))
         if spare < 0:
             keys = np.append(keys, shingles[: size - self._min_overlap(size) + 1])
@@ -108,8 +107,15 @@ class PartEnum:
         """The most shingles that can be in only one of two similar sets."""
         return smaller_size * self.threshold.denominator // self.threshold.numerator - smaller_size
 
-    def _spoiled_groups(self, smaller_size: int) -> int:
-        return self._distance(smaller_size) // (TOLERATED + 1)
+
+def _fewest_common(n_groups: int, distance: int) -> int:
+    """The signatures that outlast ``distance`` differences, which do most harm if spread evenly."""
+
+    def intact(n_spoiled: int) -> int:
+        return math.comb(max(CELLS_PER_GROUP - n_spoiled, 0), CELLS_PER_GROUP - TOLERATED)
+
+    each, n_worse = divmod(distance, n_groups)
+    return (n_groups - n_worse) * intact(each) + n_worse * intact(each + 1)
 
 
 @keeps_only_result
@@ -145,9 +151,8 @@ def similar_groups(
 
     originals = columns.rows_except(texts.where(F.col("id").isNotNull()), "id", skipped)
     n_keys = firsts.agg(F.sum("n_keys")).first()[0] or 0
-    postings = materialize(shared_postings(originals, scheme.postings, n_keys))
-    postings = materialize(_without_spare(postings, firsts))
-    links = verified_links(postings, texts, scheme.shingles, scheme.threshold, block_weight)
+    buckets = _without_spare(shared_buckets(originals, scheme.postings, n_keys), firsts)
+    links = verified_links(buckets, texts, scheme.shingles, scheme.threshold, block_weight)
 
     components = connected_components(links.union(copy_links))
     return sets.join(components, "id", "left").select(
@@ -167,24 +172,18 @@ def drop_similar(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
     return columns.rows_except(docs, "doc_id", redundant)
 
 
-def _without_spare(postings: DataFrame, sets: DataFrame) -> DataFrame:
+def _without_spare(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """Let each set give up its most frequent signatures, as many as it can spare.
 
     Both sets of a similar pair keep the rarest one they have in common. Documents that share only
     boilerplate have too few common signatures to keep any, so they never become candidates.
     """
-    frequencies = postings.groupBy("key").agg(F.count("*").alias("frequency"))
-    spares = (
-        sets.select("id", F.posexplode("spare").alias("band", "spare"))
-        .groupBy("id", "band")
-        .agg(F.min("spare").alias("spare"))
-    )
-    by_frequency = Window.partitionBy("id", "band").orderBy(F.desc("frequency"), "key")
-    return (
-        join_summary(postings, frequencies, ["key"], "inner")
-        .withColumn("band", F.col("key").bitwiseAND(1).cast("int"))
-        .join(spares, ["id", "band"])
-        .withColumn("place", F.row_number().over(by_frequency))
-        .where(F.col("place") > F.col("spare"))
-        .select("key", "id")
-    )
+    fewest = F.array(*(F.min(F.col("spare")[band]) for band in (0, 1)))
+    spares = sets.groupBy("id").agg(fewest.alias("spare"))
+
+    def kept(band: int) -> Column:
+        in_band = F.filter("buckets", lambda bucket: bucket["key"].bitwiseAND(1) == band)
+        by_size = F.sort_array(in_band, asc=False)
+        return F.slice(by_size, F.col("spare")[band] + 1, F.size("buckets"))
+
+    return buckets.join(spares, "id").select("id", F.concat(kept(0), kept(1)).alias("buckets"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm import columns
 from shelfcast.llm.arrays import GOLDEN, code_points, hash_windows, scramble, shingle_set
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.postings import shared_postings
+from shelfcast.llm.postings import shared_buckets
 from shelfcast.llm.verification import BLOCK_WEIGHT, verified_links
 from shelfcast.scratch import keeps_only_result, materialize
 
@@ -128,8 +128,8 @@ def _surviving_lines(
     )
     firsts = materialize(lines.groupBy("id").agg(F.min(F.struct("document", "position")).alias("at")))
     texts = lines.select("id", "text")
-    postings = materialize(shared_postings(texts, scheme.postings, firsts.count() * scheme.n_bands))
-    links = verified_links(postings, texts, scheme.shingles, similarity, block_weight)
+    buckets = shared_buckets(texts, scheme.postings, firsts.count() * scheme.n_bands)
+    links = verified_links(buckets, texts, scheme.shingles, similarity, block_weight)
     return (
         firsts.join(connected_components(links), "id", "left")
         .groupBy(F.coalesce("component", "id"))

@@ -1,4 +1,4 @@
-"""Find the signature keys that several texts have in common.
+"""Find the buckets, that is the signature keys, that several texts have in common.
 
 A posting says that a text has a key. Nearly all keys occur once, so this first and by far largest
 shuffle of a similarity join moves postings in packed arrays and keeps only the repeated ones.
@@ -7,93 +7,139 @@ shuffle of a similarity join moves postings in packed arrays and keeps only the
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import in_chunks, rows_of, starts_run
+from shelfcast.llm.arrays import in_chunks, is_repeated, rows_of, starts_run
 
 # Maps texts to their postings: the positions of the texts, and an unsigned 64-bit key for each.
 KeyFunction = Callable[[Sequence[str]], tuple[np.ndarray, np.ndarray]]
 
+# A bucket with this many ids or more is crowded. Its further postings need not be counted.
+CROWD = 32
+
 CHARACTERS_PER_CALL = 100_000
 CHARACTERS_PER_ROW = 50
 POSTINGS_PER_PART = 500_000
 MIN_PARTS = 256
 
-_PACKED = "part bigint, keys array<bigint>, ids array<bigint>"
 
+class _Postings(NamedTuple):
+    keys: np.ndarray
+    ids: np.ndarray
+
+    def at(self, selection: np.ndarray) -> _Postings:
+        return _Postings(self.keys[selection], self.ids[selection])
+
+
+def as_postings(key_lists: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """What a ``KeyFunction`` returns, from the keys of each text."""
+    owners = np.repeat(np.arange(len(key_lists)), [len(keys) for keys in key_lists])
+    return owners, np.concatenate(key_lists)
 
-def shared_postings(texts: DataFrame, keys_of: KeyFunction, n_expected: int) -> DataFrame:
-    """``key`` and ``id`` of every posting whose key belongs to at least two ids.
 
-    ``texts`` has a never-null ``id`` and ``text``. ``n_expected`` is about how many postings they
-    have; the key space is cut into so many parts that each fits a task. A hot key does not upset
-    that, since its part gets only two postings from each chunk of input.
+def shared_buckets(texts: DataFrame, keys_of: KeyFunction, n_expected: int) -> DataFrame:
+    """Each ``id`` that shares keys with others, and those ``buckets``.
+
+    A bucket has a ``size`` that stops at ``CROWD``, its ``key``, and unless it is crowded a
+    ``pivot``, its smallest id. ``texts`` has a never-null ``id`` and ``text``.
+
+    ``n_expected`` is about how many postings there are; the key space is cut into so many parts
+    that each fits a task. A hot key does not upset that: from each chunk of input its part gets
+    only the postings that prove it crowded, and the surplus goes elsewhere.
     """
     n_parts = max(MIN_PARTS, math.ceil(n_expected / POSTINGS_PER_PART))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = _postings(batches, keys_of)
-        for chunk in in_chunks(found, lambda postings: len(postings[0]), POSTINGS_PER_PART):
-            yield from _pack(*map(np.concatenate, zip(*chunk)), n_parts)
+        for chunk in _in_part_sizes(_postings(batches, keys_of)):
+            counted, surplus = _thin(chunk)
+            yield _pack(((counted.keys >> 32) * np.uint64(n_parts) >> 32).view(np.int64), counted)
+            spare_part = -1 - (int(counted.keys.sum()) >> 1)
+            yield _pack(np.full(len(surplus.keys), spare_part), surplus)
 
     # Sorting makes a repeated task cut the same chunks, in whatever order its input arrives.
     ordered = texts.select("id", "text").sortWithinPartitions("id", "text")
-    parts = ordered.mapInArrow(deal, _PACKED).groupBy("part")
-    return parts.applyInArrow(_keep_shared, "key bigint, id bigint").distinct()
+    return (
+        ordered.mapInArrow(deal, "part bigint, keys array<bigint>, ids array<bigint>")
+        .repartition("part")
+        .sortWithinPartitions("part")
+        .mapInArrow(_gather, "id bigint, size bigint, key bigint, pivot bigint")
+        .repartition("id")
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("size", "key", "pivot")).alias("buckets"))
+    )
 
 
-def _postings(
-    batches: Iterator[pa.RecordBatch], keys_of: KeyFunction
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _postings(batches: Iterator[pa.RecordBatch], keys_of: KeyFunction) -> Iterator[_Postings]:
     unrepeated = (row for row, _ in groupby(rows_of(batches)))
     calls = in_chunks(unrepeated, lambda row: len(row[1]) + CHARACTERS_PER_ROW, CHARACTERS_PER_CALL)
     for rows in calls:
         ids, texts = zip(*rows)
         owners, keys = keys_of(texts)
         if len(keys):
-            yield keys, np.array(ids, np.int64)[owners]
+            yield _Postings(keys, np.array(ids, np.int64)[owners])
+
 
+def _in_part_sizes(pieces: Iterable[_Postings]) -> Iterator[list[_Postings]]:
+    return in_chunks(pieces, lambda piece: len(piece.keys), POSTINGS_PER_PART)
 
-def _pack(keys: np.ndarray, ids: np.ndarray, n_parts: int) -> Iterator[pa.RecordBatch]:
-    """Send each key's lowest and highest id to its part, and repeated keys to a part of their own."""
-    keys, ids, lowest, highest = _sort_by_key(keys, ids)
-    is_witness = (ids == lowest) | (ids == highest)
-    parts = (((keys[is_witness] >> 32) * np.uint64(n_parts)) >> 32).view(np.int64)
-    yield _packed_rows(parts, keys[is_witness], ids[is_witness])
 
-    is_shared = lowest != highest
-    own_part = -1 - (int(keys.sum()) >> 1)
-    yield _packed_rows(np.full(is_shared.sum(), own_part), keys[is_shared], ids[is_shared])
+def _thin(pieces: Sequence[_Postings]) -> tuple[_Postings, _Postings]:
+    """The distinct postings in order: up to ``CROWD`` of each key, and the surplus beyond them."""
+    joined = _Postings(*map(np.concatenate, zip(*pieces)))
+    keys, ids = ordered = joined.at(np.argsort(joined.keys))
+    tied = np.flatnonzero(is_repeated(keys))
+    ids[tied] = ids[tied[np.lexsort((ids[tied], keys[tied]))]]
+    unique = ordered.at(starts_run(keys) | starts_run(ids))
+    is_surplus = np.zeros(len(unique.keys), bool)
+    is_surplus[CROWD:] = unique.keys[CROWD:] == unique.keys[:-CROWD]
+    return unique.at(~is_surplus), unique.at(is_surplus)
 
 
-def _packed_rows(parts: np.ndarray, keys: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+def _pack(parts: np.ndarray, postings: _Postings) -> pa.RecordBatch:
     starts = np.flatnonzero(starts_run(parts))
     offsets = np.append(starts, len(parts)).astype(np.int32)
-    return pa.record_batch(
-        {
-            "part": parts[starts],
-            "keys": pa.ListArray.from_arrays(offsets, keys.view(np.int64)),
-            "ids": pa.ListArray.from_arrays(offsets, ids),
-        }
-    )
+    keys, ids = (pa.ListArray.from_arrays(offsets, values.view(np.int64)) for values in postings)
+    return pa.record_batch({"part": parts[starts], "keys": keys, "ids": ids})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _Postings]]:
+    for batch in batches:
+        parts = batch["part"].to_numpy()
+        for start, end in pairwise([*np.flatnonzero(starts_run(parts)), len(parts)]):
+            keys, ids = (batch[name][start:end].flatten().to_numpy() for name in _Postings._fields)
+            yield parts[start], _Postings(keys, ids)
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part, rows in groupby(_unpack(batches), itemgetter(0)):
+        pieces, counted = map(itemgetter(1), rows), []
+        if part < 0:
+            yield from map(_crowded, pieces)
+            continue
+        for chunk in _in_part_sizes(pieces):
+            *counted, surplus = _thin([*counted, *chunk])
+            yield _crowded(surplus)
+        yield _with_sizes(counted[0].at(is_repeated(counted[0].keys)))
+
+
+def _with_sizes(postings: _Postings) -> pa.RecordBatch:
+    starts = np.flatnonzero(starts_run(postings.keys))
+    sizes = np.diff(starts, append=len(postings.keys))
+    return _bucket_rows(postings, np.repeat(sizes, sizes), np.repeat(postings.ids[starts], sizes))
 
 
-def _keep_shared(part: pa.Table) -> pa.Table:
-    unpacked = (part[name].combine_chunks().flatten().to_numpy() for name in ("keys", "ids"))
-    keys, ids, lowest, highest = _sort_by_key(*unpacked)
-    is_shared = lowest != highest
-    return pa.table({"key": keys[is_shared], "id": ids[is_shared]})
+def _crowded(postings: _Postings) -> pa.RecordBatch:
+    return _bucket_rows(postings, np.full(len(postings.ids), CROWD), postings.ids)
 
 
-def _sort_by_key(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The postings in key order, each with the lowest and the highest id that has its key."""
-    order = np.argsort(keys)
-    keys, ids = keys[order], ids[order]
-    is_start = starts_run(keys)
-    starts, run = np.flatnonzero(is_start), np.cumsum(is_start) - 1
-    return keys, ids, np.minimum.reduceat(ids, starts)[run], np.maximum.reduceat(ids, starts)[run]
+def _bucket_rows(postings: _Postings, sizes: np.ndarray, first_ids: np.ndarray) -> pa.RecordBatch:
+    pivots = pa.array(first_ids, mask=sizes == CROWD)
+    return pa.record_batch([postings.ids, sizes, postings.keys, pivots], "id size key pivot".split())

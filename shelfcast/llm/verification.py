@@ -4,33 +4,37 @@ Candidate pairs are never listed, since one bucket may hold a third of the corpu
 to *tiles* of bounded weight instead. A tile compares all its texts in one matrix product and
 returns only a spanning forest.
 
-1. In a *star round* every bucket sends its texts to the tiles of one of them, the pivot. That
-   settles all buckets whose pivot needs a single tile, which is nearly all of them.
-2. Buckets that are still open, as their texts lie in several components, go through more star
-   rounds with one delegate per component. Each round costs no more than reading the buckets, and
-   a few of them contract any number of near copies to one component.
-3. When rounds stop paying off, the open buckets are cut into blocks, and two blocks meet wherever
-   they share a bucket without lying in one component. So no link is lost, and only texts that are
-   alike but not alike enough cost more than linear work.
+A bucket that is not crowded goes whole to the tile of its pivot, which settles it. The texts in
+crowded buckets go through three more steps, none of which loses a link:
+
+1. They are bucketed again by their rarest shingles, so many that two similar texts must share one.
+   A crowd that has only a passage in common falls apart here.
+2. What stays crowded is cut into blocks. If those are many, rounds of linear cost contract them:
+   each component sends a few delegates, delegates with a key in common share blocks, and every block
+   is a tile. Any number of near copies thus becomes one component.
+3. Two blocks meet in a tile wherever they share a bucket without lying in one component. So only
+   texts that are nearly alike, but not alike enough, cost more than linear work.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
-from itertools import count, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import in_chunks, rows_of, starts_run
-from shelfcast.llm.columns import rows_among
-from shelfcast.llm.components import connected_components, union_find
-from shelfcast.operators.joins import join_summary
+from shelfcast.llm.arrays import in_chunks, is_repeated, per_row, rows_of, starts_run
+from shelfcast.llm.columns import sieve
+from shelfcast.llm.components import find_roots, union_find
+from shelfcast.llm.postings import as_postings, shared_buckets
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.scratch import materialize
 
 # Maps a text to the distinct 64-bit hashes of its shingles.
@@ -39,12 +43,17 @@ SetFunction = Callable[[str], np.ndarray]
 # A text weighs its bytes plus ROW_WEIGHT, so a block is limited in rows as well as in bytes.
 BLOCK_WEIGHT = 1_000_000
 ROW_WEIGHT = 2_000
+MIN_BLOCK_ROWS = 32
+DELEGATES = 4
+# This many blocks may as well all meet each other.
+FEW_BLOCKS = 8
+
 MATRIX_COLUMNS = 4_096
 LINKS_PER_BATCH = 10_000
 
 
 def verified_links(
-    postings: DataFrame,
+    buckets: DataFrame,
     texts: DataFrame,
     set_of: SetFunction,
     threshold: Fraction,
@@ -52,34 +61,33 @@ def verified_links(
 ) -> DataFrame:
     """Links (``left``, ``right``) that connect all similar texts that share a bucket.
 
-    ``postings`` (``key``, ``id``) says which texts are in which bucket and is read several times.
-    ``texts`` (``id``, ``text``) is read once. Every link joins two texts that reach ``threshold``.
+    ``buckets`` is as ``shared_buckets`` returns it, and ``texts`` has ``id`` and ``text``. Both are
+    read once. Every link joins two texts that reach ``threshold``.
     """
-    wanted = rows_among(texts, "id", materialize(postings.select("id").distinct())).distinct()
-    texts = materialize(wanted.withColumn("weight", F.octet_length("text") + F.lit(ROW_WEIGHT)))
-    weights = texts.select("id", "weight")
 
     def compare(tiles: DataFrame) -> DataFrame:
-        return materialize(_compare_in_tiles(tiles.join(texts, "id"), set_of, threshold))
-
-    members = materialize(_with_pivots(postings, seed=0))
-    stars = _stars(members, weights, block_weight)
-    links = compare(_star_tiles(stars))
-    overfull = stars.where((F.col("n_blocks") > 1) & (F.col("id") == F.col("pivot")))
-    if overfull.isEmpty():
+        return materialize(_compare_in_tiles(tiles, set_of, threshold))
+
+    candidates = _candidates(buckets, texts, block_weight)
+    stars = candidates.withColumn("tile", F.explode("pivots"))
+    crowded, n_rows, n_bytes, _ = _crowd(candidates)
+    if not n_rows:
+        return compare(stars)
+
+    texts = crowded.select("id", "text")
+    candidates = _candidates(_rarest_shingles(texts, set_of, threshold, n_bytes), texts, block_weight)
+    links = compare(stars.union(candidates.withColumn("tile", F.explode("pivots"))))
+    crowded, n_rows, _, total_weight = _crowd(candidates.withColumn("component", F.col("id")))
+    if not n_rows:
         return links
 
-    members = rows_among(members, "pivot", overfull)
-    n_before = math.inf
-    for seed in count(1):
-        members, delegates = _open_buckets(members, links)
-        n_delegates = delegates.count()
-        if n_delegates == 0:
-            return links
-        if 2 * n_delegates > n_before:
-            return links.union(compare(_crossing_tiles(members, weights, block_weight)))
-        stars = _stars(_with_pivots(delegates, seed), weights, block_weight)
-        links, n_before = links.union(compare(_star_tiles(stars))), n_delegates
+    blocks = _Blocks(block_weight, math.ceil(total_weight / block_weight))
+    for round_no in range(blocks.rounds_to_contract(n_rows)):
+        delegates = blocks.assign(materialize(_delegates(crowded, round_no)))
+        links = links.union(compare(delegates.withColumnRenamed("block", "tile")))
+        rooted = crowded.join(find_roots(links), "id", "left")
+        crowded = materialize(rooted.withColumn("component", F.coalesce("root", "id")).drop("root"))
+    return links.union(compare(_crossing_tiles(crowded, blocks)))
 
 
 def similar_pairs(sets: Sequence[np.ndarray], threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
@@ -87,11 +95,9 @@ def similar_pairs(sets: Sequence[np.ndarray], threshold: Fraction) -> tuple[np.n
     sizes = np.array([len(shingles) for shingles in sets])
     shingles = np.concatenate(sets)
     order = np.argsort(shingles)
-    is_first = starts_run(shingles[order])
-    is_shared = ~is_first
-    is_shared[:-1] |= is_shared[1:]
-    owners = np.repeat(np.arange(len(sets)), sizes)[order[is_shared]]
-    columns = np.cumsum(is_first[is_shared]) - 1
+    shared = order[is_repeated(shingles[order])]
+    owners = np.repeat(np.arange(len(sets)), sizes)[shared]
+    columns = np.cumsum(starts_run(shingles[shared])) - 1
     n_columns = columns[-1] + 1 if len(columns) else 0
 
     common = np.zeros((len(sets), len(sets)), np.int64)
@@ -121,77 +127,115 @@ def _compare_in_tiles(rows: DataFrame, set_of: SetFunction, threshold: Fraction)
     return tiles.mapInArrow(compare, "left bigint, right bigint")
 
 
-def _draw(column: str, seed: int) -> Column:
-    """A group's first value in a seeded order. Groups that overlap tend to draw the same one."""
-    return F.min_by(column, F.xxhash64(column, F.lit(seed)))
-
-
-def _with_pivots(postings: DataFrame, seed: int) -> DataFrame:
-    """Add each bucket's ``pivot`` to its postings, leaving out buckets of one."""
-    buckets = postings.groupBy("key").agg(_draw("id", seed).alias("pivot"), F.count("*").alias("n"))
-    pivots = buckets.where(F.col("n") > 1).drop("n")
-    return join_summary(postings.select("key", "id"), pivots, ["key"], "inner")
-
-
-def _stars(members: DataFrame, weights: DataFrame, block_weight: int) -> DataFrame:
-    spokes = members.select("pivot", "id").distinct().join(weights, "id")
-    return materialize(_cut_into_blocks(spokes, "pivot", block_weight))
-
-
-def _cut_into_blocks(rows: DataFrame, group: str, block_weight: int) -> DataFrame:
-    """Salt each group by its weight, adding ``n_blocks`` and each row's ``block``."""
-    sizes = rows.groupBy(group).agg(F.ceil(F.sum("weight") / block_weight).alias("n_blocks"))
-    block = F.pmod(F.xxhash64("id", group), F.col("n_blocks"))
-    return join_summary(rows, sizes, [group], "inner").withColumn("block", block)
+def _candidates(buckets: DataFrame, texts: DataFrame, block_weight: int) -> DataFrame:
+    """The texts that are in a bucket, with their ``pivots``, crowded ``keys`` and ``weight``."""
+    crowded = F.filter("buckets", lambda bucket: bucket["pivot"].isNull())
+    places = buckets.select(
+        "id",
+        F.array_compact(F.array_distinct("buckets.pivot")).alias("pivots"),
+        F.array_distinct(crowded["key"]).alias("keys"),
+    )
+    wanted = materialize(places).where(F.size("pivots") + F.size("keys") > 0)
+    weight = F.least(F.octet_length("text") + ROW_WEIGHT, F.lit(block_weight // MIN_BLOCK_ROWS))
+    fetched = sieve(texts, "id", wanted).distinct().join(wanted, "id")
+    return materialize(fetched.withColumn("weight", weight))
 
 
-def _star_tiles(stars: DataFrame) -> DataFrame:
-    """One tile per block of a star, each with the pivot in it."""
-    all_blocks = F.sequence(F.lit(0), F.col("n_blocks") - 1)
-    blocks = F.when(F.col("id") == F.col("pivot"), all_blocks).otherwise(F.array("block"))
-    placed = stars.select("id", "pivot", F.explode(blocks).alias("block"))
-    return placed.select(F.xxhash64("pivot", "block").alias("tile"), "id")
+def _crowd(candidates: DataFrame) -> tuple[DataFrame, int, int, int]:
+    """The candidates in a crowded bucket, and their number, bytes and weight."""
+    crowded = candidates.where(F.size("keys") > 0)
+    totals = crowded.agg(F.count("*"), F.sum(F.octet_length("text")), F.sum("weight")).first()
+    return crowded, *totals
 
 
-def _open_buckets(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The members of buckets that span several components, and one delegate of each of those."""
-    labelled = materialize(
-        members.select("key", "id", "pivot")
-        .join(connected_components(links), "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))
+def _rarest_shingles(
+    texts: DataFrame, set_of: SetFunction, threshold: Fraction, n_bytes: int
+) -> DataFrame:
+    """Buckets of single shingles. Of the n that a text must share, it gives up the n - 1 commonest."""
+    buckets = shared_buckets(texts, lambda some: as_postings(list(map(set_of, some))), n_bytes)
+    n_shared = per_row(lambda text: math.ceil(len(set_of(text)) * threshold), "int", F.col("text"))
+    needs = texts.select("id", n_shared.alias("n")).groupBy("id").agg(F.min("n").alias("n"))
+    rarest = F.slice(F.sort_array("buckets", asc=False), F.greatest("n", F.lit(1)), F.size("buckets"))
+    return buckets.join(needs, "id").select("id", rarest.alias("buckets"))
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """The weight of a block, and how many of them the crowded texts fill."""
+
+    weight: int
+    count: int
+
+    def rounds_to_contract(self, n_rows: int) -> int:
+        """Enough rounds for the delegates of all blocks to end up in a single one."""
+        if self.count <= FEW_BLOCKS:
+            return 0
+        return 1 + math.ceil(math.log(self.count, n_rows / self.count / DELEGATES))
+
+    def sized(self, rows: DataFrame, group: str) -> DataFrame:
+        """Add ``n_blocks``, the blocks that a row's group needs; null for under a quarter of one."""
+        weights = rows.groupBy(group).agg((F.sum("weight") / self.weight).alias("n_blocks"))
+        heavy = weights.where(F.col("n_blocks") > 1 / 4).withColumn("n_blocks", F.ceil("n_blocks"))
+        return rows.join(broadcast_if_small(heavy), group, "left")
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``block``. A heavy ``family`` is salted over blocks of its own; light ones share."""
+        own = F.xxhash64("family", F.pmod(F.xxhash64("id", "family"), F.col("n_blocks")))
+        shared = F.pmod(F.xxhash64("family"), F.lit(self.count))
+        block = F.when(F.col("n_blocks").isNull(), shared).otherwise(own)
+        return self.sized(rows, "family").withColumn("block", block).drop("n_blocks")
+
+
+def _home(seed: Column) -> Column:
+    """A MinHash of a text's crowded keys, which texts in much the same buckets tend to share."""
+    return F.array_min(F.transform("keys", lambda key: F.xxhash64(key, seed)))
+
+
+def _delegates(crowded: DataFrame, round_no: int) -> DataFrame:
+    """Up to ``DELEGATES`` texts of each component, each drawing its ``family`` by another seed."""
+    seat = F.pmod(F.xxhash64("id", F.lit(round_no)), F.lit(DELEGATES if round_no else 1))
+    family = _home(F.col("seat") + round_no * DELEGATES).alias("family")
+    return (
+        crowded.withColumn("seat", seat)
+        .groupBy("component", "seat")
+        .agg(F.min(F.struct(family, "id", "text", "weight")).alias("delegate"))
+        .select("delegate.*")
     )
-    spans_several = F.min("component") != F.max("component")
-    open_keys = labelled.groupBy("key").agg(spans_several.alias("is_open")).where("is_open")
-    members = materialize(join_summary(labelled, open_keys, ["key"], "left_semi"))
-    return members, members.groupBy("key", "component").agg(F.min("id").alias("id"))
 
 
-def _crossing_tiles(members: DataFrame, weights: DataFrame, block_weight: int) -> DataFrame:
+def _crossing_tiles(crowded: DataFrame, blocks: _Blocks) -> DataFrame:
     """Tiles in which any two texts of one bucket and of different components meet.
 
-    A component that fills blocks gets them to itself, so they need not meet each other. Smaller
-    ones are packed together with others of the same pivot.
+    A heavy component gets blocks to itself, so that these need not meet each other.
     """
-    texts = members.groupBy("id", "component").agg(_draw("pivot", 0).alias("pivot"))
-    by_component = _cut_into_blocks(texts.join(weights, "id"), "component", block_weight)
-    family = F.when(F.col("n_blocks") > 1, F.col("component")).otherwise(F.xxhash64("pivot"))
-    families = materialize(by_component.select("id", "weight", family.alias("family")))
-    blocks = _cut_into_blocks(families, "family", block_weight).select(
-        "id", F.xxhash64("family", "block").alias("block")
-    )
-    only_component = F.when(F.min("component") == F.max("component"), F.min("component"))
-    cells = materialize(
-        members.join(blocks, "id")
+    sized = blocks.sized(crowded, "component").withColumnRenamed("n_blocks", "component_size")
+    family = F.when(F.col("component_size").isNull(), _home(F.lit(0))).otherwise(F.col("component"))
+    placed = blocks.assign(sized.withColumn("family", family))
+    cells = (
+        placed.withColumn("key", F.explode("keys"))
         .groupBy("key", "block")
-        .agg(F.collect_list("id").alias("ids"), only_component.alias("component"))
+        .agg(F.min("component"), F.max("component"), F.max("component_size"))
+        .toDF("key", "block", "low", "high", "size")
     )
-    others = cells.select("key", "block", "component").toDF("key", "other_block", "other_component")
-    connected = F.coalesce(F.col("component") == F.col("other_component"), F.lit(False))
-    tile = F.xxhash64(F.least("block", "other_block"), F.greatest("block", "other_block"))
+    tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
+    visits = placed.join(_meetings(cells), "block").where(F.arrays_overlap("keys", "common_keys"))
+    return visits.withColumn("tile", tile)
+
+
+def _meetings(cells: DataFrame) -> DataFrame:
+    """Each ``block``, any ``other`` that it must meet, and the ``common_keys`` that call for it.
+
+    A cell is a bucket's share of a block, with its ``low`` and ``high`` component. Cells of the
+    bucket's largest component are only on one side of the join, so they are never paired up.
+    """
+    largest = F.max(F.struct("size", "low")).over(Window.partitionBy("key"))["low"]
+    outside = (F.col("low") != F.col("largest")) | (F.col("high") != F.col("largest"))
+    others = cells.withColumn("largest", largest).where(outside).drop("size", "largest")
+    both_ways = F.array(F.struct("block", "other"), F.expr("struct(other block, block other)"))
     return (
-        cells.join(others, "key")
-        .where(~connected)
-        .groupBy(tile.alias("tile"))
-        .agg(F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids"))
-        .select("tile", F.explode("ids").alias("id"))
+        cells.join(others.toDF("key", "other", "other_low", "other_high"), "key")
+        .where(F.least("low", "other_low") != F.greatest("high", "other_high"))
+        .select("key", F.inline(both_ways))
+        .groupBy("block", "other")
+        .agg(F.collect_set("key").alias("common_keys"))
     )
