@@ -26,6 +26,7 @@ MAX_SHARDS = 1 << 20
 COORDINATE_BITS = 16
 TEXT_BITS = 26
 ID_BITS = 20
+TIE_BITS = TEXT_BITS + ID_BITS
 BIN_BITS = 10
 
 # A median is exact once the documents still in doubt are this share of a shard. Equal texts are
@@ -65,7 +66,7 @@ class KdTree:
         def position(dimension: int, low: float, high: float) -> Column:
             scaled = (F.col("coordinates")[dimension] - low) / (high - low or 1)
             step = F.coalesce(F.round(scaled * ((1 << COORDINATE_BITS) - 1)), F.lit(0))
-            return F.shiftleft(step.cast("bigint"), TEXT_BITS + ID_BITS) + F.col("tie")
+            return F.shiftleft(step.cast("bigint"), TIE_BITS) + F.col("tie")
 
         return F.array(*(position(n, *limits) for n, limits in enumerate(self.ranges)))
 
@@ -190,8 +191,9 @@ def _split_level(tree: KdTree, points: DataFrame, shard_bytes: float, largest: i
         F.sum("size"), *(F.array(F.min(axis), F.max(axis)) for axis in axes)
     )
     for first, split, end, size, *extents in nodes.collect():
-        low, high = widest = max(extents, key=lambda extent: extent[1] - extent[0])
-        tree.dimensions[split] = extents.index(widest)
+        widths = [(high >> TIE_BITS) - (low >> TIE_BITS) for low, high in extents]
+        tree.dimensions[split] = widest = widths.index(max(widths))
+        low, high = extents[widest]
         narrow(split, _Median(low, high, size * (split - first) / (end - first)), size)
 
     while searches:
