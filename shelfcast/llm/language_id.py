@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
-from operator import itemgetter
+from operator import and_, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
 from shelfcast.llm import columns
-from shelfcast.llm.arrays import code_points, hash_windows, in_chunks, per_row, rows_of
+from shelfcast.llm.arrays import GOLDEN, code_points, in_chunks, per_row, rows_of
 from shelfcast.scratch import staged
 
 UNDETERMINED = "und"
-NGRAM_LENGTHS = (2, 3, 4)
+LONGEST_NGRAM = 4
 MAX_LANGUAGES = 256
 MAX_DOCS_PER_LANGUAGE = 5_000
 
@@ -54,8 +55,8 @@ class LanguageModel:
         hashes = letter_ngrams(text).view(np.int64)
         if not len(hashes) or not self.languages:
             return UNDETERMINED, 0.0
-        probes = [self.planes.take((hashes >> n) & (N_CELLS - 1), axis=1) for n in HASH_SHIFTS]
-        hit_rates = _popcounts(np.bitwise_and.reduce(probes))[: len(self.languages)] / len(hashes)
+        probes = (self.planes.take((hashes >> n) & (N_CELLS - 1), axis=1) for n in HASH_SHIFTS)
+        hit_rates = _popcounts(reduce(and_, probes))[: len(self.languages)] / len(hashes)
         # A fuller filter also claims more of the n-grams that it never saw.
         shares = (hit_rates - self.false_positive_rates) / (1 - self.false_positive_rates)
         best = int(np.argmax(shares))
@@ -63,14 +64,17 @@ class LanguageModel:
 
 
 def letter_ngrams(text: str) -> np.ndarray:
-    """Hashes of the n-grams of the lower-cased text, each run of non-letters being one space."""
+    """Hashes of the lower-cased text's n-grams from 2 up, each run of non-letters being one space."""
     codes = code_points(f" {text.lower()} ")
     is_letter = np.strings.isalpha(codes.view("U1"))
     kept = is_letter.copy()
     kept[1:] |= is_letter[:-1]
     kept[0] = True
-    symbols = np.where(is_letter, codes, ord(" "))[kept]
-    return np.concatenate([hash_windows(symbols, length) for length in NGRAM_LENGTHS])
+    symbols = np.maximum(codes * is_letter, ord(" "))[kept].astype(np.uint64)
+    by_length = [symbols * GOLDEN]
+    for last in range(1, LONGEST_NGRAM):
+        by_length.append((by_length[-1][:-1] + symbols[last:]) * GOLDEN)
+    return np.concatenate(by_length[1:])
 
 
 def train_language_model(
