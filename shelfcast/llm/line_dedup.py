@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import columns
-from shelfcast.llm.arrays import GOLDEN, code_points, hash_windows, scramble, shingle_set
+from shelfcast.llm.arrays import GOLDEN, code_points, scramble, shingle_set
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.postings import shared_buckets
 from shelfcast.llm.verification import BLOCK_WEIGHT, verified_links
@@ -22,6 +24,7 @@ MAX_BAND_ROWS = 16
 PADDING = " \t\r"
 
 _EMPTY_BIN = np.iinfo(np.uint32).max
+_MULTIPLIER = GOLDEN >> 32
 
 
 class LineMinHash:
@@ -38,46 +41,59 @@ class LineMinHash:
         recalls = {n: 1 - (1 - threshold**n) ** n_bands for n in range(1, MAX_BAND_ROWS + 1)}
         self.band_rows = max((n for n in recalls if recalls[n] >= MIN_RECALL), default=1)
         self.n_bins = n_bands * self.band_rows
-        draws = scramble(np.arange(1, self.n_bins**2 + 1, dtype=np.uint64))
-        self.lenders = np.argsort(draws.reshape(self.n_bins, self.n_bins), axis=0)
+        draws = scramble(np.arange(1, self.n_bins**2 + 1, dtype=np.uint64)).reshape(self.n_bins, -1)
+        np.fill_diagonal(draws, 0)
+        self.lenders = np.argsort(draws)
+        self.preferences = 0.25 ** np.argsort(self.lenders)
 
     def shingles(self, line: str) -> np.ndarray:
         return shingle_set(code_points(line), self.shingle_chars)
 
     def postings(self, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """One key per band for each line. Lines shorter than a shingle resemble only themselves."""
-        owners = [n for n, line in enumerate(lines) if len(line) >= self.shingle_chars]
-        bands = self.signatures([lines[n] for n in owners]).reshape(-1, self.band_rows)
-        keys = np.tile(np.arange(self.n_bands, dtype=np.uint64), len(owners))
-        for values in bands.T:
+        lengths = np.array([len(line) for line in lines])
+        owners = np.argsort(lengths)[(lengths < self.shingle_chars).sum() :]
+        signatures = self.signatures([lines[n] for n in owners])
+        keys = np.repeat(np.arange(self.n_bands, dtype=np.uint64), len(owners))
+        for values in signatures.reshape(self.band_rows, -1):
             keys *= GOLDEN
             keys += values
-        return np.repeat(owners, self.n_bands), scramble(keys)
+        return np.tile(owners, self.n_bands), scramble(keys)
 
     def signatures(self, lines: Sequence[str]) -> np.ndarray:
-        """A row of ``n_bins`` minima per line. Every line must hold a whole shingle."""
+        """A column of ``n_bins`` minima per line. Every line must hold a whole shingle."""
         lengths = np.array([len(line) for line in lines], np.int64)
-        hashes = hash_windows(code_points("".join(lines)), self.shingle_chars)
-        slots = ((hashes >> 32) * np.uint64(self.n_bins) >> 32).view(np.int64)
-        slots += np.repeat(np.arange(len(lines)) * self.n_bins, lengths)[: len(hashes)]
-        values = hashes.astype(np.uint32) >> 1
+        hashes = self._hash_shingles(code_points("".join(lines)))
+        slots = ((hashes >> 16) * self.n_bins >> 16) * len(lines)
+        slots += np.repeat(np.arange(len(lines), dtype=np.uint32), lengths)[: len(hashes)]
+        hashes >>= 1
         across_lines = np.cumsum(lengths)[:-1, None] - np.arange(1, self.shingle_chars)
-        values[across_lines] = _EMPTY_BIN
-        minima = np.full(len(lines) * self.n_bins, _EMPTY_BIN, np.uint32)
-        np.minimum.at(minima, slots, values)
-        return self._fill_empty_bins(minima).reshape(-1, self.n_bins)
+        hashes[across_lines] = _EMPTY_BIN
+        minima = np.full((self.n_bins, len(lines)), _EMPTY_BIN, np.uint32)
+        np.minimum.at(minima.ravel(), slots.astype(np.intp), hashes)
+        return self._fill_empty_bins(minima)
+
+    def _hash_shingles(self, codes: np.ndarray) -> np.ndarray:
+        """32 bits are enough here, as a collision can only add a candidate."""
+        n_shingles = max(len(codes) - self.shingle_chars + 1, 0)
+        hashes = np.zeros(n_shingles, np.uint32)
+        for offset in range(self.shingle_chars):
+            hashes += codes[offset : offset + n_shingles]
+            hashes *= _MULTIPLIER
+        hashes ^= hashes >> 15
+        hashes *= _MULTIPLIER
+        return hashes
 
     def _fill_empty_bins(self, minima: np.ndarray) -> np.ndarray:
-        filled = minima.copy()
-        empty = np.flatnonzero(minima == _EMPTY_BIN)
-        bins = empty % self.n_bins
-        for lenders in self.lenders:
-            if not len(empty):
-                break
-            filled[empty] = borrowed = minima[empty - bins + lenders[bins]]
-            unlucky = np.flatnonzero(borrowed == _EMPTY_BIN)
-            empty, bins = empty[unlucky], bins[unlucky]
-        return filled
+        """Give each bin the value of its first full lender, which is itself unless it is empty.
+
+        A lender's preference outweighs those of all later ones together, so the exponent of their
+        sum over the full bins tells the first.
+        """
+        _, exponents = np.frexp(self.preferences @ (minima != _EMPTY_BIN).astype(np.float64))
+        bins, lines = np.indices(minima.shape, sparse=True)
+        lenders = self.lenders.take(bins * self.n_bins + (1 - exponents >> 1))
+        return minima.take(lenders * minima.shape[1] + lines)
 
 
 def dedup_lines(
@@ -130,13 +146,11 @@ def _surviving_lines(
     texts = lines.select("id", "text")
     buckets = shared_buckets(texts, scheme.postings, firsts.count() * scheme.n_bands)
     links = verified_links(buckets, texts, scheme.shingles, similarity, block_weight)
-    return (
-        firsts.join(connected_components(links), "id", "left")
-        .groupBy(F.coalesce("component", "id"))
-        .agg(F.min("at").alias("at"))
-        .groupBy("at.document")
-        .agg(F.collect_list("at.position").alias("positions"))
-    )
+    linked = materialize(connected_components(links))
+    members = columns.sieve(firsts, "id", linked).join(linked, "id")
+    winners = members.groupBy("component").agg(F.min("at").alias("at"))
+    survivors = columns.rows_except(firsts, "id", linked).select("at").union(winners.select("at"))
+    return survivors.groupBy("at.document").agg(F.collect_list("at.position").alias("positions"))
 
 
 def _document() -> Column:
@@ -149,7 +163,9 @@ def _lines() -> Column:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.trim(line, F.lit(PADDING))
+    """Trimming a set of characters walks the whole line, so only lines that need it pay for that."""
+    is_padded = reduce(or_, (line.startswith(pad) | line.endswith(pad) for pad in PADDING))
+    return F.when(is_padded, F.trim(line, F.lit(PADDING))).otherwise(line)
 
 
 def _rebuild(lines: Column, survivors: Column) -> Column:

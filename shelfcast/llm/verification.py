@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 from fractions import Fraction
 from itertools import groupby
 from operator import itemgetter
@@ -81,13 +80,12 @@ def verified_links(
     if not n_rows:
         return links
 
-    blocks = _Blocks(block_weight, math.ceil(total_weight / block_weight))
-    for round_no in range(blocks.rounds_to_contract(n_rows)):
-        delegates = blocks.assign(materialize(_delegates(crowded, round_no)))
+    for round_no in range(_rounds_to_contract(n_rows, math.ceil(total_weight / block_weight))):
+        delegates = _in_blocks(materialize(_delegates(crowded, round_no)), block_weight)
         links = links.union(compare(delegates.withColumnRenamed("block", "tile")))
         rooted = crowded.join(find_roots(links), "id", "left")
         crowded = materialize(rooted.withColumn("component", F.coalesce("root", "id")).drop("root"))
-    return links.union(compare(_crossing_tiles(crowded, blocks)))
+    return links.union(compare(_crossing_tiles(crowded, block_weight)))
 
 
 def similar_pairs(sets: Sequence[np.ndarray], threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
@@ -106,17 +104,32 @@ def similar_pairs(sets: Sequence[np.ndarray], threshold: Fraction) -> tuple[np.n
         holds = np.zeros((len(sets), min(MATRIX_COLUMNS, n_columns - start)), np.float32)
         holds[owners[part], columns[part] - start] = 1
         common += (holds @ holds.T).astype(np.int64)
-    union = sizes[:, None] + sizes - common
-    reaches = common * threshold.denominator >= union * threshold.numerator
-    return np.nonzero(reaches & (common > 0))
+    return np.nonzero(_reaches(common, sizes[:, None] + sizes, threshold))
+
+
+def _roots(sets: Sequence[np.ndarray], threshold: Fraction) -> list[int]:
+    """For each set, the first one that it is connected to."""
+
+    def links_to_first(other: np.ndarray) -> bool:
+        common = len(np.intersect1d(sets[0], other, assume_unique=True))
+        return _reaches(common, len(sets[0]) + len(other), threshold)
+
+    # Most tiles hold a few near copies of their first text, and need no matrix.
+    if all(map(links_to_first, sets[1:])):
+        return [0] * len(sets)
+    return union_find(len(sets), *similar_pairs(sets, threshold)).tolist() if sets[2:] else [0, 1]
+
+
+def _reaches(common: np.ndarray | int, both_sizes: np.ndarray | int, threshold: Fraction):
+    union = both_sizes - common
+    return (common > 0) & (common * threshold.denominator >= union * threshold.numerator)
 
 
 def _compare_in_tiles(rows: DataFrame, set_of: SetFunction, threshold: Fraction) -> DataFrame:
     def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
         for _, tile in groupby(rows_of(batches), itemgetter(0)):
             _, ids, texts = zip(*tile)
-            pairs = similar_pairs([set_of(text) for text in texts], threshold)
-            roots = union_find(len(ids), *pairs).tolist()
+            roots = _roots([set_of(text) for text in texts], threshold) if len(ids) > 1 else []
             yield from ((ids[root], id_) for root, id_ in zip(roots, ids) if ids[root] != id_)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,31 +172,28 @@ def _rarest_shingles(
     return buckets.join(needs, "id").select("id", rarest.alias("buckets"))
 
 
-@dataclass(frozen=True)
-class _Blocks:
-    """The weight of a block, and how many of them the crowded texts fill."""
+def _rounds_to_contract(n_rows: int, n_blocks: int) -> int:
+    """Enough rounds for the delegates of all blocks to end up in a single one."""
+    if n_blocks <= FEW_BLOCKS:
+        return 0
+    return 1 + math.ceil(math.log(n_blocks, n_rows / n_blocks / DELEGATES))
 
-    weight: int
-    count: int
 
-    def rounds_to_contract(self, n_rows: int) -> int:
-        """Enough rounds for the delegates of all blocks to end up in a single one."""
-        if self.count <= FEW_BLOCKS:
-            return 0
-        return 1 + math.ceil(math.log(self.count, n_rows / self.count / DELEGATES))
+def _heavy_groups(rows: DataFrame, group: str, block_weight: int) -> DataFrame:
+    """The groups that fill over a quarter of a block, with their ``group_weight``."""
+    weights = rows.groupBy(group).agg(F.sum("weight").alias("group_weight"))
+    return broadcast_if_small(weights.where(F.col("group_weight") > block_weight / 4))
 
-    def sized(self, rows: DataFrame, group: str) -> DataFrame:
-        """Add ``n_blocks``, the blocks that a row's group needs; null for under a quarter of one."""
-        weights = rows.groupBy(group).agg((F.sum("weight") / self.weight).alias("n_blocks"))
-        heavy = weights.where(F.col("n_blocks") > 1 / 4).withColumn("n_blocks", F.ceil("n_blocks"))
-        return rows.join(broadcast_if_small(heavy), group, "left")
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``block``. A heavy ``family`` is salted over blocks of its own; light ones share."""
-        own = F.xxhash64("family", F.pmod(F.xxhash64("id", "family"), F.col("n_blocks")))
-        shared = F.pmod(F.xxhash64("family"), F.lit(self.count))
-        block = F.when(F.col("n_blocks").isNull(), shared).otherwise(own)
-        return self.sized(rows, "family").withColumn("block", block).drop("n_blocks")
+def _in_blocks(rows: DataFrame, block_weight: int) -> DataFrame:
+    """Add ``block``. A heavy ``family`` is salted over blocks of its own; light ones share theirs."""
+    heavy = _heavy_groups(rows, "family", block_weight)
+    signed = rows.select("weight").union(heavy.select(-F.col("group_weight")))
+    n_shared = signed.agg(F.sum("weight")).first()[0] // block_weight + 1
+    salt = F.pmod(F.xxhash64("id", "family"), F.ceil(F.col("group_weight") / block_weight))
+    shared = F.pmod(F.xxhash64("family"), F.lit(n_shared))
+    block = F.when(F.col("group_weight").isNull(), shared).otherwise(F.xxhash64("family", salt))
+    return rows.join(heavy, "family", "left").withColumn("block", block).drop("group_weight")
 
 
 def _home(seed: Column) -> Column:
@@ -203,14 +213,15 @@ def _delegates(crowded: DataFrame, round_no: int) -> DataFrame:
     )
 
 
-def _crossing_tiles(crowded: DataFrame, blocks: _Blocks) -> DataFrame:
+def _crossing_tiles(crowded: DataFrame, block_weight: int) -> DataFrame:
     """Tiles in which any two texts of one bucket and of different components meet.
 
     A heavy component gets blocks to itself, so that these need not meet each other.
     """
-    sized = blocks.sized(crowded, "component").withColumnRenamed("n_blocks", "component_size")
+    heavy = _heavy_groups(crowded, "component", block_weight).toDF("component", "component_size")
+    sized = crowded.join(heavy, "component", "left")
     family = F.when(F.col("component_size").isNull(), _home(F.lit(0))).otherwise(F.col("component"))
-    placed = blocks.assign(sized.withColumn("family", family))
+    placed = _in_blocks(sized.withColumn("family", family), block_weight)
     cells = (
         placed.withColumn("key", F.explode("keys"))
         .groupBy("key", "block")

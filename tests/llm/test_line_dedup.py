@@ -34,7 +34,7 @@ def test_pairs_at_the_threshold_nearly_always_share_a_band(length):
 
 def test_a_signature_does_not_depend_on_the_neighbouring_lines():
     scheme, lines = LineMinHash(5, 0.8), ["abcde", prose(40, 1), "🎲" * 9, prose(3, 2)]
-    alone = np.concatenate([scheme.signatures([line]) for line in lines])
+    alone = np.concatenate([scheme.signatures([line]) for line in lines], axis=1)
     assert (scheme.signatures(lines) == alone).all()
 
 
