@@ -7,7 +7,6 @@ import logging
 import re
 from datetime import date
 from typing import NamedTuple
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from shelfcast.functions.cells import parse_month
 from shelfcast.operators import reports
 from shelfcast.operators.ordering import sort_rows
 from shelfcast.schemas import MONTH
-from shelfcast.scratch import new_folder, staged
+from shelfcast.scratch import materialize, new_folder, scope
 from shelfcast.sources import csv_files
 from shelfcast.sources.tables import Tables
 
@@ -29,7 +28,8 @@ log = logging.getLogger(__name__)
 DOWNLOAD_NAME = "pronostico_%s_%s.csv"
 WHOLE_CATALOG = "Todo el catálogo"
 
-NOT_IN_FILE_NAMES = re.compile(r"[/\\:\x00-\x1f]")
+# What a file system cannot hold, and what would make the names of two categories equal.
+ESCAPED_IN_FILE_NAMES = re.compile(r"[/\\:%_\x00-\x1f]")
 MAX_LABEL_BYTES = 200
 FOLDER_LABEL_LENGTH = 60
 
@@ -40,12 +40,17 @@ REPORT_SCHEMA = (
 
 
 class Export(NamedTuple):
-    """Where a report went and how many rows it has. An empty report has no path."""
+    """Where a report went, how many rows it has, and the name to offer it under.
+
+    An empty report has no path. The download name is never cut or escaped, though the path may be.
+    """
 
     path: str | None
     n_rows: int
+    download_name: str
 
 
+@scope()
 def export_monthly_report(
     tables: Tables,
     month: date | str,
@@ -59,25 +64,28 @@ def export_monthly_report(
     one plain file instead; one task writes it, so keep that for reports that people open.
     """
     spark, month = tables.spark, parse_month(month)
+    label = (WHOLE_CATALOG if category is None else category).replace(" ", "_")
+    download_name = DOWNLOAD_NAME % (month, label)
     path = f"{folder}/{_file_name(month, category)}"
     if filesystem.exists(spark, path):
         raise FileExistsError(path)
 
-    rows = reports.report_rows(tables.forecasts, tables.products, tables.shops, month, category)
-    with staged(rows):
-        n_rows = rows.count()
-        if not n_rows:
-            log.warning("Nothing to export for %s", month)
-            return Export(None, 0)
-        report = reports.sort_report(rows)
-        if single_file:
-            draft = new_folder(spark, "export")
-            report.coalesce(1).write.options(**csv_files.WRITE_OPTIONS).csv(draft, mode="append")
-            filesystem.copy_only_part(spark, draft, path)
-        else:
-            report.write.options(**csv_files.WRITE_OPTIONS).csv(path)
-    log.info("Exported %d rows to %s", n_rows, path)
-    return Export(path, n_rows)
+    rows = materialize(
+        reports.report_rows(tables.forecasts, tables.products, tables.shops, month, category)
+    )
+    n_rows = rows.count()
+    if not n_rows:
+        log.warning("Nothing to export for %s", month)
+        return Export(None, 0, download_name)
+    report = reports.sort_report(rows)
+    if single_file:
+        draft = new_folder(spark, "export")
+        report.coalesce(1).write.options(**csv_files.WRITE_OPTIONS).csv(draft, mode="append")
+        filesystem.copy_only_part(spark, draft, path)
+    else:
+        report.write.options(**csv_files.WRITE_OPTIONS).csv(path)
+    log.info("Exported %d rows to %s, to be offered as %s", n_rows, path, download_name)
+    return Export(path, n_rows, download_name)
 
 
 def read_export(spark: SparkSession, export: Export) -> DataFrame:
@@ -86,7 +94,8 @@ def read_export(spark: SparkSession, export: Export) -> DataFrame:
         return local_frame(spark, [], f"row_no bigint, {REPORT_SCHEMA}")
     types = {field.name: field.dataType for field in StructType.fromDDL(REPORT_SCHEMA)}
     files = csv_files.find_deliveries(spark, {"report": export.path})
-    return csv_files.read_records(spark, files, types).selectExpr("_row_no AS row_no", *types)
+    records = csv_files.read_records(spark, files, multi_line=True, types=types)
+    return records.selectExpr("_row_no AS row_no", *types)
 
 
 def export_category_reports(tables: Tables, month: date | str, folder: str) -> DataFrame:
@@ -103,7 +112,7 @@ def export_category_reports(tables: Tables, month: date | str, folder: str) -> D
     ordered = sort_rows(labelled, ["report", *reports.report_order()])
     ordered.write.options(**csv_files.WRITE_OPTIONS).partitionBy("report").csv(reports_folder)
 
-    written = spark.read.options(**csv_files.READ_OPTIONS, multiLine=True).csv(
+    written = spark.read.options(**csv_files.DIALECT, multiLine=True, lineSep="\n").csv(
         filesystem.escape_glob(reports_folder), f"{REPORT_SCHEMA}, report string"
     )
     underscored = F.replace("category", F.lit(" "), F.lit("_"))
@@ -129,9 +138,10 @@ def export_forecast_history(tables: Tables, path: str) -> DataFrame:
 
 
 def _file_name(month: date, category: str | None) -> str:
-    """The download name, changed only where a file system could not hold it."""
-    label = (WHOLE_CATALOG if category is None else category).replace(" ", "_")
-    label = NOT_IN_FILE_NAMES.sub(lambda found: quote(found[0], safe=""), label)
+    """The download name, changed only where needed to make it a valid name of this report alone."""
+    label = WHOLE_CATALOG if category is None else category
+    label = ESCAPED_IN_FILE_NAMES.sub(lambda found: f"%{ord(found[0]):02X}", label)
+    label = label.replace(" ", "%20" if category == WHOLE_CATALOG else "_")
     if len(encoded := label.encode()) > MAX_LABEL_BYTES:
         start = encoded[:MAX_LABEL_BYTES].decode(errors="ignore")
         label = f"{start}-{hashlib.sha256(encoded).hexdigest()[:16]}"

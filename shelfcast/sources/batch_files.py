@@ -7,25 +7,28 @@ that ties keyless ground truth to its features.
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, NumericType, StructType
+from pyspark.sql.types import DoubleType, NumericType, StringType
 
 from shelfcast import filesystem
 from shelfcast.errors import InputError
 from shelfcast.frames import local_frame, union_all
-from shelfcast.functions.cells import id_cell, nan_to_null, quote_name
+from shelfcast.functions.cells import id_cell, quote_name
 from shelfcast.operators.scoring import NOT_FEATURES
 from shelfcast.schemas import MONTH, PAIR
 from shelfcast.sources import csv_files
+from shelfcast.sources.cell_types import Types, declared_types, infer_types, typed_cell
 
 log = logging.getLogger(__name__)
 
 PLACE_SCHEMA = "forecast_month date, row_no bigint"
+RESERVED_NAMES = {*NOT_FEATURES, *csv_files.PLACE_COLUMNS} - set(PAIR)
 
 
 @dataclass(frozen=True)
@@ -50,36 +53,45 @@ class GroundTruth:
         return dates.join(figures, MONTH, "left").fillna(0, ["n_rows", "n_missing"])
 
 
-def read_features(
+def read_feature_sets(
     spark: SparkSession, paths: Mapping[date, str], schema: str | None = None
-) -> DataFrame:
+) -> list[tuple[list[date], DataFrame]]:
     """Read feature files of any width: the two ids, then the model's inputs in file order.
 
-    Numeric inputs become doubles, with NaN as null. ``schema`` gives types by column name, as in
-    ``"price double, promo int"``; without it they are inferred in an extra pass.
+    Numeric inputs become doubles, and markers such as ``NA`` become null. ``schema`` gives types by
+    column name, as in ``"price double, promo int"``. Without it each batch's types follow from its
+    own cells. Batches with the same inputs come in one frame, together with their dates.
+
+    Every line is one record, so that files of any size are read in parallel.
     """
     deliveries = csv_files.find_deliveries(spark, _by_name(paths), required=PAIR)
-    groups = csv_files.group_by_header(deliveries)
-    if not groups:
-        return _no_features(spark, schema)
-    if len({frozenset(group[0].header) for group in groups}) > 1:
-        raise InputError("Feature files that are read together must have the same columns")
-
-    def read(group: list[csv_files.Delivery]) -> DataFrame:
-        inputs = [name for name in group[0].header if name not in NOT_FEATURES]
-        types = {name: to for name, to in _types(spark, group, schema).items() if name in inputs}
-
-        def value(name: str) -> Column:
-            cell = F.col(quote_name(name))
-            return nan_to_null(cell) if isinstance(types.get(name), NumericType) else cell
-
-        return csv_files.read_records(spark, group, types).select(
-            *_place(),
-            *(id_cell(F.col(name)).alias(name) for name in PAIR),
-            *(value(name).alias(name) for name in inputs),
-        )
+    for delivery in deliveries:
+        if taken := [name for name in delivery.header if name.lower() in RESERVED_NAMES]:
+            raise InputError(f"{delivery.path} has features with the reserved names {taken}")
+
+    months, frames = defaultdict(list), defaultdict(list)
+    for group in csv_files.group_by_header(deliveries):
+        records = csv_files.read_records(spark, group, multi_line=False)
+        names = [name for name in group[0].header if name not in PAIR]
+        alike = defaultdict(list)
+        for delivery, types in _types(records, group, names, schema).items():
+            alike[tuple((name, types.get(name, StringType())) for name in names)].append(delivery)
+        for inputs, members in alike.items():
+            ids = (id_cell(F.col(name)).alias(name) for name in PAIR)
+            typed = (*_place(), *ids, *(typed_cell(name, to) for name, to in inputs))
+            frames[inputs].append(records.where(F.col("_delivery").isin(members)).select(*typed))
+            months[inputs] += map(date.fromisoformat, members)
+    return [(months[inputs], union_all(frames[inputs])) for inputs in frames]
+
 
-    return union_all(map(read, groups))
+def read_features(
+    spark: SparkSession, paths: Mapping[date, str], schema: str | None = None
+) -> DataFrame:
+    """``read_feature_sets`` as one frame, for batches that agree in their columns and types."""
+    sets = read_feature_sets(spark, paths, schema)
+    if len({frozenset(rows.dtypes) for _, rows in sets}) > 1:
+        raise InputError("Feature files that are read together must agree in columns and types")
+    return union_all(rows for _, rows in sets) if sets else _no_features(spark, schema)
 
 
 def read_ground_truth(
@@ -90,7 +102,8 @@ def read_ground_truth(
 ) -> GroundTruth:
     """Read each batch's ground truth. An absent file only warns; any other problem is an error.
 
-    The target is the column named ``target``, or else each file's first numeric one.
+    The target is the column named ``target``, or else each batch's first numeric one. Empty
+    cells and markers such as ``NA`` are missing numbers, so they never make a column text.
     """
     found = {month: path for month, path in paths.items() if filesystem.exists(spark, path)}
     for month in sorted(paths.keys() - found.keys()):
@@ -100,15 +113,20 @@ def read_ground_truth(
     frames = [local_frame(spark, [], f"{PLACE_SCHEMA}, units double")]
     targets = dict.fromkeys(paths)
     for group in csv_files.group_by_header(deliveries):
-        column = target or pick_target(group[0].header, _types(spark, group, schema))
-        records = csv_files.read_records(spark, group, {column: DoubleType()})
-        units = nan_to_null(F.col(quote_name(column)))
-        frames.append(records.select(*_place(), units.alias("units")))
-        targets.update({date.fromisoformat(delivery.name): column for delivery in group})
+        header, records = group[0].header, csv_files.read_records(spark, group, multi_line=True)
+        known_target = f"{quote_name(target)} double" if target else None
+        alike = defaultdict(list)
+        for delivery, types in _types(records, group, header, known_target or schema).items():
+            targets[date.fromisoformat(delivery)] = column = pick_target(header, types)
+            alike[column].append(delivery)
+            log.info("The ground truth of %s is its column %s", delivery, column)
+        for column, members in alike.items():
+            units = typed_cell(column, DoubleType()).alias("units")
+            frames.append(records.where(F.col("_delivery").isin(members)).select(*_place(), units))
     return GroundTruth(union_all(frames), targets)
 
 
-def pick_target(header: Sequence[str], types: Mapping[str, DataType]) -> str:
+def pick_target(header: Sequence[str], types: Types) -> str:
     """The first numeric column, even if that is an id. Name the target to avoid that."""
     for name in header:
         if isinstance(types.get(name), NumericType):
@@ -122,7 +140,7 @@ def _by_name(paths: Mapping[date, str]) -> dict[str, str]:
 
 def _no_features(spark: SparkSession, schema: str | None) -> DataFrame:
     ids = local_frame(spark, [], f"{PLACE_SCHEMA}, item_id bigint, shop_id bigint")
-    names = StructType.fromDDL(schema).names if schema else []
+    names = declared_types(schema) if schema else []
     missing = F.lit(None).cast("double")
     return ids.withColumns({name: missing for name in names if name not in NOT_FEATURES})
 
@@ -132,8 +150,9 @@ def _place() -> list[Column]:
 
 
 def _types(
-    spark: SparkSession, group: list[csv_files.Delivery], schema: str | None
-) -> dict[str, DataType]:
+    records: DataFrame, group: list[csv_files.Delivery], names: Sequence[str], schema: str | None
+) -> dict[str, Types]:
+    deliveries = [delivery.name for delivery in group]
     if schema is None:
-        return csv_files.infer_types(spark, group)
-    return {field.name: field.dataType for field in StructType.fromDDL(schema)}
+        return infer_types(records, names, deliveries)
+    return dict.fromkeys(deliveries, declared_types(schema))

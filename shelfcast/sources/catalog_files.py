@@ -50,13 +50,16 @@ def read_shops(
 
 
 def read_items(spark: SparkSession, files: Files, order_column: str | None = None) -> DataFrame:
-    """Read item files. Columns may come in any order, and unknown ones are ignored."""
+    """Read item files. Columns may come in any order, and unknown ones are ignored.
+
+    Names may hold line breaks, so parts of a delivery are read in parallel but none is split.
+    """
 
     def read(group: list[csv_files.Delivery]) -> DataFrame:
         position = _delivered_position()
         if order_column:
             position = F.coalesce(id_cell(F.col(order_column)), position)
-        records = csv_files.read_records(spark, group, strict=False)
+        records = csv_files.read_records(spark, group, multi_line=True, strict=False)
         placed = records.withColumns({"row_pos": position, "file_name": F.col("_delivery")})
         return conform_items(placed)
 

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import csv
 import json
-import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
@@ -22,8 +21,6 @@ from shelfcast.errors import InputError
 from shelfcast.operators.ordering import measure_blocks, number_blocks, with_counter
 from shelfcast.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # Inner quotes are doubled, a backslash is plain text and nothing is trimmed.
 DIALECT = {
     "header": True,
@@ -34,21 +31,24 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 WRITE_OPTIONS = {**DIALECT, "emptyValue": "", "lineSep": "\n"}
-# Python's spellings of special numbers. Java's, NaN and Infinity, are always understood.
-READ_OPTIONS = {**DIALECT, "nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 
-LARGE_FILE_BYTES = 64 * 1024 * 1024
+# What the readers add to the delivered columns.
+PLACE_COLUMNS = ("_delivery", "_delivery_no", "_row_no", "_opens_file")
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """One named file or folder, with its place among those given and its first line."""
+    """One named file or folder, with its place among those given and its first line.
+
+    ``record_end`` is the LF or CRLF that ends that line.
+    """
 
     name: str
     place: int
     path: str
     header_line: str
+    record_end: str
 
     @property
     def raw_header(self) -> list[str]:
@@ -74,7 +74,8 @@ def find_deliveries(
         line = filesystem.first_line(spark, path, line_end)
         if not line:
             raise InputError(f"{path} does not start with a header line")
-        delivery = Delivery(name, place, path, line.removeprefix(BYTE_ORDER_MARK))
+        record_end = "\r\n" if filesystem.first_line(spark, path, "\n").endswith("\r") else "\n"
+        delivery = Delivery(name, place, path, line.removeprefix(BYTE_ORDER_MARK), record_end)
         names = delivery.header
         if absent := [column for column in required if column not in names]:
             raise InputError(f"{path} lacks the columns {absent}; it has {names}")
@@ -86,15 +87,16 @@ def find_deliveries(
 
 def group_by_header(deliveries: Iterable[Delivery]) -> list[list[Delivery]]:
     """The groups of deliveries that one scan can read."""
-    groups: dict[str, list[Delivery]] = {}
+    groups: dict[tuple[str, str], list[Delivery]] = {}
     for delivery in deliveries:
-        groups.setdefault(delivery.header_line, []).append(delivery)
+        groups.setdefault((delivery.header_line, delivery.record_end), []).append(delivery)
     return list(groups.values())
 
 
 def read_records(
     spark: SparkSession,
     group: Sequence[Delivery],
+    multi_line: bool,
     types: Mapping[str, DataType] | None = None,
     strict: bool = True,
 ) -> DataFrame:
@@ -103,13 +105,19 @@ def read_records(
     Adds ``_delivery`` (its name), ``_delivery_no`` (its place) and ``_row_no`` (from 1 in each).
     A record with the wrong number of fields or a mistyped value fails a ``strict`` read; otherwise
     ``is_readable`` marks it.
+
+    With ``multi_line``, records end as the header does, and line breaks inside quotes stay as they
+    are. No task can then tell where in a file a record starts, so each file is read by one task and
+    a large delivery should come in parts. Without it every line is a record and any file is split.
     """
     header, types = group[0].header, types or {}
     fields = [
         StructField(written, types.get(name, StringType()))
         for written, name in zip(group[0].raw_header, header)
     ]
-    reader = _reader(spark, group).option("enforceSchema", False)
+    reader = spark.read.options(**DIALECT, enforceSchema=False)
+    if multi_line:
+        reader = reader.options(multiLine=True, lineSep=group[0].record_end)
     if strict:
         scan = reader.csv(_patterns(group), StructType(fields), mode="FAILFAST")
         return _place_rows(scan, header, group)
@@ -133,34 +141,10 @@ def read_lines(spark: SparkSession, group: Sequence[Delivery], line_end: str | N
     return lines.where(is_below_header)
 
 
-def infer_types(spark: SparkSession, group: Sequence[Delivery]) -> dict[str, DataType]:
-    """Each column's type, inferred from all its values. This costs an extra pass over the files."""
-    schema = _reader(spark, group).csv(_patterns(group), inferSchema=True).schema
-    return {name: field.dataType for name, field in zip(group[0].header, schema)}
-
-
 def _patterns(group: Sequence[Delivery]) -> list[str]:
     return list(dict.fromkeys(filesystem.escape_glob(delivery.path) for delivery in group))
 
 
-def _reader(spark: SparkSession, group: Sequence[Delivery]) -> DataFrameReader:
-    return spark.read.options(**READ_OPTIONS, multiLine=_keep_files_whole(spark, group))
-
-
-def _keep_files_whole(spark: SparkSession, group: Sequence[Delivery]) -> bool:
-    """Whether to give each file to one task, which line breaks inside quotes demand.
-
-    Small files lose nothing by it. Large ones are split unless some line leaves a quote open.
-    """
-    lines = spark.read.text(_patterns(group))
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return True
-    if lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
-        return False
-    log.warning("Line breaks in fields keep large files from being split; deliver smaller ones")
-    return True
-
-
 def _place_rows(scan: DataFrame, names: Sequence[str], group: Sequence[Delivery]) -> DataFrame:
     """Parse ``scan`` once, then number its rows by delivery, file name and offset in the file."""
     spark, block = scan.sparkSession, ["_file", "_start"]

@@ -42,7 +42,8 @@ def april_store(spark, catalog_store):
 
 def test_one_file_holds_the_sorted_report_and_is_never_overwritten(chain, tmp_path):
     export = exports.export_monthly_report(chain, FEB, str(tmp_path), single_file=True)
-    assert export == (f"{tmp_path}/pronostico_2024-02-01_Todo_el_catálogo.csv", 4)
+    name = "pronostico_2024-02-01_Todo_el_catálogo.csv"
+    assert export == (f"{tmp_path}/{name}", 4, name)
     assert Path(export.path).read_text("utf-8").splitlines() == [
         HEADER,
         "3,Tea,Food,South,2024-02-01,20.0,9.0",
@@ -55,7 +56,7 @@ def test_one_file_holds_the_sorted_report_and_is_never_overwritten(chain, tmp_pa
 
 
 def test_an_empty_report_writes_nothing(chain, tmp_path):
-    assert exports.export_monthly_report(chain, FEB, str(tmp_path), "office") == (None, 0)
+    assert exports.export_monthly_report(chain, FEB, str(tmp_path), "office")[:2] == (None, 0)
     assert not list(tmp_path.iterdir())
 
 
@@ -74,6 +75,14 @@ def test_a_very_long_category_still_gets_a_file(april_store, tmp_path):
     assert len(records_in(export.path)) == len(TEXTS)
 
 
+def test_the_download_name_is_uncut_and_no_two_categories_share_a_file(chain, tmp_path):
+    category = "Я" * 197 + " /%"
+    export = exports.export_monthly_report(chain, FEB, str(tmp_path), category)
+    assert export.download_name == f"pronostico_2024-02-01_{'Я' * 197}_/%.csv"
+    alike = [None, "Todo el catálogo", "a b", "a_b", "a%5Fb", "a/b", "a%2Fb", category, "Я" * 200]
+    assert len({exports._file_name(FEB, name) for name in alike}) == len(alike)
+
+
 def test_categories_with_one_download_name_get_separate_reports(spark, april_store, tmp_path):
     with spark_settings(spark, KEEP_PARTITIONS):
         exports.export_category_reports(april_store, APR, f"{tmp_path}/out")
