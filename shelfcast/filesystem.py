@@ -45,6 +45,11 @@ def file_size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def names_in(spark: SparkSession, folder: str) -> set[str]:
     system, location = _resolve(spark, folder)
     return {status.getPath().getName() for status in system.listStatus(location)}
@@ -69,6 +74,12 @@ def first_line(spark: SparkSession, path: str, line_end: str | None = None) -> s
     return None
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    system, location = _resolve(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _resolve(spark, path)
     system.mkdirs(location)

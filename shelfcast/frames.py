@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import Any
 
@@ -29,5 +30,6 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = map(inheritable_thread_target(spark), actions)
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in futures]

@@ -12,7 +12,7 @@ from shelfcast.frames import run_together
 from shelfcast.operators.catalog import check_entries, classify_entries
 from shelfcast.operators.keys import first_per_key
 from shelfcast.schemas import PRODUCTS, SHOPS, Table
-from shelfcast.scratch import materialize, staged
+from shelfcast.scratch import materialize, scope, staged
 from shelfcast.sources.catalog_files import Files, named_paths, read_items, read_shops
 from shelfcast.sources.store import Store
 
@@ -70,6 +70,7 @@ class CatalogFiles(NamedTuple):
     shop_line_end: str | None = None
 
 
+@scope()
 def load_catalog(store: Store, files: CatalogFiles) -> list[FileLoad]:
     """Create the store if it is absent, then load the shop files and the item files.
 

@@ -19,9 +19,10 @@ def merge_late_actuals(store: Store, reports: DataFrame) -> DataFrame:
     """Fill in or correct actuals from keyed sales reports and renew the errors, without scoring.
 
     Only dates with reports are read and only those with a change are rewritten, so a second
-    merge writes nothing. Returns the changes, as ``changed_actuals`` describes them.
+    merge writes nothing. After a crash at any point, just run it again. Returns the changes, as
+    ``changed_actuals`` describes them.
     """
-    reported = in_batches(store.forecasts, months_of(reports))
+    reported = in_batches(store.recover().forecasts, months_of(reports))
     changes = materialize(changed_actuals(reported, reports))
     months = months_of(changes)
     merged = apply_actuals(in_batches(reported, months), changes)

@@ -26,8 +26,8 @@ from shelfcast.operators.batches import BatchSize, in_batches, measure_batches,
 from shelfcast.operators.keys import unknown_ids
 from shelfcast.operators.scoring import PUBLISHED, score, with_outcome
 from shelfcast.schemas import DEFAULT_MONTH, FORECASTS, MONTH, Table
-from shelfcast.scratch import materialize, staged
-from shelfcast.sources.batch_files import read_features, read_ground_truth
+from shelfcast.scratch import materialize, scope, staged
+from shelfcast.sources.batch_files import read_feature_sets, read_ground_truth
 from shelfcast.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -42,6 +42,7 @@ PUBLISH_RUNS = Table(
         "rows_replaced": "bigint",
         "rows_written": "bigint",
         "global_rmse": "double",
+        "target_column": "string",
         "run_at": "timestamp_ntz",
     },
     time_column="run_at",
@@ -68,6 +69,7 @@ class BatchRun(NamedTuple):
 
     ``status`` is ``published`` or says why the date was left alone: ``length_mismatch`` with the
     ground truth, ``bad_keys`` that are null or in no catalog, or ``no_prediction`` for some row.
+    ``target_column`` is the column of the ground-truth file that was taken for the actual sales.
     """
 
     forecast_month: date
@@ -77,6 +79,7 @@ class BatchRun(NamedTuple):
     rows_replaced: int = 0
     rows_written: int = 0
     global_rmse: float | None = None
+    target_column: str | None = None
 
 
 class BatchFiles(NamedTuple):
@@ -116,19 +119,23 @@ def publish_month(
     return run
 
 
+@scope()
 def publish_files(
     store: Store, model: Model, files: BatchFiles, run_time: datetime | None = None
 ) -> list[BatchRun]:
     """Read the batches' files and publish them with ``publish_batches``."""
     spark = store.spark
-    features, truth = run_together(
+    feature_sets, truth = run_together(
         spark,
         [
-            lambda: read_features(spark, files.features, files.feature_schema),
+            lambda: read_feature_sets(spark, files.features, files.feature_schema),
             lambda: read_ground_truth(spark, files.truth, files.truth_schema, files.target),
         ],
     )
-    return publish_batches(store, model, features, truth.rows, list(files.features), run_time)
+    runs = []
+    for months, features in feature_sets:
+        runs += publish_batches(store, model, features, truth.rows, months, run_time, truth.targets)
+    return sorted(runs)
 
 
 def publish_batches(
@@ -138,6 +145,7 @@ def publish_batches(
     truth: DataFrame | None = None,
     expected: Sequence[date] = (),
     run_time: datetime | None = None,
+    targets: Mapping[date, str | None] | None = None,
 ) -> list[BatchRun]:
     """Publish every batch of ``features`` whole or not at all; a refused one stops no other.
 
@@ -147,7 +155,9 @@ def publish_batches(
         features: ``forecast_month``, ``row_pos`` or ``row_no``, the ids and the model's inputs.
         truth: ``forecast_month``, ``row_pos`` or ``row_no``, and ``units``.
         expected: Dates that count as batches even without rows. An empty batch clears its date.
+        targets: For the log, the file column that each batch's ``units`` came from.
     """
+    store.recover()
     bad_ids = unknown_ids(features, MONTH, store.products, store.shops)
     measured, with_bad_ids, (stored_rows, last_id) = run_together(
         store.spark,
@@ -157,8 +167,7 @@ def publish_batches(
             lambda: _measure_store(store),
         ],
     )
-    sizes = {month: BatchSize(month, 0, 0) for month in expected}
-    sizes = dict(sorted((sizes | {size.month: size for size in measured}).items()))
+    sizes = _by_month(measured, expected)
     refusals = dict.fromkeys(with_bad_ids, "bad_keys")
     refusals |= {month: "length_mismatch" for month, size in sizes.items() if size.is_mismatched}
 
@@ -177,7 +186,7 @@ def publish_batches(
         if month in written:
             run = BatchRun(*run[:4], stored_rows.get(month, 0), written[month], errors.get(month))
         _log_run(run)
-        runs.append(run)
+        runs.append(run._replace(target_column=(targets or {}).get(month)))
     store.record(PUBLISH_RUNS, runs, run_time)
     return runs
 
@@ -188,15 +197,19 @@ def publish_by_row(
     features: DataFrame,
     truth: DataFrame | None = None,
     run_time: datetime | None = None,
+    expected: Sequence[date] = (),
 ) -> DataFrame:
     """Publish every batch, setting bad rows aside in ``rejected_forecasts`` instead of refusing it.
 
     Rows get their actuals before any is set aside, so the ground truth does not shift; truth of
-    the wrong length is left out. Returns every row with its ``outcome``.
+    the wrong length is left out. An ``expected`` date without rows is cleared. Returns every row
+    with its ``outcome``.
     """
-    sizes, last_id = run_together(
+    store.recover()
+    measured, last_id = run_together(
         store.spark, [lambda: measure_batches(features, truth), lambda: store.last_id(FORECASTS)]
     )
+    sizes = list(_by_month(measured, expected).values())
     predictions = _predict(model, features, truth, sizes)
     rows = materialize(with_outcome(predictions, store.products, store.shops))
 
@@ -212,7 +225,12 @@ def publish_by_row(
 
 def withdraw_month(store: Store, month: date | str) -> None:
     """Remove the forecasts of exactly this date by publishing an empty batch for it."""
-    store.replace_month(month, local_frame(store.spark, [], FORECASTS.schema))
+    store.recover().replace_month(month, local_frame(store.spark, [], FORECASTS.schema))
+
+
+def _by_month(measured: list[BatchSize], expected: Sequence[date]) -> dict[date, BatchSize]:
+    empty = {month: BatchSize(month, 0, 0) for month in expected}
+    return dict(sorted((empty | {size.month: size for size in measured}).items()))
 
 
 def _predict(

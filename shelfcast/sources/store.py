@@ -22,6 +22,11 @@ from shelfcast.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+# A commit's new forecasts wait in this table, and its dates in this file, until it has ended.
+PENDING_FORECASTS = Table("pending_forecasts", FORECASTS.columns)
+PENDING_MONTHS_FILE = "pending_months.txt"
+END_OF_LIST = ";"
+
 
 def apply_defaults(rows: DataFrame, table: Table, now: datetime | None = None) -> DataFrame:
     """Give ``rows`` exactly the table's columns and types.
@@ -48,6 +53,10 @@ class Store(Tables):
     A write shows only once its Spark job has succeeded. Parquet tables have no locks, so each
     table takes one writer at a time.
 
+    Swapping a partition's files is not atomic. New forecasts are therefore written to a pending
+    table first, and only then are their dates noted and swapped in. If the swap is cut short,
+    reads take those dates from the pending table until ``recover`` has finished it.
+
     Args:
         database: Catalog database that other tools find the tables in. By default its name is
             derived from the location.
@@ -59,11 +68,13 @@ class Store(Tables):
         digest = hashlib.sha256(self.location.encode()).hexdigest()
         self.database = database or f"shelfcast_{digest[:16]}"
         self._registered: set[str] = set()
+        self._listed_at: dict[str, int] = {}
 
     def create(self) -> Self:
         """Create the five tables where they are absent. Existing rows are kept."""
         filesystem.make_folder(self.spark, self.location)
         self._registered.clear()
+        self._listed_at.clear()
         for table in STORE_TABLES:
             self._name(table)
         return self
@@ -72,7 +83,24 @@ class Store(Tables):
         name = self._name(table)
         self._adopt_partitions(table, name)
         self.spark.catalog.refreshTable(name)
-        return self.spark.table(name).select(*table.columns)
+        rows = self.spark.table(name).select(*table.columns)
+        if table is FORECASTS and (months := self.pending_months()):
+            return rows.where(~F.col(MONTH).isin(months)).union(self._pending_rows())
+        return rows
+
+    def pending_months(self) -> list[date]:
+        """The dates of a commit that has begun and not ended. A list cut short begins nothing."""
+        path = f"{self.location}/{PENDING_MONTHS_FILE}"
+        line = filesystem.exists(self.spark, path) and filesystem.first_line(self.spark, path)
+        dates, end, _ = (line or "").partition(END_OF_LIST)
+        return list(map(date.fromisoformat, dates.split())) if end else []
+
+    def recover(self) -> Self:
+        """Finish a commit of forecasts that a crash cut short. A sound store is left as it is."""
+        if months := self.pending_months():
+            log.warning("Finishing the interrupted commit of %d forecast dates", len(months))
+            self._finish_commit(months)
+        return self
 
     def last_id(self, table: Table) -> int:
         """The highest id in ``table``; 0 if it is empty."""
@@ -121,15 +149,18 @@ class Store(Tables):
         """
         if not values:
             return {}
+        if table is FORECASTS and self.pending_months():
+            raise StoreError("A commit of forecasts was cut short; recover the store first")
         partition = F.col(table.partition_by)
         stray = F.raise_error(F.lit(f"A row lies outside the {table.name} partitions to replace"))
         checked = F.when(partition.isin(*values), partition).otherwise(stray)
         rows = apply_defaults(rows, table, now).withColumn(table.partition_by, checked)
         rows = _in_even_files(rows, table.partition_by if len(values) > 1 else None)
-        counts = [F.count_if(partition == value) for value in values]
-        written = dict(zip(values, self._write_and_count(table, rows, counts, overwrite=True)))
-        self._clear(table, [value for value, count in written.items() if count == 0])
-        return written
+        if table is not FORECASTS:
+            return self._swap_in(table, values, rows)
+        self.write(PENDING_FORECASTS, rows, overwrite=True)
+        self._note_pending(values)
+        return self._finish_commit(values)
 
     def replace_month(self, month: date | str, batch: DataFrame) -> int:
         """Replace all forecasts of exactly this date by ``batch``. An empty batch clears it."""
@@ -150,7 +181,32 @@ class Store(Tables):
 
     def write(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         """Run the one Spark job that writes prepared rows. Every other write ends up here."""
-        rows.write.insertInto(self._name(table), overwrite=overwrite)
+        name, folder = self._name(table), self._folder(table)
+        self._adopt_partitions(table, name)
+        rows.write.insertInto(name, overwrite=overwrite)
+        self._listed_at[table.name] = filesystem.modified_at(self.spark, folder)
+
+    def _swap_in(self, table: Table, values: Sequence[Any], rows: DataFrame) -> dict[Any, int]:
+        counts = [F.count_if(F.col(table.partition_by) == value) for value in values]
+        written = dict(zip(values, self._write_and_count(table, rows, counts, overwrite=True)))
+        self._clear(table, [value for value, count in written.items() if count == 0])
+        return written
+
+    def _finish_commit(self, months: Sequence[date]) -> dict[date, int]:
+        """Swap the pending forecasts in and let go of them. Safe to repeat after any stop."""
+        written = self._swap_in(FORECASTS, months, self._pending_rows())
+        self._note_pending([])
+        self.write(PENDING_FORECASTS, local_frame(self.spark, [], FORECASTS.schema), overwrite=True)
+        return written
+
+    def _pending_rows(self) -> DataFrame:
+        """Read by file, so that a frame kept beyond the commit fails instead of coming up empty."""
+        folder = filesystem.escape_glob(self._folder(PENDING_FORECASTS))
+        return self.spark.read.schema(FORECASTS.schema).parquet(folder)
+
+    def _note_pending(self, months: Sequence[date]) -> None:
+        text = " ".join(map(str, months)) + END_OF_LIST
+        filesystem.write_text(self.spark, f"{self.location}/{PENDING_MONTHS_FILE}", text)
 
     def _write_and_count(
         self, table: Table, rows: DataFrame, counts: Sequence[Column], overwrite: bool
@@ -208,13 +264,16 @@ class Store(Tables):
         self._adopt_partitions(table, name)
 
     def _adopt_partitions(self, table: Table, name: str) -> None:
-        """Tell the catalog of partitions that an application with another catalog has written."""
+        """Tell the catalog of partitions that an application with another catalog has written.
+
+        A new partition changes the time of the table's folder, so only then is that listed.
+        """
         if not table.partition_by:
             return
-        folders = filesystem.names_in(self.spark, self._folder(table))
-        known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        if any(folder.startswith(f"{table.partition_by}=") for folder in folders - known):
+        modified_at = filesystem.modified_at(self.spark, self._folder(table))
+        if not modified_at or modified_at != self._listed_at.get(table.name):
             self.spark.catalog.recoverPartitions(name)
+            self._listed_at[table.name] = modified_at
 
     def _folder(self, table: Table) -> str:
         return f"{self.location}/{table.name}"

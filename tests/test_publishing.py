@@ -5,15 +5,17 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark import cloudpickle
 
-from shelfcast import Store
+from shelfcast import Store, filesystem
 from shelfcast.frames import local_frame
 from shelfcast.operators.batches import in_batches
 from shelfcast.plans import publishing
-from shelfcast.plans.catalog_load import CatalogFiles
+from shelfcast.plans.catalog_load import CatalogFiles, load_catalog
 from shelfcast.plans.late_actuals import merge_late_actuals
 from shelfcast.plans.refresh import refresh_store
 from shelfcast.schemas import FEEDBACK, FORECASTS, KEYED_ACTUALS, SUBMISSIONS
+from shelfcast.scratch import shared_folder
 from tests.builders import (
     APR,
     CHAIN,
@@ -44,7 +46,7 @@ def test_a_month_is_scored_clipped_measured_and_replaced(store, tmp_path, caplog
     caplog.set_level("INFO", "shelfcast")
     run = publish(store, tmp_path, truth="by,units\na,3\nb,31.5\nc,NaN\n", month=FEB, run_time=NOON)
 
-    assert run == (FEB, "published", 3, 3, 4, 3, math.sqrt(12.5))
+    assert run == (FEB, "published", 3, 3, 4, 3, math.sqrt(12.5), "units")
     assert f"root mean squared error {math.sqrt(12.5)}" in caplog.text
     assert sorted_rows(store.read(publishing.PUBLISH_RUNS)) == [(*run, NOON)]
     assert sorted_rows(store.forecasts) == [
@@ -56,6 +58,34 @@ def test_a_month_is_scored_clipped_measured_and_replaced(store, tmp_path, caplog
     ]
 
 
+@pytest.mark.parametrize(("units", "actuals"), [(("", ""), [None, None]), (("NA", "2"), [None, 2])])
+def test_missing_sales_never_make_another_column_the_target(catalog_store, tmp_path, units, actuals):
+    truth = "counted_by,units,returned_units\na,{},3\nb,{},4\n".format(*units)
+    run = publish(catalog_store, tmp_path, HEADER + "1,0,1\n1,0,2\n", truth)
+    assert run.target_column == "units"
+    assert sorted_rows(catalog_store.forecasts, "predicted", "actual") == [*zip([1, 2], actuals)]
+
+
+def test_marked_and_empty_features_reach_a_pickled_model_as_missing_floats(catalog_store, tmp_path):
+    class CountsMissing:
+        def predict(self, inputs):
+            assert list(inputs.dtypes) == ["float64"] * 2
+            return inputs.isna().sum(axis=1)
+
+    (tmp_path / "model.pkl").write_bytes(cloudpickle.dumps(CountsMissing()))
+    features = "item_id,shop_id,marked,empty\n1,0,N/A,\n2,0,3,\n"
+    publish(catalog_store, tmp_path, features, model=str(tmp_path / "model.pkl"))
+    assert sorted_rows(catalog_store.forecasts, "item_id", "predicted") == [(1, 2.0), (2, 1.0)]
+
+
+def test_loading_and_publishing_leave_no_working_folders(spark, store, tmp_path):
+    before = filesystem.names_in(spark, shared_folder(spark))
+    items = write_text(tmp_path / "items.csv", "item_id,item_name\n9,Cup\n")
+    load_catalog(store, CatalogFiles([], items))
+    publish(store, tmp_path, truth="units\n1\n2\n3\n")
+    assert filesystem.names_in(spark, shared_folder(spark)) == before
+
+
 def test_publishing_the_default_month_again_doubles_nothing(catalog_store, tmp_path):
     runs = [publish(catalog_store, tmp_path) for _ in range(2)]
     assert [(str(run.forecast_month), run.rows_replaced, run.global_rmse) for run in runs] == [
@@ -96,7 +126,7 @@ def test_an_absent_model_fails_before_anything_is_written(empty_store, tmp_path)
 
 
 def test_an_empty_batch_clears_its_month(store, tmp_path):
-    assert publish(store, tmp_path, HEADER, month=FEB) == (FEB, "published", 0, 0, 4, 0, None)
+    assert publish(store, tmp_path, HEADER, month=FEB) == (FEB, "published", 0, 0, 4, 0, None, None)
     assert sorted_rows(store.forecasts, "forecast_month") == [(JAN,), (MAR,)]
 
 
