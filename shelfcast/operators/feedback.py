@@ -46,6 +46,14 @@ def as_comments(accepted: DataFrame) -> DataFrame:
     return accepted.withColumnsRenamed(names).drop("flag_issue")
 
 
+def with_taken_ids(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The accepted posts whose id belongs to a stored comment with other content."""
+    content = F.struct(*PAIR, "author", "comment_text")
+    known = stored.select(F.col("feedback_id").alias("submission_id"), content.alias("stored"))
+    clashing = accepted.join(known, "submission_id").where(content != F.col("stored"))
+    return clashing.select(*accepted.columns, F.lit("id_taken").alias("reasons"))
+
+
 def as_issues(accepted: DataFrame) -> DataFrame:
     """The accepted posts that ask for an issue, each as the issue that it would open."""
     return accepted.where("flag_issue").select(

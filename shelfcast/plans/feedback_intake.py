@@ -6,13 +6,14 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.frames import run_together
 from shelfcast.operators import feedback
 from shelfcast.operators.ordering import number_sorted
-from shelfcast.schemas import FEEDBACK, ISSUES, SUBMISSIONS, Table
-from shelfcast.scratch import staged
+from shelfcast.schemas import FEEDBACK, ISSUES, PAIR, SUBMISSIONS, Table
+from shelfcast.scratch import keeps_only_result, materialize, staged
 from shelfcast.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -23,23 +24,39 @@ REJECTED_POSTS = Table(
 
 
 class Intake(NamedTuple):
-    """How many distinct posts a run read and rejected, and how many rows it added."""
+    """How many distinct posts a run read and rejected, and how many rows it added.
+
+    ``ids_taken`` counts valid posts that were not stored because another comment has their id.
+    """
 
     posts: int
     rejected: int
     new_comments: int
     new_issues: int
+    ids_taken: int
+
+
+class FormIntake(NamedTuple):
+    """Every post's outcome, and how many were ``rejected``, ``commented`` or ``opened_issue``."""
+
+    outcomes: DataFrame
+    counts: dict[str, int]
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.outcomes.where(F.col("outcome") == "rejected")
 
 
 def submit_feedback(store: Store, posts: DataFrame) -> Intake:
     """Store each valid post under its ``submission_id``, and open issues for first flags.
 
-    A bad post goes to ``rejected_posts`` with its reasons and stops no other. All three writes
-    skip what is stored, and issues come from all valid posts rather than only the new ones. So
-    a repeated run adds nothing, and one that follows a stop between the writes completes them.
+    A bad post goes to ``rejected_posts`` with its reasons and stops no other. So does one whose id
+    belongs to another comment. All three writes skip what is stored, and issues come from all valid
+    posts rather than only the new ones. So a repeated run adds nothing, and one that follows a stop
+    between the writes completes them. ``posts`` are read once.
     """
-    checked = feedback.check_posts(feedback.without_copies(posts), store.products, store.shops)
-    with staged(checked):
+    distinct = feedback.without_copies(posts)
+    with staged(feedback.check_posts(distinct, store.products, store.shops)) as checked:
         n_posts, n_rejected, first_id, last_id = checked.agg(
             F.count("*"),
             F.count_if(F.col("reasons") != ""),
@@ -47,22 +64,26 @@ def submit_feedback(store: Store, posts: DataFrame) -> Intake:
             F.max("submission_id"),
         ).first()
         if not n_posts:
-            return Intake(0, 0, 0, 0)
+            return Intake(0, 0, 0, 0, 0)
         accepted, rejected = feedback.split_posts(checked)
-        if n_rejected:
-            quarantine_posts(store, rejected)
         same_ids = F.col("feedback_id").between(first_id, last_id)
+        displaced = feedback.with_taken_ids(accepted, store.feedback.where(same_ids))
+        if ids_taken := displaced.count():
+            log.warning("%d valid posts have the id of another comment", ids_taken)
+            rejected = rejected.unionByName(displaced)
+        if n_rejected or ids_taken:
+            quarantine_posts(store, rejected, F.col("submission_id").between(first_id, last_id))
         comments = feedback.as_comments(accepted)
         new_comments = store.insert_missing(FEEDBACK, comments, stored_where=same_ids)
         new_issues = open_issues(store, feedback.as_issues(accepted))
-    intake = Intake(n_posts, n_rejected, new_comments, new_issues)
+    intake = Intake(n_posts, n_rejected, new_comments, new_issues, ids_taken)
     log.info("Took in feedback: %s", intake)
     return intake
 
 
-def quarantine_posts(store: Store, rejected: DataFrame) -> None:
+def quarantine_posts(store: Store, rejected: DataFrame, stored_where: Column | None = None) -> None:
     """Keep rejected posts whole, with their reasons, once each."""
-    if count := store.insert_missing(REJECTED_POSTS, rejected):
+    if count := store.insert_missing(REJECTED_POSTS, rejected, stored_where=stored_where):
         log.warning("Rejected %d posts; see table %s", count, REJECTED_POSTS.name)
 
 
@@ -71,16 +92,51 @@ def open_issues(store: Store, flags: DataFrame) -> int:
     return store.insert_missing(ISSUES, flags, first_by="issue_id")
 
 
-def append_comments(
+def submit_form_posts(
     store: Store, posts: DataFrame, order: Sequence[str] = ("submitted_at",)
-) -> range:
-    """Append the valid ones of posts that bring no ids, numbering them after the stored ids.
+) -> FormIntake:
+    """Take in posts that bring no ids: store the valid ones, and open issues for first flags.
 
-    Without ids nothing can be recognized as a copy, so a repeated run appends again. Do not mix
-    this with ``submit_feedback`` on one store, as their ids would collide. Returns the new ids.
+    Posts are numbered in ``order`` as ``post_no``, and new rows get ids above the stored ones.
+    Each post comes back with its ``outcome``, any ``reasons`` for refusing it, and the ids, reason
+    and status of what it added. Without ids nothing can be recognized as a copy, so a repeated run
+    appends the comments again. ``submit_feedback`` reports posts whose ids were given out here.
     """
-    accepted, _ = feedback.split_posts(feedback.check_posts(posts, store.products, store.shops))
-    last_id = store.last_id(FEEDBACK)
-    numbered = number_sorted(accepted, order).withColumn("submission_id", F.col("row_no") + last_id)
-    count = store.append(FEEDBACK, feedback.as_comments(numbered))
-    return range(last_id + 1, last_id + count + 1)
+    outcomes = _store_form_posts(store, posts, order)
+    counts = dict.fromkeys(("rejected", "commented", "opened_issue"), 0)
+    counts |= dict(outcomes.groupBy("outcome").count().collect())
+    log.log(logging.WARNING if counts["rejected"] else logging.INFO, "Form posts: %s", counts)
+    return FormIntake(outcomes, counts)
+
+
+@keeps_only_result
+def _store_form_posts(store: Store, posts: DataFrame, order: Sequence[str]) -> DataFrame:
+    checked = materialize(feedback.check_posts(posts, store.products, store.shops))
+    numbered = number_sorted(checked, order).withColumnRenamed("row_no", "post_no")
+    accepted = number_sorted(feedback.split_posts(numbered)[0], ["post_no"])
+    last_comment, last_issue = run_together(
+        store.spark, [lambda: store.last_id(FEEDBACK), lambda: store.last_id(ISSUES)]
+    )
+    comment_id, issue_id = F.col("row_no") + last_comment, F.col("post_no") + last_issue
+    store.append(FEEDBACK, feedback.as_comments(accepted.withColumn("submission_id", comment_id)))
+    open_issues(store, feedback.as_issues(accepted.withColumn("submission_id", issue_id)))
+
+    comments = accepted.select("post_no", comment_id.alias("feedback_id")).join(
+        store.feedback.where(F.col("feedback_id") > last_comment), "feedback_id", "left_semi"
+    )
+    issues = store.issues.where(F.col("issue_id") > last_issue).select(
+        (F.col("issue_id") - last_issue).alias("post_no"),
+        "issue_id",
+        F.col("reason").alias("issue_reason"),
+        "status",
+    )
+    outcome = (
+        F.when(F.col("reasons") != "", "rejected")
+        .when(F.col("issue_id").isNotNull(), "opened_issue")
+        .otherwise("commented")
+    )
+    return (
+        numbered.join(comments, "post_no", "left")
+        .join(issues, "post_no", "left")
+        .withColumns({"outcome": outcome, "reasons": F.nullif("reasons", F.lit(""))})
+    )

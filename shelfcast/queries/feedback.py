@@ -12,6 +12,16 @@ from shelfcast.schemas import FEEDBACK, ISSUES, PAIR, PENDING, PRODUCTS, SHOPS,
 from shelfcast.scratch import materialize
 from shelfcast.sources.snapshot import Snapshot
 
+FORM_ORDER = ("submitted_at", "submission_id")
+
+POST_FAULTS = f"""concat_ws(',',
+    CASE WHEN coalesce(author, '') = '' THEN 'no_author' END,
+    CASE WHEN length(author) > 200 THEN 'long_author' END,
+    CASE WHEN coalesce(comment_text, '') = '' THEN 'no_comment' END,
+    CASE WHEN NOT {KNOWN_ITEM} THEN 'bad_item' END,
+    CASE WHEN NOT {KNOWN_SHOP} THEN 'bad_shop' END
+)"""
+
 FLAGS_WITHOUT_ISSUE = f"""(
     SELECT DISTINCT * FROM submissions ANTI JOIN issues USING (item_id, shop_id)
     WHERE flag_issue AND {VALID_POST}
@@ -76,13 +86,7 @@ def rejected_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REJECTED_SUBMISSIONS_SQL = f"""
-SELECT DISTINCT submission_id, item_id, shop_id, author, submitted_at,
-       concat_ws(',',
-           CASE WHEN coalesce(author, '') = '' THEN 'no_author' END,
-           CASE WHEN length(author) > 200 THEN 'long_author' END,
-           CASE WHEN coalesce(comment_text, '') = '' THEN 'no_comment' END,
-           CASE WHEN NOT {KNOWN_ITEM} THEN 'bad_item' END,
-           CASE WHEN NOT {KNOWN_SHOP} THEN 'bad_shop' END) AS reasons
+SELECT DISTINCT submission_id, item_id, shop_id, author, submitted_at, {POST_FAULTS} AS reasons
 FROM submissions
 WHERE NOT {VALID_POST}
 """
@@ -92,9 +96,9 @@ def append_feedback_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the posts as if they had no ids, and return the new comments with the ids given."""
     snapshot = Snapshot(spark, data_dir)
     store = snapshot.working_copy(SHOPS, PRODUCTS, FEEDBACK)
-    order = ["submitted_at", "submission_id"]
-    ids = feedback_intake.append_comments(store, snapshot.read(SUBMISSIONS), order)
-    return store.feedback.where(F.col("feedback_id") >= ids.start)
+    last_id = store.last_id(FEEDBACK)
+    feedback_intake.submit_form_posts(store, snapshot.read(SUBMISSIONS), FORM_ORDER)
+    return store.feedback.where(F.col("feedback_id") > last_id)
 
 
 APPEND_FEEDBACK_WITH_IDS_SQL = f"""
@@ -106,6 +110,37 @@ WHERE {VALID_POST}
 """
 
 
+def submit_form_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the posts as if they had no ids, and return what became of each."""
+    snapshot = Snapshot(spark, data_dir)
+    store = snapshot.working_copy(SHOPS, PRODUCTS, FEEDBACK, ISSUES)
+    intake = feedback_intake.submit_form_posts(store, snapshot.read(SUBMISSIONS), FORM_ORDER)
+    added = ("feedback_id", "issue_id", "issue_reason", "status")
+    return intake.outcomes.select("post_no", *PAIR, "submitted_at", "outcome", "reasons", *added)
+
+
+SUBMIT_FORM_POSTS_SQL = f"""
+WITH posts AS (
+    SELECT *, row_number() OVER (ORDER BY submitted_at, submission_id) AS post_no,
+           nullif({POST_FAULTS}, '') AS reasons
+    FROM submissions
+), openers AS (
+    SELECT min(post_no) AS opener FROM posts ANTI JOIN issues USING (item_id, shop_id)
+    WHERE flag_issue AND reasons IS NULL GROUP BY item_id, shop_id
+)
+SELECT post_no, item_id, shop_id, submitted_at,
+       CASE WHEN reasons IS NOT NULL THEN 'rejected'
+            WHEN opener IS NOT NULL THEN 'opened_issue' ELSE 'commented' END AS outcome,
+       reasons,
+       CASE WHEN reasons IS NULL THEN (SELECT coalesce(max(feedback_id), 0) FROM feedback)
+           + post_no - count(reasons) OVER (ORDER BY post_no) END AS feedback_id,
+       (SELECT coalesce(max(issue_id), 0) FROM issues) + opener AS issue_id,
+       CASE WHEN opener IS NOT NULL THEN left(comment_text, 200) END AS issue_reason,
+       CASE WHEN opener IS NOT NULL THEN 'pendiente' END AS status
+FROM posts LEFT JOIN openers ON opener = post_no
+"""
+
+
 def recent_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 50 comments with product and shop names."""
     tables = Snapshot(spark, data_dir)

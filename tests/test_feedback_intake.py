@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 
 from shelfcast import Store
 from shelfcast.frames import local_frame
-from shelfcast.plans.feedback_intake import REJECTED_POSTS, append_comments, submit_feedback
+from shelfcast.plans.feedback_intake import REJECTED_POSTS, submit_feedback, submit_form_posts
 from shelfcast.schemas import ISSUES, PRODUCTS, SHOPS, SUBMISSIONS
-from tests.builders import CHAIN, NOON, StoppingStore, post, sorted_rows
+from tests.builders import CHAIN, NOON, StoppingStore, counting_passes, post, sorted_rows
 
 EARLIER = datetime(2024, 1, 1)
 
@@ -29,8 +29,8 @@ def test_bad_posts_are_kept_with_their_reasons_and_stop_no_other(spark, catalog_
     good = [post(3, author=" ", comment_text=" ", flag_issue=None), post(4, author="🎲" * 200)]
     delivered = posts(spark, *bad, *good, *bad, *good)
 
-    assert submit_feedback(catalog_store, delivered) == (4, 2, 2, 1)
-    assert submit_feedback(catalog_store, delivered) == (4, 2, 0, 0)
+    assert submit_feedback(catalog_store, delivered) == (4, 2, 2, 1, 0)
+    assert submit_feedback(catalog_store, delivered) == (4, 2, 0, 0, 0)
     assert sorted_rows(catalog_store.feedback, "feedback_id") == [(3,), (4,)]
     assert sorted_rows(catalog_store.read(REJECTED_POSTS)) == [
         (*bad[0], "no_author,no_comment,bad_item,bad_shop"),
@@ -52,7 +52,7 @@ def test_a_stop_between_comments_and_issues_is_healed_by_the_next_run(spark, cat
     with pytest.raises(RuntimeError, match="stopped"):
         submit_feedback(StoppingStore(catalog_store, ISSUES), posts(spark, post(1)))
     assert (catalog_store.feedback.count(), catalog_store.issues.count()) == (1, 0)
-    assert submit_feedback(catalog_store, posts(spark, post(1))) == (1, 0, 0, 1)
+    assert submit_feedback(catalog_store, posts(spark, post(1))) == (1, 0, 0, 1, 0)
 
 
 @settings(max_examples=3, deadline=None, database=None, phases=[Phase.generate])
@@ -72,10 +72,30 @@ def test_overlapping_deliveries_store_what_one_would(spark, chain, tmp_path_fact
 
 def test_posts_without_ids_are_numbered_after_the_stored_ones(spark, store):
     rows = [post(7), post(7), post(8, author=None), post(9, submitted_at=EARLIER)]
-    assert append_comments(store, posts(spark, *rows).drop("submission_id")) == range(2, 5)
+    intake = submit_form_posts(store, posts(spark, *rows).drop("submission_id"))
+    assert intake.counts == {"rejected": 1, "commented": 2, "opened_issue": 1}
+    assert sorted_rows(intake.rejected, "comment_text", "reasons") == [("Comment 8", "no_author")]
+    assert sorted_rows(intake.outcomes, "feedback_id", "issue_id", "issue_reason")[:2] == [
+        (2, 3, "Comment 9"),
+        (3, None, None),
+    ]
+    assert sorted_rows(store.issues)[-1] == (3, 2, 0, "Comment 9", "pendiente", EARLIER)
     assert sorted_rows(store.feedback, "feedback_id", "comment_text") == [
         (1, "Too high"),
         (2, "Comment 9"),
         (3, "Comment 7"),
         (4, "Comment 7"),
     ]
+
+
+def test_a_post_whose_id_belongs_to_another_comment_is_reported_and_kept(spark, catalog_store):
+    submit_form_posts(catalog_store, posts(spark, post(7)).drop("submission_id"))
+    assert submit_feedback(catalog_store, posts(spark, post(1), post(2))).ids_taken == 1
+    assert sorted_rows(catalog_store.read(REJECTED_POSTS)) == [(*post(1), "id_taken")]
+    assert sorted_rows(catalog_store.feedback, "comment_text") == [("Comment 2",), ("Comment 7",)]
+
+
+def test_posts_are_read_once(spark, catalog_store):
+    delivered, passes = counting_passes(posts(spark, post(1), post(2, author=None)))
+    submit_feedback(catalog_store, delivered)
+    assert passes() == 1
