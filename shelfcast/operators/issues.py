@@ -9,7 +9,7 @@ from shelfcast.frames import union_all
 from shelfcast.functions import metrics
 from shelfcast.operators.catalog import with_names, with_products
 from shelfcast.operators.evaluation import mean_errors, worst_items_per_group
-from shelfcast.operators.joins import join_summary, salted_join
+from shelfcast.operators.joins import broadcast_if_small, join_summary, salted_join
 from shelfcast.operators.ordering import number_summary, sort_rows
 from shelfcast.schemas import MONTH, PAIR, PAIR_MONTH
 from shelfcast.scratch import materialize
@@ -26,13 +26,16 @@ def issue_report(
 ) -> DataFrame:
     """Issues with their names, newest first, once for each forecast of the item and shop.
 
-    An issue without forecasts gives one row with a null ``rmse``. Forecasts are counted first,
-    which tells both the issues that have none and those with too many for one task.
+    An issue without forecasts gives one row with a null ``rmse``. One pass over the forecasts sets
+    aside those with an issue. Counting these tells both the issues that have none and those with
+    too many for one task.
     """
     if status is not None:
         issues = issues.where(F.col("status") == status)
-    named = materialize(with_names(_with_forecast_counts(issues, forecasts), products, shops))
-    errors = forecasts.select("forecast_id", *PAIR, "rmse")
+    flagged = forecasts.join(broadcast_if_small(issues.select(*PAIR)), PAIR, "left_semi")
+    errors = materialize(flagged.select("forecast_id", *PAIR, "rmse"))
+    counts = errors.groupBy(*PAIR).agg(F.count("*").alias("n_forecasts"))
+    named = materialize(with_names(join_summary(issues, counts, PAIR), products, shops))
     matched = salted_join(errors, named, PAIR, n_facts="n_forecasts", fact_id="forecast_id")
     report = union_all([matched, named.where(F.col("n_forecasts").isNull())]).select(
         "issue_id", "product", "shop", "category", "reason", "status", "reported_at", "rmse"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,10 +22,11 @@ from shelfcast.operators import (
     reports,
 )
 from shelfcast.operators.scoring import forecast_ahead, score
+from shelfcast.plans.exports import export_monthly_report
 from shelfcast.queries import scoring
 from shelfcast.schemas import FEATURES, KEYED_ACTUALS, MODEL_LEAVES, PAIR, PAIR_MONTH
 from shelfcast.scratch import materialize
-from tests.builders import FEB, spark_settings
+from tests.builders import FEB, counting_passes, spark_settings
 
 JIT_LIMIT_BYTES = 8000
 
@@ -109,6 +111,17 @@ def test_a_subject_without_facts_is_not_taken_for_a_hot_one(spark, plan_of):
     assert joined.collect() == [(1, 1, 1)]
 
 
+def test_the_issue_report_and_the_export_each_read_the_forecasts_once(chain, tmp_path):
+    forecasts, passes = counting_passes(chain.forecasts)
+    assert issues.issue_report(chain.issues, chain.products, chain.shops, forecasts).collect()
+    assert passes() == 1
+    tables = SimpleNamespace(
+        spark=chain.spark, forecasts=forecasts, products=chain.products, shops=chain.shops
+    )
+    assert export_monthly_report(tables, FEB, str(tmp_path)).n_rows == 4
+    assert passes() == 2
+
+
 def test_errors_are_summed_per_item_before_any_join(spark, sample, plan_of):
     with spark_settings(spark, AS_IF_LARGE):
         plan = plan_of(evaluation.category_errors(sample.forecasts, sample.products))
