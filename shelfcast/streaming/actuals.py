@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +19,8 @@ from shelfcast.streaming.arrivals import run_on_increments
 SALES_REPORTS = Table("sales_reports", KEYED_ACTUALS.columns, partition_by=MONTH)
 
 SHOP_MONTH = ["shop_id", MONTH]
+# Up to this many shops are named in the scans. With more, the join that follows picks them alone.
+MAX_NAMED_SHOPS = 1_000
 
 # A null shop stands for all shops together.
 REPORTED_ERRORS = Table(
@@ -51,22 +53,26 @@ def update_errors(store: Store, reports: DataFrame) -> None:
 
     The winning report is a maximum, so reports that a repeated increment adds twice do no harm.
     Measuring afresh, rather than adjusting sums, lets a correction replace its value exactly.
-    Other shops keep their stored sums; should those be missing, they are measured too.
+    Other shops keep their stored sums; a date that has none is measured whole.
     """
     with staged(latest_reports(reports)) as latest:
         months = months_of(latest)
         store.append(SALES_REPORTS, latest)
 
         stored = in_batches(store.read(REPORTED_ERRORS), months).dropna(subset="shop_id")
-        kept = stored.join(latest.select(*SHOP_MONTH).distinct(), SHOP_MONTH, "left_anti")
-        all_reports = in_batches(store.read(SALES_REPORTS), months)
-        reported = all_reports.select(*SHOP_MONTH).distinct()
-        stale = broadcast_if_small(reported.join(kept, SHOP_MONTH, "left_anti"))
-        fresh = sums_against_reports(
-            in_batches(store.forecasts, months).join(stale, SHOP_MONTH, "left_semi"),
-            all_reports.join(stale, SHOP_MONTH, "left_semi"),
-            store.products,
-        )
+        touched = broadcast_if_small(latest.select(*SHOP_MONTH).distinct())
+        kept = stored.join(touched, SHOP_MONTH, "left_anti")
+        measured, in_shops = months_of(stored), _in_shops_of(latest)
+        unmeasured = [month for month in months if month not in measured]
+
+        def stale(rows: DataFrame) -> DataFrame:
+            of_shops = in_batches(rows, measured).where(in_shops)
+            return union_all(
+                [of_shops.join(touched, SHOP_MONTH, "left_semi"), in_batches(rows, unmeasured)]
+            )
+
+        all_reports = store.read(SALES_REPORTS)
+        fresh = sums_against_reports(stale(store.forecasts), stale(all_reports), store.products)
         errors = errors_by_shop_and_overall(union_all([kept, fresh]))
         store.replace_partitions(REPORTED_ERRORS, months, errors)
 
@@ -75,3 +81,11 @@ def current_errors(store: Store) -> DataFrame:
     """Each date's errors per category over all shops, as of the last increment."""
     overall = store.read(REPORTED_ERRORS).where(F.col("shop_id").isNull())
     return overall.select(MONTH, "category", "n_evaluated", "mae", "global_rmse")
+
+
+def _in_shops_of(reports: DataFrame) -> Column:
+    """A filter that Parquet scans can use and that all rows of the reporting shops pass."""
+    shops = reports.select("shop_id").distinct().limit(MAX_NAMED_SHOPS + 1).collect()
+    if len(shops) > MAX_NAMED_SHOPS:
+        return F.lit(True)
+    return F.col("shop_id").isin([shop_id for (shop_id,) in shops])

@@ -61,16 +61,19 @@ def stream_daily_counts(
 
 
 def update_daily_counts(store: Store, posts: DataFrame) -> None:
-    """Note each post once in ``post_outcomes``, then recount the months that ``posts`` touch.
+    """Note each post once in ``post_outcomes``, then recount the days that ``posts`` touch.
 
-    A copy has the time of its original, so only those months need to be searched for it.
+    A copy has the time of its original, so only those days need to be searched for it.
     """
     post_month = F.trunc("post_date", "month")
     checked = feedback.check_posts(posts, store.products, store.shops)
     outcomes = feedback.without_copies(feedback.post_outcomes(checked))
     with staged(outcomes.withColumn("post_month", post_month)) as dated:
-        months = months_of(dated, "post_month")
-        touched = F.col("post_month").isin(months)
-        store.insert_missing(POST_OUTCOMES, dated, stored_where=touched)
-    counts = feedback.daily_counts(store.read(POST_OUTCOMES).where(touched))
-    store.replace_partitions(DAILY_POSTS, months, counts.withColumn("post_month", post_month))
+        days = months_of(dated, "post_date")
+        months = sorted({day.replace(day=1) for day in days})
+        in_months, on_days = F.col("post_month").isin(months), F.col("post_date").isin(days)
+        store.insert_missing(POST_OUTCOMES, dated, stored_where=in_months & on_days)
+    fresh = feedback.daily_counts(store.read(POST_OUTCOMES).where(in_months & on_days))
+    kept = store.read(DAILY_POSTS).where(in_months & ~on_days)
+    counts = kept.unionByName(fresh.withColumn("post_month", post_month))
+    store.replace_partitions(DAILY_POSTS, months, counts)

@@ -13,6 +13,9 @@ from shelfcast.scratch import staged
 from shelfcast.sources.store import Store
 from shelfcast.streaming.arrivals import run_on_increments
 
+# Spark sets this job property to the id that a stream keeps in its checkpoint.
+STREAM_ID = "sql.streaming.queryId"
+
 PREDICTIONS = Table(
     "predictions",
     {
@@ -22,15 +25,15 @@ PREDICTIONS = Table(
         "shop_id": "bigint",
         "predicted": "double",
         "model_version": "string",
-        "increment_no": "bigint",
+        "increment": "string",
     },
-    partition_by="increment_no",
+    partition_by="increment",
 )
 
 REJECTED_PREDICTIONS = Table(
     "rejected_predictions",
     {**PREDICTIONS.columns, "outcome": "string"},
-    partition_by="increment_no",
+    partition_by="increment",
 )
 
 
@@ -40,15 +43,17 @@ def stream_predictions(
     """Add each arriving row's prediction to ``predictions``, or to ``rejected_predictions``.
 
     Every increment owns one partition of each table, so a repeated increment replaces its own
-    rows and needs no look at older ones. The tables thus belong to this one ``checkpoint``.
+    rows and needs no look at older ones. The partition's name holds the stream's id, so a stream
+    with another checkpoint adds to the tables and replaces nothing.
     """
 
     def step(increment: DataFrame, increment_no: int) -> None:
-        labels = {"model_version": F.lit(model.version), "increment_no": F.lit(increment_no)}
+        name = f"{store.spark.sparkContext.getLocalProperty(STREAM_ID)}-{increment_no}"
+        labels = {"model_version": F.lit(model.version), "increment": F.lit(name)}
         is_good = F.col("outcome") == PUBLISHED
         with staged(with_outcome(score(increment, model), store.products, store.shops)) as checked:
             rows = checked.withColumns(labels)
-            store.replace_partitions(PREDICTIONS, [increment_no], rows.where(is_good))
-            store.replace_partitions(REJECTED_PREDICTIONS, [increment_no], rows.where(~is_good))
+            store.replace_partitions(PREDICTIONS, [name], rows.where(is_good))
+            store.replace_partitions(REJECTED_PREDICTIONS, [name], rows.where(~is_good))
 
     return run_on_increments(features, step, checkpoint, interval)

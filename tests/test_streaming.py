@@ -6,6 +6,7 @@ All posts and sales reports are made up for the tests.
 from __future__ import annotations
 
 import math
+import re
 from datetime import date, datetime
 from functools import partial
 
@@ -13,6 +14,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from shelfcast import Store
 from shelfcast.frames import local_frame
 from shelfcast.operators.batches import in_batches
 from shelfcast.schemas import ISSUES, KEYED_ACTUALS, SUBMISSIONS
@@ -133,3 +135,34 @@ def test_predictions_are_written_once_and_bad_rows_set_aside(catalog_store, tmp_
         (4, "bad_shop"),
         (5, "no_prediction"),
     ]
+
+
+def test_a_second_stream_keeps_the_predictions_of_the_first(catalog_store, tmp_path):
+    schema = "row_pos bigint, forecast_month date, item_id bigint, shop_id bigint, signal double"
+    job = partial(scoring.stream_predictions, model=Formula())
+    for number, month in enumerate([JAN, FEB]):
+        inbox = Inbox(catalog_store, tmp_path / str(month), schema, job)
+        inbox.deliver((number, month, 1, 0, 1.0)).run()
+    assert sorted_rows(catalog_store.read(scoring.PREDICTIONS), "forecast_month") == [(JAN,), (FEB,)]
+
+
+def test_an_increment_names_its_days_and_shops_to_the_scans(spark, store, capsys):
+    class Explaining(Store):
+        def write(self, table, rows, overwrite):
+            if overwrite:
+                rows.explain("formatted")
+            super().write(table, rows, overwrite)
+
+    def pushed_filters(table: str, plans: str) -> list[str]:
+        return re.findall(rf"Location: .*/{table}/.*\n.*\nPushedFilters: (.*)", plans)
+
+    explaining = Explaining(spark, store.location)
+    report = local_frame(spark, [(3, 2, FEB, 1.0, NOON)], KEYED_ACTUALS.schema)
+    actuals.update_errors(store, report)
+    actuals.update_errors(explaining, report)
+    feedback.update_daily_counts(explaining, local_frame(spark, [post(1)], SUBMISSIONS.schema))
+    plans = capsys.readouterr().out
+    wanted = dict.fromkeys(["forecasts", "sales_reports"], "EqualTo(shop_id,2)")
+    for table, condition in (wanted | {"post_outcomes": "EqualTo(post_date,2024-02-10)"}).items():
+        scans = pushed_filters(table, plans)
+        assert scans and all(condition in scan for scan in scans)
