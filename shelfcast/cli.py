@@ -9,16 +9,24 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from shelfcast import filesystem
 from shelfcast.errors import InputError, StoreError
 from shelfcast.models.loading import load_model
 from shelfcast.operators.scoring import PUBLISHED
 from shelfcast.plans.audit import audit_store
 from shelfcast.plans.catalog_load import CatalogFiles, load_catalog
 from shelfcast.plans.exports import export_monthly_report
-from shelfcast.plans.feedback_intake import submit_feedback
+from shelfcast.plans.feedback_intake import submit_feedback, submit_form_posts
 from shelfcast.plans.late_actuals import merge_late_actuals
+from shelfcast.plans.month_end import close_month
 from shelfcast.plans.publishing import publish_month, withdraw_month
-from shelfcast.schemas import DEFAULT_MODEL_VERSION, DEFAULT_MONTH, KEYED_ACTUALS, SUBMISSIONS
+from shelfcast.schemas import (
+    DEFAULT_MODEL_VERSION,
+    DEFAULT_MONTH,
+    KEYED_ACTUALS,
+    SHELF_PRICES,
+    SUBMISSIONS,
+)
 from shelfcast.session import build_session
 from shelfcast.sources.snapshot import Snapshot
 from shelfcast.sources.store import Store
@@ -64,6 +72,7 @@ def _publish(store: Store, options: argparse.Namespace) -> int:
         options.truth,
         options.month,
         feature_schema=options.feature_schema,
+        truth_schema=options.truth_schema,
         target=options.target,
     )
     return DONE if run.status == PUBLISHED else REFUSED
@@ -81,10 +90,31 @@ def _merge_actuals(store: Store, options: argparse.Namespace) -> int:
     return DONE
 
 
+def _close_month(store: Store, options: argparse.Namespace) -> int:
+    """Merge sales reports, then build, publish and report the coming month's forecasts."""
+    reports = store.spark.read.schema(KEYED_ACTUALS.schema).parquet(options.reports)
+    prices = store.spark.read.schema(SHELF_PRICES.schema).parquet(options.prices)
+    model = load_model(store.spark, options.model, options.model_version)
+    return REFUSED if close_month(store, options.month, reports, prices, model).set_aside else DONE
+
+
+def _recover(store: Store, options: argparse.Namespace) -> int:
+    """Finish a commit of forecasts that a crash cut short."""
+    store.recover()
+    return DONE
+
+
 def _submit_feedback(store: Store, options: argparse.Namespace) -> int:
     """Store feedback posts and open issues."""
     posts = store.spark.read.schema(SUBMISSIONS.schema).parquet(options.path)
-    return REFUSED if submit_feedback(store, posts).rejected else DONE
+    if options.without_ids:
+        if filesystem.exists(store.spark, options.without_ids):
+            raise FileExistsError(options.without_ids)
+        form = submit_form_posts(store, posts)
+        form.outcomes.write.parquet(options.without_ids)
+        return REFUSED if form.counts["rejected"] else DONE
+    intake = submit_feedback(store, posts)
+    return REFUSED if intake.rejected or intake.ids_taken else DONE
 
 
 def _stream_feedback(store: Store, options: argparse.Namespace) -> int:
@@ -138,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--features", required=True, help="a CSV file or a folder of parts")
     add("--feature-schema", help="column types such as 'price double', to skip inferring them")
     add("--truth", help="ground truth with one row per feature row, in the same order")
+    add("--truth-schema", help="the ground truth's column types, to skip inferring them")
     add("--target", help="the ground truth's column, if not its first numeric one")
     add("--month", type=date.fromisoformat, default=DEFAULT_MONTH)
 
@@ -147,8 +178,18 @@ def _parser() -> argparse.ArgumentParser:
     add = command("merge-actuals", _merge_actuals)
     add("path", help=f"Parquet with {', '.join(KEYED_ACTUALS.columns)}")
 
+    add = command("close-month", _close_month)
+    add("month", type=date.fromisoformat, help="the date to forecast")
+    add("--reports", required=True, help=f"Parquet with {', '.join(KEYED_ACTUALS.columns)}")
+    add("--prices", required=True, help=f"Parquet with {', '.join(SHELF_PRICES.columns)}")
+    add("--model", required=True, help="a table of tree leaves, a Spark ML pipeline or a pickle")
+    add("--model-version", default=DEFAULT_MODEL_VERSION)
+
+    command("recover", _recover)
+
     add = command("submit-feedback", _submit_feedback)
     add("path", help=f"Parquet with {', '.join(SUBMISSIONS.columns)}")
+    add("--without-ids", metavar="FOLDER", help="give out ids; write each post's outcome here")
 
     add = command("stream-feedback", _stream_feedback)
     add("folder", help="where Parquet files of posts arrive")

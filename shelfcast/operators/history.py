@@ -8,16 +8,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics
-from shelfcast.functions.cells import is_finite, parse_month
+from shelfcast.functions.cells import is_finite, nan_to_null, parse_month
 from shelfcast.functions.derived import month_number
-from shelfcast.operators.catalog import with_products
-from shelfcast.operators.evaluation import evaluated, mean_errors
+from shelfcast.operators.evaluation import evaluated
 from shelfcast.operators.joins import join_summary
 from shelfcast.schemas import MONTH, PAIR, PAIR_MONTH
+from shelfcast.scratch import materialize
 
 LAGS = (1, 2, 3, 12)
 MIN_BIAS_MONTHS = 6
@@ -51,6 +51,48 @@ def sales_lags(forecasts: DataFrame, month: date | str) -> DataFrame:
     )
 
 
+def planned_features(forecasts: DataFrame, prices: DataFrame, month: date | str) -> DataFrame:
+    """The feature batch of ``month``: all ten model inputs for what the price plan offers then.
+
+    There is one row per item and shop with a price in that calendar month, the highest ``price_id``
+    winning. ``price_ratio`` is its sale price over that of the month before, and null unless both
+    are finite and the earlier one is not 0. Lags are those of ``sales_lags``; a new series has none
+    of its own but gets its item's mean. NaN becomes null.
+    """
+    target = F.lit(parse_month(month))
+    start = F.trunc(target, "month")
+    is_current = F.col("price_month") >= start
+    last_two_months = F.col("price_month").between(F.add_months(start, -1), F.last_day(target))
+
+    def latest(name: str, where: Column) -> Column:
+        return F.max_by(name, F.when(where, F.col("price_id")))
+
+    planned = ("price_id", "list_price", "sale_price", "promo_days", "on_sale_since")
+    offers = (
+        prices.where(last_two_months)
+        .groupBy(*PAIR)
+        .agg(
+            *(latest(name, is_current).alias(name) for name in planned),
+            latest("sale_price", ~is_current).alias("earlier_price"),
+        )
+        .where(F.col("price_id").isNotNull())
+    )
+    lags = materialize(sales_lags(forecasts, month))
+    item_means = lags.groupBy("item_id").agg(F.first("item_mean_lag_1").alias("item_mean_lag_1"))
+    comparable = is_finite(F.col("sale_price")) & is_finite(F.col("earlier_price"))
+    with_lags = offers.join(lags.drop("item_mean_lag_1"), PAIR, "left")
+    numbers = [*(f"units_lag_{lag}" for lag in LAGS), "item_mean_lag_1", "list_price"]
+    return join_summary(with_lags, item_means, ["item_id"]).select(
+        target.alias(MONTH),
+        *PAIR,
+        F.month(target).alias("month_of_year"),
+        (month_number(target) - month_number(F.col("on_sale_since"))).alias("months_on_sale"),
+        *(nan_to_null(F.col(name)).alias(name) for name in numbers),
+        F.when(comparable, F.try_divide("sale_price", "earlier_price")).alias("price_ratio"),
+        "promo_days",
+    )
+
+
 def bias_streaks(forecasts: DataFrame, min_months: int = MIN_BIAS_MONTHS) -> DataFrame:
     """Runs of at least ``min_months`` calendar months in which a series erred in one direction.
 
@@ -87,34 +129,42 @@ def expected_errors(
 ) -> DataFrame:
     """An error estimate for each forecast that has no actual, and so no error of its own, yet.
 
-    ``expected_error`` is the past mean absolute error of the narrowest ``basis`` with at least
-    ``min_evidence`` evaluated forecasts: the ``series``, its ``item``, or the item's ``category``.
-    Both are null if none has enough.
+    ``expected_error`` is the mean absolute error, in earlier calendar months only, of the narrowest
+    ``basis`` with at least ``min_evidence`` evaluated forecasts: the ``series``, its ``item``, or
+    the item's ``category``. Both are null if none has enough. An item that the catalog lacks has no
+    category to fall back on. The forecasts are read twice: for the sums and for the waiting rows.
     """
-    has_evidence = F.col("n_forecasts") >= min_evidence
-    by_series = mean_errors(forecasts, *PAIR).where(has_evidence)
-    item_sums = evaluated(forecasts).groupBy("item_id").agg(*metrics.error_sums())
-    by_category = (
-        with_products(item_sums, products)
-        .groupBy("category")
-        .agg(F.when(F.sum("n_forecasts") >= min_evidence, metrics.mae()).alias("category_mae"))
-    )
-    item_mae = F.when(has_evidence, F.col("absolute_sum") / F.col("n_evaluated"))
-    by_item = (
-        products.join(item_sums, "item_id", "left")
-        .join(by_category, F.col("category_name").eqNullSafe(F.col("category")), "left")
-        .select("item_id", item_mae.alias("item_mae"), "category_mae")
+    month_no = month_number(F.col(MONTH)).alias("month_no")
+    sums = [F.sum(name).alias(name) for name in ("n_evaluated", "absolute_sum")]
+
+    def past_mean(months: DataFrame, key: list[str], name: str) -> DataFrame:
+        """Every month with a forecast has a row, so a waiting forecast finds its own."""
+        earlier = Window.partitionBy(*key).orderBy("month_no")
+        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        n_evaluated, total = (F.sum(c).over(earlier) for c in ("n_evaluated", "absolute_sum"))
+        mean = F.when(n_evaluated >= min_evidence, F.try_divide(total, n_evaluated))
+        return months.withColumn(name, mean).drop("n_evaluated", "absolute_sum")
+
+    by_month = forecasts.groupBy(*PAIR, month_no).agg(*metrics.error_sums())
+    series = materialize(by_month.select(*PAIR, "month_no", "n_evaluated", "absolute_sum"))
+    # Wrapped in a struct, the catalog's null category joins like any other and unknown items do not.
+    categories = products.select("item_id", F.struct("category_name").alias("category"))
+    items = materialize(
+        series.groupBy("item_id", "month_no").agg(*sums).join(categories, "item_id", "left")
     )
-    basis = (
-        F.when(F.col("mae").isNotNull(), "series")
-        .when(F.col("item_mae").isNotNull(), "item")
-        .when(F.col("category_mae").isNotNull(), "category")
+    groups = items.dropna(subset="category").groupBy("category", "month_no").agg(*sums)
+    fallbacks = join_summary(
+        past_mean(items, ["item_id"], "item_mae"),
+        past_mean(groups, ["category"], "category_mae"),
+        ["category", "month_no"],
     )
-    waiting = join_summary(forecasts.where(F.col("actual").isNull()), by_series, PAIR)
-    return join_summary(waiting, by_item, ["item_id"], "inner").select(
+    waiting = forecasts.where(F.col("actual").isNull()).select("*", month_no)
+    with_series = join_summary(waiting, past_mean(series, PAIR, "series_mae"), [*PAIR, "month_no"])
+    bases = ("series", "item", "category")
+    return join_summary(with_series, fallbacks, ["item_id", "month_no"]).select(
         "forecast_id",
         *PAIR_MONTH,
         "predicted",
-        F.coalesce("mae", "item_mae", "category_mae").alias("expected_error"),
-        basis.alias("basis"),
+        F.coalesce(*(f"{basis}_mae" for basis in bases)).alias("expected_error"),
+        F.coalesce(*(F.when(F.isnotnull(f"{basis}_mae"), basis) for basis in bases)).alias("basis"),
     )

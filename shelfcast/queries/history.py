@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import history
-from shelfcast.queries.sql_parts import CATEGORIZED_FORECASTS
+from shelfcast.queries.sql_parts import expected_errors_of
 from shelfcast.schemas import DEFAULT_MONTH
 from shelfcast.sources.snapshot import Snapshot
 
@@ -67,18 +67,4 @@ def expected_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.expected_errors(snapshot.forecasts, snapshot.products)
 
 
-EXPECTED_ERRORS_SQL = f"""
-SELECT forecast_id, item_id, shop_id, forecast_month, predicted,
-       CASE WHEN count(rmse) OVER series >= 3 THEN avg(rmse) OVER series
-            WHEN count(rmse) OVER item >= 3 THEN avg(rmse) OVER item
-            WHEN count(rmse) OVER same_category >= 3 THEN avg(rmse) OVER same_category
-       END AS expected_error,
-       CASE WHEN count(rmse) OVER series >= 3 THEN 'series'
-            WHEN count(rmse) OVER item >= 3 THEN 'item'
-            WHEN count(rmse) OVER same_category >= 3 THEN 'category'
-       END AS basis
-FROM {CATEGORIZED_FORECASTS}
-WINDOW series AS (PARTITION BY item_id, shop_id), item AS (PARTITION BY item_id),
-       same_category AS (PARTITION BY category)
-QUALIFY actual IS NULL
-"""
+EXPECTED_ERRORS_SQL = f"FROM {expected_errors_of('forecasts')}"

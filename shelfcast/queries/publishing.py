@@ -9,7 +9,7 @@ from shelfcast.frames import union_all
 from shelfcast.models.trees import TreeModel
 from shelfcast.operators import reports
 from shelfcast.operators.quality import null_counts
-from shelfcast.plans import late_actuals, publishing
+from shelfcast.plans import late_actuals, month_end, publishing
 from shelfcast.queries.scoring import score_features
 from shelfcast.queries.sql_parts import (
     BATCHES,
@@ -18,9 +18,12 @@ from shelfcast.queries.sql_parts import (
     LATEST_REPORTS,
     PAIRED_FEATURES,
     SCORED_FEATURES,
+    expected_errors_of,
+    scored,
     stored_value,
 )
 from shelfcast.schemas import (
+    DEFAULT_MONTH,
     FEATURES,
     FORECASTS,
     GROUND_TRUTH,
@@ -29,6 +32,7 @@ from shelfcast.schemas import (
     MONTH,
     PAIR,
     PRODUCTS,
+    SHELF_PRICES,
     SHOPS,
     STORE_TABLES,
 )
@@ -64,7 +68,7 @@ def publish_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     store = snapshot.working_copy(SHOPS, PRODUCTS, FORECASTS)
     model = TreeModel.from_table(snapshot.read(MODEL_LEAVES))
     publishing.publish_batches(store, model, snapshot.read(FEATURES), snapshot.read(GROUND_TRUTH))
-    return store.read(publishing.PUBLISH_RUNS).drop("run_at")
+    return store.read(publishing.PUBLISH_RUNS).drop("target_column", "run_at")
 
 
 PUBLISH_RUN_COUNTS_SQL = f"""
@@ -161,3 +165,54 @@ SELECT forecast_id, forecast_month, predicted, coalesce(units, f.actual) AS actu
             WHEN f.actual IS NULL THEN 'filled' ELSE 'corrected' END AS outcome
 FROM forecasts f LEFT JOIN {LATEST_REPORTS} USING (item_id, shop_id, forecast_month)
 """
+
+
+def close_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the month-end cycle, and return the coming month's forecasts with expected errors."""
+    snapshot = Snapshot(spark, data_dir)
+    store = snapshot.working_copy(SHOPS, PRODUCTS, FORECASTS)
+    model = TreeModel.from_table(snapshot.read(MODEL_LEAVES))
+    sales, prices = snapshot.read(KEYED_ACTUALS), snapshot.read(SHELF_PRICES)
+    month_end.close_month(store, DEFAULT_MONTH, sales, prices, model)
+    return store.read(month_end.FINANCE_OUTLOOK)
+
+
+CLOSE_MONTH_SQL = f"""
+WITH merged AS (
+    SELECT f.* REPLACE (coalesce(units, f.actual) AS actual),
+           date_diff('month', forecast_month, DATE '{DEFAULT_MONTH}') AS age
+    FROM forecasts f LEFT JOIN {LATEST_REPORTS} USING (item_id, shop_id, forecast_month)
+), lags AS (
+    SELECT item_id, shop_id,
+           avg(actual) FILTER (age = 1) AS units_lag_1, avg(actual) FILTER (age = 2) AS units_lag_2,
+           avg(actual) FILTER (age = 3) AS units_lag_3, avg(actual) FILTER (age = 12) AS units_lag_12
+    FROM merged GROUP BY item_id, shop_id
+), prices AS (
+    SELECT *, date_diff('month', price_month, DATE '{DEFAULT_MONTH}') AS age FROM shelf_prices
+    QUALIFY price_id = max(price_id) OVER (PARTITION BY item_id, shop_id, age)
+), batch AS (
+    SELECT item_id, shop_id, row_number() OVER (ORDER BY item_id, shop_id) AS row_no,
+           month(DATE '{DEFAULT_MONTH}') AS month_of_year,
+           date_diff('month', p.on_sale_since, DATE '{DEFAULT_MONTH}') AS months_on_sale,
+           units_lag_1, units_lag_2, units_lag_3, units_lag_12, item_mean_lag_1, p.list_price,
+           CASE WHEN isfinite(p.sale_price) AND isfinite(q.sale_price) AND q.sale_price <> 0
+                THEN p.sale_price / q.sale_price END AS price_ratio, p.promo_days
+    FROM (FROM prices WHERE age = 0) p
+    LEFT JOIN (FROM prices WHERE age = 1) q USING (item_id, shop_id)
+    LEFT JOIN lags USING (item_id, shop_id)
+    LEFT JOIN (
+        SELECT item_id, avg(units_lag_1) AS item_mean_lag_1 FROM lags GROUP BY item_id
+    ) USING (item_id)
+), afterwards AS (
+    SELECT forecast_id, item_id, shop_id, forecast_month, predicted, actual
+    FROM merged WHERE age > 0
+    UNION ALL
+    SELECT (SELECT coalesce(max(forecast_id), 0) FROM forecasts) + row_no, item_id, shop_id,
+           DATE '{DEFAULT_MONTH}', predicted, NULL
+    FROM {scored("batch")} WHERE {KNOWN_ITEM} AND {KNOWN_SHOP}
+)
+SELECT item_id, shop_id, forecast_id, forecast_month, predicted, 'v1.0' AS model_version,
+       expected_error, basis
+FROM {expected_errors_of("afterwards")}
+WHERE forecast_month = DATE '{DEFAULT_MONTH}'
+"""

@@ -50,6 +50,34 @@ def scored(rows: str, version: str = "'v1.0'") -> str:
     )"""
 
 
+def expected_errors_of(forecasts: str) -> str:
+    """The rows of the relation ``forecasts`` that lack an actual, each with its error estimate."""
+    earlier = "ORDER BY month_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"""(
+        SELECT forecast_id, item_id, shop_id, forecast_month, predicted,
+               CASE basis WHEN 'series' THEN of_series WHEN 'item' THEN of_item
+                          WHEN 'category' THEN of_category END AS expected_error, basis
+        FROM (
+            SELECT *, avg(error) OVER series AS of_series, avg(error) OVER item AS of_item,
+                   avg(error) OVER same_category AS of_category,
+                   CASE WHEN count(error) OVER series >= 3 THEN 'series'
+                        WHEN count(error) OVER item >= 3 THEN 'item'
+                        WHEN is_known AND count(error) OVER same_category >= 3 THEN 'category'
+                   END AS basis
+            FROM (
+                SELECT f.*, category_name, item_name IS NOT NULL AS is_known,
+                       abs(predicted - actual) AS error,
+                       year(forecast_month) * 12 + month(forecast_month) AS month_no
+                FROM {forecasts} f LEFT JOIN products USING (item_id)
+            )
+            WINDOW series AS (PARTITION BY item_id, shop_id {earlier}),
+                   item AS (PARTITION BY item_id {earlier}),
+                   same_category AS (PARTITION BY is_known, category_name {earlier})
+        )
+        WHERE actual IS NULL
+    )"""
+
+
 SCORED_FEATURES = scored("features")
 
 CATEGORIZED_FORECASTS = """(

@@ -179,6 +179,21 @@ KEYED_ACTUALS = Table(
     },
 )
 
+# The price plan. A higher ``price_id`` corrects a lower one of the same item, shop and month.
+SHELF_PRICES = Table(
+    "shelf_prices",
+    {
+        "price_id": "bigint",
+        "item_id": "bigint",
+        "shop_id": "bigint",
+        "price_month": "date",
+        "list_price": "double",
+        "sale_price": "double",
+        "promo_days": "int",
+        "on_sale_since": "date",
+    },
+)
+
 MODEL_LEAVES = Table(
     "model_leaves",
     {

@@ -92,11 +92,16 @@ BROKEN_SHOP_LINES = [
 
 def write_odd_snapshot(folder: Path, seed: int = 0, empty: bool = False) -> str:
     """Write all tables to ``folder``. A Spark session must be running."""
-    for name, rows in _odd_rows(random.Random(seed)).items():
+    tables = _odd_rows(random.Random(seed))
+    return write_snapshot(folder, {name: [] for name in tables} if empty else tables)
+
+
+def write_snapshot(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    for name, rows in tables.items():
         table = getattr(schemas, name.upper())
         fields = StructType.fromDDL(table.schema or FEATURE_SCHEMA)
         schema = to_arrow_schema(StructType([f for f in fields if f.name not in ("city", "rmse")]))
-        records = [] if empty else [dict(zip(schema.names, row, strict=True)) for row in rows]
+        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return str(folder)
 
@@ -217,4 +222,10 @@ def _odd_rows(chance: random.Random) -> dict[str, list[tuple]]:
             for n in range(120)
         ],
         "submissions": posts + chance.choices(posts, k=40) + posts[-1:] * 60,
+        "shelf_prices": [
+            (n, *pair(99), pick([*MONTHS[7:], date(2026, 1, 20), date(2026, 2, 1)]))
+            + (number(None, math.nan), number(None, math.nan, 0.0, math.inf))
+            + (pick([None, 0, 7]), pick([None, *MONTHS]))
+            for n in range(500)
+        ],
     }

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from shelfcast.frames import local_frame
 from shelfcast.operators import history
-from tests.builders import APR, FEB, JAN, MAR, sorted_rows
+from shelfcast.schemas import SHELF_PRICES
+from tests.builders import APR, FEB, JAN, MAR, counting_passes, sorted_rows
 
 SCHEMA = "item_id bigint, shop_id bigint, forecast_month date, predicted double, actual double"
 
@@ -54,3 +56,37 @@ def test_the_expected_error_rests_on_the_narrowest_basis_with_enough_evidence(sp
         (2, 0, 4.0, "category"),
         (3, 0, None, None),
     ]
+
+
+def test_an_estimate_looks_only_at_earlier_months_and_keeps_unknown_items(spark, chain):
+    mid_march = date(2024, 3, 15)
+    rows = [(1, 0, JAN, 0.0, 2.0), (1, 0, MAR, 0.0, 50.0), (1, 0, APR, 0.0, 90.0)]
+    rows += [(4, 0, JAN, 0.0, 6.0), (98, 0, JAN, 0.0, 7.0)]
+    rows += [(item, 2, mid_march, 0.0, None) for item in (1, 98, 99)] + [(1, 2, JAN, 0.0, None)]
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    forecasts, passes = counting_passes(local_frame(spark, numbered, f"forecast_id long, {SCHEMA}"))
+    estimates = history.expected_errors(forecasts, chain.products, min_evidence=1)
+    assert sorted_rows(estimates, "item_id", "forecast_month", "expected_error", "basis") == [
+        (1, JAN, None, None),
+        (1, mid_march, 2.0, "item"),
+        (98, mid_march, 7.0, "item"),
+        (99, mid_march, None, None),
+    ]
+    assert passes() == 2
+
+
+def test_planned_features_follow_the_latest_price_of_the_calendar_month(spark, chain):
+    prices = [
+        (1, 1, 0, FEB, 9.0, 8.0, 0, JAN),
+        (2, 1, 0, MAR, 9.0, 9.0, 0, JAN),
+        (3, 1, 0, date(2024, 3, 20), 7.0, 4.0, None, date(2023, 12, 31)),
+        (4, 1, 2, FEB, 9.0, 0.0, 0, None),
+        (5, 1, 2, MAR, math.nan, 5.0, 3, None),
+        (6, 3, 2, FEB, 1.0, 1.0, 0, JAN),
+        (7, 3, 2, APR, 1.0, 1.0, 0, JAN),
+    ]
+    plan = local_frame(spark, prices, SHELF_PRICES.schema)
+    assert sorted_rows(history.planned_features(chain.forecasts, plan, MAR)) == [
+        (MAR, 1, 0, 3, 3, 16.0, 8.0, None, None, 16.0, 7.0, 0.5, None),
+        (MAR, 1, 2, 3, None, None, None, None, None, 16.0, None, None, 3),
+    ]
