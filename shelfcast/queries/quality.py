@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.frames import union_all
-from shelfcast.operators import keys, quality
+from shelfcast.operators import drift, keys, quality
 from shelfcast.operators.feedback import without_copies
 from shelfcast.plans import audit
 from shelfcast.queries.sql_parts import FEATURE_NAMES, KNOWN_ITEM, KNOWN_SHOP, stored_value
@@ -159,3 +159,35 @@ FEATURE_PROFILE_SQL = " UNION ALL ".join(
     """
     for name in FEATURE_NAMES
 )
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input of every later batch has moved from the first batch."""
+    return drift.feature_drift(Snapshot(spark, data_dir).read(FEATURES))
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH cells AS (
+    SELECT forecast_month, unnest({list(FEATURE_NAMES)}) AS feature_name,
+           unnest([{", ".join(FEATURE_NAMES)}]::DOUBLE[]) AS x,
+           (SELECT min(forecast_month) FROM features) AS baseline_month
+    FROM features
+), compared AS (
+    SELECT later AS forecast_month, feature_name, baseline_month, x,
+           cells.forecast_month = later AS is_later, coalesce(isnan(x), true)::INT AS is_missing
+    FROM cells JOIN (SELECT DISTINCT forecast_month AS later FROM features)
+      ON later > baseline_month AND cells.forecast_month IN (later, baseline_month)
+), running AS (
+    SELECT *, count(*) FILTER (isfinite(x) AND is_later) OVER whole AS n_ours,
+           count(*) FILTER (isfinite(x) AND NOT is_later) OVER whole AS n_theirs,
+           count(*) FILTER (isfinite(x) AND is_later) OVER (whole ORDER BY x) AS ours,
+           count(*) FILTER (isfinite(x) AND NOT is_later) OVER (whole ORDER BY x) AS theirs
+    FROM compared WINDOW whole AS (PARTITION BY forecast_month, feature_name)
+)
+SELECT forecast_month, feature_name, baseline_month, n_theirs AS n_baseline, n_ours AS n_values,
+       max(abs(ours / nullif(n_ours, 0) - theirs / nullif(n_theirs, 0))) AS distance,
+       avg(is_missing) FILTER (NOT is_later) AS baseline_missing_share,
+       avg(is_missing) FILTER (is_later) AS missing_share
+FROM running
+GROUP BY ALL
+"""
