@@ -49,7 +49,8 @@ def find_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK, level: in
         return materialize(_unite_per_task(links.coalesce(1), level))
 
     # Ranges keep a node's links together, yet cut those of a hub into several tasks.
-    forests = materialize(_unite_per_task(links.repartitionByRange(n_tasks, "left", "right"), level))
+    shares = links.repartitionByRange(n_tasks, "left", "right")
+    forests = materialize(_unite_per_task(shares, level))
     chosen = materialize(forests.groupBy("id").agg(F.min("root").alias("chosen")))
     disputes = forests.join(chosen, "id").where(F.col("root") != F.col("chosen"))
     between_roots = disputes.select("chosen", "root").toDF("left", "right").distinct()

@@ -57,7 +57,7 @@ class PartEnum:
         return shingle_set(hash_words(text.encode().lower().split()), self.shingle_words)
 
     def describe(self, text: str) -> tuple[int, bytes, int, list[int]]:
-        """The set's size and digest, its number of signatures, and how many it can spare by band."""
+        """The set's size and digest, its number of signatures, and its spare ones by band."""
         shingles = self.shingles(text)
         n_keys, spare = 0, [0, 0]
         for band in self.bands(len(shingles)):

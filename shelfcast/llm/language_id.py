@@ -64,7 +64,7 @@ class LanguageModel:
 
 
 def letter_ngrams(text: str) -> np.ndarray:
-    """Hashes of the lower-cased text's n-grams from 2 up, each run of non-letters being one space."""
+    """Hashes of the lower-cased n-grams from length 2 on; a run of non-letters is one space."""
     codes = code_points(f" {text.lower()} ")
     is_letter = np.strings.isalpha(codes.view("U1"))
     kept = is_letter.copy()

@@ -72,14 +72,16 @@ SENTENCES = {
     "any_later": r"or at your option any later version",
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": r"this permission notice shall be included in all copies",
-    "isc_grant": r"permission to use copy modify and( or)? distribute this software for any purpose",
+    "isc_grant": r"permission to use copy modify and( or)? distribute this software for any",
     "as_is": r"\bprovided (by .{1,80} )?as is\b.{1,60}\bwarrant",
     "bsd_grant": r"redistribution and use in source and binary forms with or without modification",
     "bsd_source": r"redistributions of source code must retain the above copyright notice",
     "bsd_binary": r"redistributions in binary form must reproduce the above copyright notice",
     "bsd_endorse": r"be used to endorse or promote products derived from this software without",
     "unlicense": r"free and unencumbered software released into the public domain",
-    "public_domain": r"(?<!not )(?<!software )\b(dedicated to|released into|placed in) the public domain",
+    "public_domain": (
+        r"(?<!not )(?<!software )\b(dedicated to|released into|placed in) the public domain"
+    ),
 }
 
 

@@ -142,7 +142,8 @@ def _surviving_lines(
         .where(F.col("text") != "")
         .withColumn("id", F.xxhash64("text"))
     )
-    firsts = materialize(lines.groupBy("id").agg(F.min(F.struct("document", "position")).alias("at")))
+    place = F.struct("document", "position")
+    firsts = materialize(lines.groupBy("id").agg(F.min(place).alias("at")))
     texts = lines.select("id", "text")
     buckets = shared_buckets(texts, scheme.postings, firsts.count() * scheme.n_bands)
     links = verified_links(buckets, texts, scheme.shingles, similarity, block_weight)
@@ -163,7 +164,7 @@ def _lines() -> Column:
 
 
 def _trimmed(line: Column) -> Column:
-    """Trimming a set of characters walks the whole line, so only lines that need it pay for that."""
+    """Trimming a set of characters walks the whole line, so only padded lines pay for it."""
     is_padded = reduce(or_, (line.startswith(pad) | line.endswith(pad) for pad in PADDING))
     return F.when(is_padded, F.trim(line, F.lit(PADDING))).otherwise(line)
 

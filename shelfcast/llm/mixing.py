@@ -70,10 +70,11 @@ def train_domain_model(
     domains = tuple(sorted(totals))
 
     def frequency(domain: str) -> Column:
-        return F.sum(F.when(F.col("domain") == domain, F.col("count")).otherwise(0)) / totals[domain]
+        in_domain = F.when(F.col("domain") == domain, F.col("count")).otherwise(0)
+        return F.sum(in_domain) / totals[domain]
 
     overall = F.aggregate("frequencies", F.lit(0.0), lambda a, b: a + b) / max(len(domains), 1)
-    weights = F.transform("frequencies", lambda own: F.log((1 - SMOOTHING) * own + SMOOTHING * overall))
+    weights = F.transform("frequencies", lambda own: F.log(own + SMOOTHING * (overall - own)))
     frequencies = F.array(*map(frequency, domains)).cast("array<double>")
     by_bucket = counts.groupBy("bucket").agg(frequencies.alias("frequencies"))
     return DomainModel(domains, by_bucket.select("bucket", weights.alias("weights")))
@@ -129,7 +130,8 @@ def fit_mixture(
 
     by_domain = F.map_from_arrays(columns.constant_array(model.domains, "string"), "posteriors")
     copies = F.floor(F.col("rate") + columns.uniform(F.col("doc_id"), F.lit(seed))).cast("int")
-    rates = members.withColumn("rate", rate).withColumns({"posteriors": by_domain, "copies": copies})
+    rated = members.withColumn("rate", rate)
+    rates = rated.withColumns({"posteriors": by_domain, "copies": copies})
     mixture = Mixture(rates, dict(zip(model.domains, targets)), dict(zip(model.domains, expected)))
     log.info("Tokens wanted: %s; expected: %s", mixture.target_tokens, mixture.expected_tokens)
     return mixture

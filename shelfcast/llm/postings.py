@@ -141,5 +141,6 @@ def _crowded(postings: _Postings) -> pa.RecordBatch:
 
 
 def _bucket_rows(postings: _Postings, sizes: np.ndarray, first_ids: np.ndarray) -> pa.RecordBatch:
+    keys, ids = postings
     pivots = pa.array(first_ids, mask=sizes == CROWD)
-    return pa.record_batch([postings.ids, sizes, postings.keys, pivots], "id size key pivot".split())
+    return pa.record_batch({"id": ids, "size": sizes, "key": keys, "pivot": pivots})

@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def language_mixture(docs: DataFrame) -> mixing.Mixture:
-    """Rates that reach ``LANGUAGE_WEIGHTS``; the rows that name their language teach the domains."""
+    """Rates that reach ``LANGUAGE_WEIGHTS``; rows that name their language teach the domains."""
     labelled = docs.select("doc_id", "text", F.col("lang").alias("domain"))
     return mixing.fit_mixture(docs, mixing.train_domain_model(labelled), LANGUAGE_WEIGHTS)
 
@@ -75,7 +75,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 16 shards of nearly equal bytes, with a checksum of what lies there."""
+    """Each document's place in 16 shards of nearly equal bytes, with the stored text's checksum."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return sharding.shard_documents(docs, N_SHARDS).select(
         "doc_id",
@@ -103,7 +103,8 @@ WITH RECURSIVE words AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(w) - 3, 1) + 1), lambda i: array_to_string(w[i:i + 3], ' '))) AS shingle
+        range(1, greatest(len(w) - 3, 1) + 1), lambda i: array_to_string(w[i:i + 3], ' ')
+    )) AS shingle
     FROM words WHERE len(w) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
@@ -135,7 +136,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the generic kinds."""
+    """Each document's secrets as ``kind:start:end``; generic kinds are counted and digested."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -160,7 +161,8 @@ WITH words AS (
           UNION SELECT true, item_id, text FROM benchmark)
 ), shingles AS (
     SELECT DISTINCT is_item, id, md5(text) AS version, unnest(list_transform(
-        range(1, greatest(len(w) - 4, 1) + 1), lambda i: array_to_string(w[i:i + 4], ' '))) AS shingle
+        range(1, greatest(len(w) - 4, 1) + 1), lambda i: array_to_string(w[i:i + 4], ' ')
+    )) AS shingle
     FROM words WHERE len(w) > 0
 ), items AS (
     SELECT id, version, shingle, count(*) OVER (PARTITION BY id, version) AS n
@@ -182,7 +184,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and how much of the best match."""
     docs = read_table(spark, data_dir, "documents")
     found = find_benchmark_items(docs, read_table(spark, data_dir, "benchmark"))
-    per_doc = found.groupBy("doc_id").agg(F.count("*").alias("n"), F.max("containment").alias("best"))
+    figures = F.count("*").alias("n"), F.max("containment").alias("best")
+    per_doc = found.groupBy("doc_id").agg(*figures)
     return (
         docs.select("doc_id")
         .join(per_doc, "doc_id", "left")

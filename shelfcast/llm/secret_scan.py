@@ -17,7 +17,7 @@ from shelfcast.scratch import keeps_only_result, materialize
 
 @dataclass(frozen=True)
 class SecretRule:
-    """Matches are leftmost and do not overlap. Then those whose ``group`` is too short are dropped."""
+    """Matches are leftmost and do not overlap. Those whose ``group`` is too short then go."""
 
     kind: str
     pattern: str
@@ -47,7 +47,7 @@ GENERIC_RULES = (
 
 # Publicly documented formats of keys and tokens.
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY( BLOCK)?-----[A-Za-z0-9+/=\r\n]*"),
+    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY( BLOCK)?-----[\w+/=\r\n]*"),
     SecretRule("github_token", r"\b(gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{22,})"),
     SecretRule("gitlab_token", r"\bglpat-[\w-]{20,}"),
     SecretRule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),

@@ -71,7 +71,7 @@ class KdTree:
         return F.array(*(position(n, *limits) for n, limits in enumerate(self.ranges)))
 
     def descend(self, points: DataFrame, levels: int) -> DataFrame:
-        """Add each point's node: the shards from ``first`` to before ``end``, parted at ``split``."""
+        """Add each point's node: shards from ``first`` to before ``end``, parted at ``split``."""
         dimensions = columns.constant_array(self.dimensions, "int")
         cuts = columns.constant_array(self.cuts, "bigint")
 
@@ -86,7 +86,8 @@ class KdTree:
 
         root = node(F.lit(0), F.lit(len(self.cuts)))
         reached = F.aggregate(F.array_repeat(F.lit(0), levels), root, child)
-        return points.withColumn("positions", self.positions()).select("*", F.inline(F.array(reached)))
+        placed = points.withColumn("positions", self.positions())
+        return placed.select("*", F.inline(F.array(reached)))
 
 
 def shard_documents(
@@ -158,7 +159,7 @@ def _grow_tree(points: DataFrame, n_dims: int, n_shards: int | None, target_byte
 
 @dataclass(frozen=True)
 class _Median:
-    """A cut is known to lie from ``low`` to ``high`` and should leave ``wanted`` bytes of that left."""
+    """A cut lies from ``low`` to ``high``, after ``wanted`` of the bytes in that range."""
 
     low: int
     high: int

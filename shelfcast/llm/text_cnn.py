@@ -79,7 +79,8 @@ class TextCnn:
         squares = {name: np.full_like(values, 1e-2) for name, values in vars(model).items()}
         for _ in range(max(MIN_STEPS, EPOCHS * len(texts) // BATCH_SIZE)):
             batch = random.integers(len(texts), size=BATCH_SIZE)
-            for name, (at, slope) in model.gradients([texts[n] for n in batch], labels[batch]).items():
+            gradients = model.gradients([texts[n] for n in batch], labels[batch])
+            for name, (at, slope) in gradients.items():
                 rate = EMBEDDING_RATE if name == "embeddings" else LEARNING_RATE
                 squares[name][at] += slope**2
                 getattr(model, name)[at] -= rate * slope / np.sqrt(squares[name][at])
@@ -101,7 +102,8 @@ class TextCnn:
         errors = (belief - deserved) / len(texts)
         at_peaks = errors[:, None] * self.output * (hidden > 0)
         words = self.embeddings[windows].sum(axis=1)
-        at_words = at_peaks[:, None, None, :, None] * self.filters * (windows != _PADDING)[..., None]
+        is_word = (windows != _PADDING)[..., None]
+        at_words = at_peaks[:, None, None, :, None] * self.filters * is_word
         buckets, places = np.unique(windows, return_inverse=True)
         at_buckets = np.zeros((len(buckets), EMBEDDING_SIZE))
         np.add.at(at_buckets, places.ravel(), at_words.reshape(-1, EMBEDDING_SIZE))
@@ -123,7 +125,8 @@ class TextCnn:
             responses = sum(tap @ words[n : n + n_windows].T for n, tap in enumerate(self.filters))
             best = responses.argmax(axis=1)
             highest = responses[np.arange(_N_FILTERS), best]
-            places, peaks = np.where(highest > peaks, start + best, places), np.maximum(peaks, highest)
+            places = np.where(highest > peaks, start + best, places)
+            peaks = np.maximum(peaks, highest)
         return peaks, text[:, places + np.arange(_MAX_WIDTH)[:, None]]
 
     @classmethod
@@ -150,7 +153,7 @@ class TextCnn:
 
 
 def _association(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Per bucket, by how much the share of positives among its texts surely exceeds the overall one.
+    """Per bucket, how far the share of positives among its texts surely exceeds that of all.
 
     "Surely" is the lower end of the Wilson interval, so a word seen a few times counts for little.
     """

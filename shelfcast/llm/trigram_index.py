@@ -73,10 +73,10 @@ def build_index(docs: DataFrame, only: Collection[int] | None = None) -> DataFra
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_indexed = np.full(1 << 24, wanted is None)
         is_indexed[wanted or []] = True
-        rows = rows_of(batches)
-        for segment in in_chunks(rows, lambda r: len(r[2]) + CHARACTERS_PER_ROW, SEGMENT_CHARACTERS):
+        for segment in in_chunks(rows_of(batches), _segment_share, SEGMENT_CHARACTERS):
             row_numbers, ids, texts = zip(*segment)
-            found = [distinct(codes[is_indexed.take(codes)]) for codes in map(_trigram_codes, texts)]
+            by_text = map(_trigram_codes, texts)
+            found = [distinct(codes[is_indexed.take(codes)]) for codes in by_text]
             yield _invert(row_numbers[0], np.array(ids, np.int64), found)
 
     identified = docs.where(F.col("doc_id").isNotNull())
@@ -107,6 +107,10 @@ def needed_trigrams(queries: Iterable[Query]) -> set[int]:
     return set().union(*(query.trigrams() for query in queries))
 
 
+def _segment_share(row: tuple[int, int, str]) -> int:
+    return len(row[-1]) + CHARACTERS_PER_ROW
+
+
 def _trigram_codes(text: str | bytes) -> np.ndarray:
     content = text.encode() if isinstance(text, str) else text
     octets = np.frombuffer(content.lower(), np.uint8).astype(np.int32)

@@ -10,8 +10,8 @@ crowded buckets go through three more steps, none of which loses a link:
 1. They are bucketed again by their rarest shingles, so many that two similar texts must share one.
    A crowd that has only a passage in common falls apart here.
 2. What stays crowded is cut into blocks. If those are many, rounds of linear cost contract them:
-   each component sends a few delegates, delegates with a key in common share blocks, and every block
-   is a tile. Any number of near copies thus becomes one component.
+   each component sends a few delegates, delegates with a key in common share blocks, and each
+   block is a tile. Any number of near copies thus becomes one component.
 3. Two blocks meet in a tile wherever they share a bucket without lying in one component. So only
    texts that are nearly alike, but not alike enough, cost more than linear work.
 """
@@ -74,7 +74,8 @@ def verified_links(
         return compare(stars)
 
     texts = crowded.select("id", "text")
-    candidates = _candidates(_rarest_shingles(texts, set_of, threshold, n_bytes), texts, block_weight)
+    finer_buckets = _rarest_shingles(texts, set_of, threshold, n_bytes)
+    candidates = _candidates(finer_buckets, texts, block_weight)
     links = compare(stars.union(candidates.withColumn("tile", F.explode("pivots"))))
     crowded, n_rows, _, total_weight = _crowd(candidates.withColumn("component", F.col("id")))
     if not n_rows:
@@ -164,11 +165,12 @@ def _crowd(candidates: DataFrame) -> tuple[DataFrame, int, int, int]:
 def _rarest_shingles(
     texts: DataFrame, set_of: SetFunction, threshold: Fraction, n_bytes: int
 ) -> DataFrame:
-    """Buckets of single shingles. Of the n that a text must share, it gives up the n - 1 commonest."""
+    """Buckets of single shingles. A text that must share n gives up its n - 1 commonest."""
     buckets = shared_buckets(texts, lambda some: as_postings(list(map(set_of, some))), n_bytes)
     n_shared = per_row(lambda text: math.ceil(len(set_of(text)) * threshold), "int", F.col("text"))
     needs = texts.select("id", n_shared.alias("n")).groupBy("id").agg(F.min("n").alias("n"))
-    rarest = F.slice(F.sort_array("buckets", asc=False), F.greatest("n", F.lit(1)), F.size("buckets"))
+    commonest_first = F.sort_array("buckets", asc=False)
+    rarest = F.slice(commonest_first, F.greatest("n", F.lit(1)), F.size("buckets"))
     return buckets.join(needs, "id").select("id", rarest.alias("buckets"))
 
 
@@ -186,7 +188,7 @@ def _heavy_groups(rows: DataFrame, group: str, block_weight: int) -> DataFrame:
 
 
 def _in_blocks(rows: DataFrame, block_weight: int) -> DataFrame:
-    """Add ``block``. A heavy ``family`` is salted over blocks of its own; light ones share theirs."""
+    """Add ``block``. A heavy ``family`` is salted over blocks of its own; light ones share."""
     heavy = _heavy_groups(rows, "family", block_weight)
     signed = rows.select("weight").union(heavy.select(-F.col("group_weight")))
     n_shared = signed.agg(F.sum("weight")).first()[0] // block_weight + 1

@@ -36,7 +36,8 @@ def test_the_share_of_known_ngrams_equals_that_of_exact_sets(spark):
 def test_a_nearly_full_filter_does_not_win_by_false_positives(model):
     crowded = (np.random.default_rng(0).random(model.planes.shape) < 0.97).astype(np.uint8) << 3
     rates = np.append(model.false_positive_rates, 0.97**3)
-    with_crowded = language_id.LanguageModel((*model.languages, "xx"), model.planes | crowded, rates)
+    languages = (*model.languages, "xx")
+    with_crowded = language_id.LanguageModel(languages, model.planes | crowded, rates)
     assert with_crowded.identify(f"{prose(400, 1, 'de')} {prose(200, 1, 'fr')}")[0] == "de"
 
 

@@ -13,7 +13,7 @@ from tests.llm.corpora import DOCUMENTS, documents, prose, with_clashing_columns
 OWNER = "Copyright (c) 2020 Made-up Owner. All rights reserved."
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this."
-MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies."
+MIT_NOTICE = "The copyright notice and this permission notice shall be included in all copies."
 BSD_TWO = (
     "Redistribution and use in source and binary forms, with or without modification, are "
     "permitted provided that: 1. Redistributions of source code must retain the above copyright "
@@ -34,7 +34,7 @@ CASES = [
     ("It is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"),
     ("Distributed under GPLv2 or later", ["GPL-2.0-or-later"], "copyleft"),
     ("// SPDX-License-Identifier: BSD-3-Clause", ["BSD-3-Clause"], "permissive"),
-    ("This is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "copyleft"),
+    ("Subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "copyleft"),
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC"], "restricted"),
     ("Available under a Creative Commons Attribution-ShareAlike 4.0", ["CC-BY-SA"], "copyleft"),
     ("This work is dedicated to the public domain.", ["Public-Domain"], "public_domain"),
@@ -44,7 +44,7 @@ CASES = [
     (f"{OWNER} {BSD_TWO} {BSD_THIRD} {AS_IS}", ["BSD-3-Clause"], "permissive"),
     (GNU_GRANT.format("Lesser ", "version 2.1"), ["LGPL-2.1"], "copyleft"),
     (
-        GNU_GRANT.format("", "either version 3 of the License, or (at your option) any later version"),
+        GNU_GRANT.format("", "either version 3, or (at your option) any later version"),
         ["GPL-3.0-or-later"],
         "copyleft",
     ),
@@ -78,7 +78,8 @@ def test_odd_rows_and_clashing_columns(spark, no_docs):
     at_the_end = f"{prose(200_000, 1)}\n{CASES[0][0]}"
     rows = [(1, None, None), (2, "", None), *[(None, at_the_end, None)] * 2]
     found = scan_licenses(with_clashing_columns(local_frame(spark, rows, DOCUMENTS)))
-    assert sorted_rows(found, "doc_id", "sentence_ids", "licenses", "license_category", "found") == [
+    added = ("sentence_ids", "licenses", "license_category")
+    assert sorted_rows(found, "doc_id", *added, "found") == [
         (1, [], [], "none", "mine"),
         (2, [], [], "none", "mine"),
         *[(None, ["under_mit"], ["MIT"], "permissive", "mine")] * 2,

@@ -40,7 +40,9 @@ def test_unlabelled_documents_are_mixed_to_the_targets(spark, model):
 
 
 def test_a_mixed_document_belongs_to_both_domains_and_gets_a_rate_between_theirs(spark):
-    labelled = local_frame(spark, [(1, "a", "x"), (2, "b", "y")], "doc_id int, text string, domain string")
+    labelled = local_frame(
+        spark, [(1, "a", "x"), (2, "b", "y")], "doc_id int, text string, domain string"
+    )
     docs = documents(spark, ["a " * 20, "b " * 20, "a b " * 10])
     mixture = fit_mixture(docs, train_domain_model(labelled), {"x": 3, "y": 1})
     only_x, only_y, both = sorted(mixture.rates.collect())

@@ -58,8 +58,8 @@ def test_every_match_satisfies_the_patterns_trigram_query(pattern, data):
 
 
 def test_only_the_hex_rule_needs_a_full_scan():
-    queries_by_kind = {rule.kind: trigram_query(rule.regex) for rule in RULES}
-    assert [kind for kind, query in queries_by_kind.items() if passes(query, prose(99, 1))] == ["hex"]
+    by_kind = {rule.kind: trigram_query(rule.regex) for rule in RULES}
+    assert [kind for kind, query in by_kind.items() if passes(query, prose(99, 1))] == ["hex"]
 
 
 def test_a_full_index_answers_queries_that_it_was_not_built_for(spark, monkeypatch):

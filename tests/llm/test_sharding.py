@@ -33,7 +33,8 @@ def test_shards_are_even_although_a_third_of_the_rows_are_one_text(spark):
     rows = [row for rows in shards.values() for row in rows]
     assert sorted(shards) == list(range(11))
     assert sorted(row.doc_id for row in rows) == list(range(3000))
-    assert all(size_of(own) == pytest.approx(size_of(rows) / 11, rel=0.02) for own in shards.values())
+    even_share = pytest.approx(size_of(rows) / 11, rel=0.02)
+    assert all(size_of(own) == even_share for own in shards.values())
     assert all(own == sorted(own, key=lambda row: row.doc_id) for own in shards.values())
     shard_of = {row.doc_id: row.shard for row in rows}
     assert all(shard_of[n] == shard_of[n + 1000] for n in range(1000))
@@ -43,7 +44,12 @@ def test_each_cut_is_at_the_median_of_the_widest_dimension(spark):
     grid = spark.range(64).selectExpr("id AS doc_id", "'123' AS text", "id % 8 AS x", "id div 8 y")
     sharded = shard_documents(grid.repartition(5), target_bytes=64, dimensions=["x", "y"])
     boxes = sharded.groupBy("shard").agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"))
-    assert sorted_rows(boxes) == [(0, 0, 3, 0, 3), (1, 0, 3, 4, 7), (2, 4, 7, 0, 3), (3, 4, 7, 4, 7)]
+    assert sorted_rows(boxes) == [
+        (0, 0, 3, 0, 3),
+        (1, 0, 3, 4, 7),
+        (2, 4, 7, 0, 3),
+        (3, 4, 7, 4, 7),
+    ]
 
 
 def test_odd_rows_come_back_from_the_written_shards(spark, tmp_path):
