@@ -55,8 +55,10 @@ def feature_drift(features: DataFrame, baseline: date | str | None = None) -> Da
 
 def _value_counts(features: DataFrame) -> DataFrame:
     """How often each value occurs per batch and feature, so that a common value costs one row."""
-    names = feature_columns(features)
-    numbers = [nan_to_null(F.col(quote_name(name)).try_cast("double")).alias(name) for name in names]
+    numbers = [
+        nan_to_null(F.col(quote_name(name)).try_cast("double")).alias(name)
+        for name in feature_columns(features)
+    ]
     values = features.unpivot(MONTH, numbers, "feature_name", "value")
     return values.groupBy(*COMPARISON, "value").agg(F.count("*").alias("n"))
 

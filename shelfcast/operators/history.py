@@ -147,7 +147,7 @@ def expected_errors(
 
     by_month = forecasts.groupBy(*PAIR, month_no).agg(*metrics.error_sums())
     series = materialize(by_month.select(*PAIR, "month_no", "n_evaluated", "absolute_sum"))
-    # Wrapped in a struct, the catalog's null category joins like any other and unknown items do not.
+    # In a struct, the catalog's null category joins like any other, and unknown items do not.
     categories = products.select("item_id", F.struct("category_name").alias("category"))
     items = materialize(
         series.groupBy("item_id", "month_no").agg(*sums).join(categories, "item_id", "left")

@@ -185,7 +185,8 @@ WITH merged AS (
 ), lags AS (
     SELECT item_id, shop_id,
            avg(actual) FILTER (age = 1) AS units_lag_1, avg(actual) FILTER (age = 2) AS units_lag_2,
-           avg(actual) FILTER (age = 3) AS units_lag_3, avg(actual) FILTER (age = 12) AS units_lag_12
+           avg(actual) FILTER (age = 3) AS units_lag_3,
+           avg(actual) FILTER (age = 12) AS units_lag_12
     FROM merged GROUP BY item_id, shop_id
 ), prices AS (
     SELECT *, date_diff('month', price_month, DATE '{DEFAULT_MONTH}') AS age FROM shelf_prices

@@ -59,7 +59,7 @@ def test_a_month_is_scored_clipped_measured_and_replaced(store, tmp_path, caplog
 
 
 @pytest.mark.parametrize(("units", "actuals"), [(("", ""), [None, None]), (("NA", "2"), [None, 2])])
-def test_missing_sales_never_make_another_column_the_target(catalog_store, tmp_path, units, actuals):
+def test_missing_sales_never_move_the_target(catalog_store, tmp_path, units, actuals):
     truth = "counted_by,units,returned_units\na,{},3\nb,{},4\n".format(*units)
     run = publish(catalog_store, tmp_path, HEADER + "1,0,1\n1,0,2\n", truth)
     assert run.target_column == "units"

@@ -143,7 +143,8 @@ def test_a_second_stream_keeps_the_predictions_of_the_first(catalog_store, tmp_p
     for number, month in enumerate([JAN, FEB]):
         inbox = Inbox(catalog_store, tmp_path / str(month), schema, job)
         inbox.deliver((number, month, 1, 0, 1.0)).run()
-    assert sorted_rows(catalog_store.read(scoring.PREDICTIONS), "forecast_month") == [(JAN,), (FEB,)]
+    predictions = catalog_store.read(scoring.PREDICTIONS)
+    assert sorted_rows(predictions, "forecast_month") == [(JAN,), (FEB,)]
 
 
 def test_an_increment_names_its_days_and_shops_to_the_scans(spark, store, capsys):

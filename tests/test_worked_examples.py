@@ -41,7 +41,12 @@ def feature_row(row_pos, month, item_id, shop_id, lag, price):
 
 TABLES = {
     "shops": [(0, "North Mall"), (1, "North Gate"), (2, " Outlet")],
-    "products": [(1, "Go", 1, GAMES), (2, "Go", 1, GAMES), (3, "ant", None, None), (4, "Zip", 2, "DIY")],
+    "products": [
+        (1, "Go", 1, GAMES),
+        (2, "Go", 1, GAMES),
+        (3, "ant", None, None),
+        (4, "Zip", 2, "DIY"),
+    ],
     "forecasts": [
         (1, 1, 0, JUL, 2, 3, None, None),
         (2, 1, 0, SEP, 4, 7, None, None),
@@ -94,7 +99,10 @@ TABLES = {
         (2, "b.csv", 5, "", None, None),
         (3, "b.csv", None, " ", None, None),
     ],
-    "submissions": [post(1), post(3, item_id=97, comment_text=None)] * 2 + [post(2, author="é" * 201)],
+    "submissions": [
+        *[post(1), post(3, item_id=97, comment_text=None)] * 2,
+        post(2, author="é" * 201),
+    ],
 }
 
 RESULTS = {
@@ -241,6 +249,6 @@ def tiny_dir(spark, tmp_path_factory) -> str:
 @pytest.mark.parametrize("query", RESULTS, ids=lambda query: query.__name__)
 def test_query_gives_the_result_worked_out_by_hand(spark, tiny_dir, query):
     def rounded(rows) -> Counter:
-        return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in rows)
+        return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows)
 
     assert rounded(query(spark, tiny_dir).collect()) == rounded(RESULTS[query])
