@@ -152,7 +152,9 @@ def similar_groups(
     originals = columns.rows_except(texts.where(F.col("id").isNotNull()), "id", skipped)
     n_keys = firsts.agg(F.sum("n_keys")).first()[0] or 0
     buckets = _without_spare(shared_buckets(originals, scheme.postings, n_keys), firsts)
-    links = verified_links(buckets, texts, scheme.shingles, scheme.threshold, block_weight)
+    links = verified_links(
+        buckets, texts, scheme.shingles, scheme.threshold, block_weight, sift=True
+    )
 
     components = connected_components(links.union(copy_links))
     return sets.join(components, "id", "left").select(

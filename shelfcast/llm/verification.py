@@ -7,8 +7,8 @@ returns only a spanning forest.
 A bucket that is not crowded goes whole to the tile of its pivot, which settles it. The texts in
 crowded buckets go through three more steps, none of which loses a link:
 
-1. They are bucketed again by their rarest shingles, so many that two similar texts must share one.
-   A crowd that has only a passage in common falls apart here.
+1. Optionally they are sifted: bucketed again by their rarest shingles, so many that two similar
+   texts must share one. A crowd that has only a passage in common falls apart here.
 2. What stays crowded is cut into blocks. If those are many, rounds of linear cost contract them:
    each component sends a few delegates, delegates with a key in common share blocks, and each
    block is a tile. Any number of near copies thus becomes one component.
@@ -57,30 +57,31 @@ def verified_links(
     set_of: SetFunction,
     threshold: Fraction,
     block_weight: int = BLOCK_WEIGHT,
+    sift: bool = False,
 ) -> DataFrame:
     """Links (``left``, ``right``) that connect all similar texts that share a bucket.
 
     ``buckets`` is as ``shared_buckets`` returns it, and ``texts`` has ``id`` and ``text``. Both are
-    read once. Every link joins two texts that reach ``threshold``.
+    read once. Every link joins two texts that reach ``threshold``. It pays to ``sift`` crowds if
+    most shingles are rare, as those of words are and those of characters are not.
     """
 
     def compare(tiles: DataFrame) -> DataFrame:
         return materialize(_compare_in_tiles(tiles, set_of, threshold))
 
-    candidates = _candidates(buckets, texts, block_weight)
-    stars = candidates.withColumn("tile", F.explode("pivots"))
-    crowded, n_rows, n_bytes, _ = _crowd(candidates)
-    if not n_rows:
-        return compare(stars)
-
-    texts = crowded.select("id", "text")
-    finer_buckets = _rarest_shingles(texts, set_of, threshold, n_bytes)
-    candidates = _candidates(finer_buckets, texts, block_weight)
-    links = compare(stars.union(candidates.withColumn("tile", F.explode("pivots"))))
-    crowded, n_rows, _, total_weight = _crowd(candidates.withColumn("component", F.col("id")))
+    stars, crowded = _stars_and_crowd(buckets, texts, block_weight)
+    if sift and (n_bytes := crowded.agg(F.sum(F.octet_length("text"))).first()[0]):
+        texts = crowded.select("id", "text", F.col("keys").alias("first_keys"))
+        finer_buckets = _rarest_shingles(texts, set_of, threshold, n_bytes)
+        more_stars, crowded = _stars_and_crowd(finer_buckets, texts, block_weight)
+        # Unrelated crowds share single shingles, so the first keys tell them apart better.
+        stars, crowded = stars.union(more_stars), crowded.withColumn("keys", F.col("first_keys"))
+    links = compare(stars)
+    n_rows, total_weight = crowded.agg(F.count("*"), F.sum("weight")).first()
     if not n_rows:
         return links
 
+    crowded = crowded.select("id", "text", "keys", "weight", F.col("id").alias("component"))
     for round_no in range(_rounds_to_contract(n_rows, math.ceil(total_weight / block_weight))):
         delegates = _in_blocks(materialize(_delegates(crowded, round_no)), block_weight)
         links = links.union(compare(delegates.withColumnRenamed("block", "tile")))
@@ -141,8 +142,10 @@ def _compare_in_tiles(rows: DataFrame, set_of: SetFunction, threshold: Fraction)
     return tiles.mapInArrow(compare, "left bigint, right bigint")
 
 
-def _candidates(buckets: DataFrame, texts: DataFrame, block_weight: int) -> DataFrame:
-    """The texts that are in a bucket, with their ``pivots``, crowded ``keys`` and ``weight``."""
+def _stars_and_crowd(
+    buckets: DataFrame, texts: DataFrame, block_weight: int
+) -> tuple[DataFrame, DataFrame]:
+    """Texts in the ``tile`` of each of their pivots, and texts with crowded ``keys`` and weight."""
     crowded = F.filter("buckets", lambda bucket: bucket["pivot"].isNull())
     places = buckets.select(
         "id",
@@ -152,14 +155,9 @@ def _candidates(buckets: DataFrame, texts: DataFrame, block_weight: int) -> Data
     wanted = materialize(places).where(F.size("pivots") + F.size("keys") > 0)
     weight = F.least(F.octet_length("text") + ROW_WEIGHT, F.lit(block_weight // MIN_BLOCK_ROWS))
     fetched = sieve(texts, "id", wanted).distinct().join(wanted, "id")
-    return materialize(fetched.withColumn("weight", weight))
-
-
-def _crowd(candidates: DataFrame) -> tuple[DataFrame, int, int, int]:
-    """The candidates in a crowded bucket, and their number, bytes and weight."""
-    crowded = candidates.where(F.size("keys") > 0)
-    totals = crowded.agg(F.count("*"), F.sum(F.octet_length("text")), F.sum("weight")).first()
-    return crowded, *totals
+    candidates = materialize(fetched.withColumn("weight", weight))
+    stars = candidates.select(F.explode("pivots").alias("tile"), "id", "text")
+    return stars, candidates.where(F.size("keys") > 0)
 
 
 def _rarest_shingles(

@@ -83,9 +83,9 @@ def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
 def test_documents_that_share_only_a_passage_are_hardly_compared(spark, monkeypatch):
     candidates = []
 
-    def measured(buckets, *args):
+    def measured(buckets, *args, **options):
         candidates.append(buckets.where("size(buckets) > 0").count())
-        return verification.verified_links(buckets, *args)
+        return verification.verified_links(buckets, *args, **options)
 
     monkeypatch.setattr(jaccard_join, "verified_links", measured)
     texts = [f"{prose(100, 0)} {prose(200, n)}" for n in range(1, 301)]
