@@ -206,8 +206,8 @@ def publish_by_row(
     with its ``outcome``.
     """
     store.recover()
-    measured, last_id = run_together(
-        store.spark, [lambda: measure_batches(features, truth), lambda: store.last_id(FORECASTS)]
+    measured, (_, last_id) = run_together(
+        store.spark, [lambda: measure_batches(features, truth), lambda: _measure_store(store)]
     )
     sizes = list(_by_month(measured, expected).values())
     predictions = _predict(model, features, truth, sizes)
@@ -242,8 +242,8 @@ def _predict(
 
 
 def _measure_store(store: Store) -> tuple[dict[date, int], int]:
-    """The rows stored per date and the highest forecast id, from one scan."""
-    months = store.forecasts.groupBy(MONTH).agg(F.count("*"), F.max("forecast_id")).collect()
+    """The rows stored per date and the highest forecast id."""
+    months = store.forecast_totals().collect()
     return {month: n for month, n, _ in months}, max((last for *_, last in months), default=0)
 
 

@@ -27,6 +27,12 @@ PENDING_FORECASTS = Table("pending_forecasts", FORECASTS.columns)
 PENDING_MONTHS_FILE = "pending_months.txt"
 END_OF_LIST = ";"
 
+# With these, Spark answers counts and maxima from Parquet footers without reading any rows.
+FOOTER_SETTINGS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 def apply_defaults(rows: DataFrame, table: Table, now: datetime | None = None) -> DataFrame:
     """Give ``rows`` exactly the table's columns and types.
@@ -106,6 +112,15 @@ class Store(Tables):
         """The highest id in ``table``; 0 if it is empty."""
         return self.read(table).agg(F.coalesce(F.max(table.id_column), F.lit(0))).first()[0]
 
+    def forecast_totals(self) -> DataFrame:
+        """Each date's ``n_rows`` and ``last_id``, from file footers. Recover the store first."""
+        session = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
+        for name, value in FOOTER_SETTINGS.items():
+            session.conf.set(name, value)
+        folder = filesystem.escape_glob(self._folder(FORECASTS))
+        figures = F.count("*").alias("n_rows"), F.max("forecast_id").alias("last_id")
+        return session.read.schema(FORECASTS.schema).parquet(folder).groupBy(MONTH).agg(*figures)
+
     def append(self, table: Table, rows: DataFrame, now: datetime | None = None) -> int:
         """Add ``rows`` as they are, and return how many were written."""
         rows = _in_even_files(apply_defaults(rows, table, now), table.partition_by)

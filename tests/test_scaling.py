@@ -26,7 +26,7 @@ from shelfcast.plans.exports import export_monthly_report
 from shelfcast.queries import scoring
 from shelfcast.schemas import FEATURES, KEYED_ACTUALS, MODEL_LEAVES, PAIR, PAIR_MONTH
 from shelfcast.scratch import materialize
-from tests.builders import FEB, counting_passes, spark_settings
+from tests.builders import FEB, JAN, MAR, counting_passes, spark_settings
 
 JIT_LIMIT_BYTES = 8000
 
@@ -129,6 +129,13 @@ def test_errors_are_summed_per_item_before_any_join(spark, sample, plan_of):
     assert "ReadSchema: struct<item_id:bigint,predicted:double,actual:double>" in plan
 
 
+def test_publishing_learns_the_stored_counts_and_ids_from_footers(store, plan_of):
+    totals = store.forecast_totals()
+    assert "PushedAggregation: [COUNT(*), MAX(forecast_id)]" in plan_of(totals)
+    assert sorted(totals.collect()) == [(JAN, 1, 1), (FEB, 4, 5), (MAR, 1, 6)]
+    assert "parquet" in store.spark.conf.get("spark.sql.sources.useV1SourceList")
+
+
 def test_a_monthly_report_and_a_full_page_read_one_partition(store, plan_of):
     star = store.forecasts, store.products, store.shops
     assert re.search(r"PartitionFilters: .*= 2024-02-01", plan_of(reports.report_rows(*star, FEB)))
