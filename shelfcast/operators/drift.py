@@ -27,7 +27,7 @@ def feature_drift(features: DataFrame, baseline: date | str | None = None) -> Da
     NaN among all rows.
     """
     months = months_of(features)
-    baseline = parse_month(baseline) if baseline else min(months, default=date.min)
+    baseline = parse_month(baseline) if baseline else min(months, default=date.max)
     if months and baseline not in months:
         raise InputError(f"There is no feature batch dated {baseline} to compare with")
     later = [month for month in months if month > baseline]
