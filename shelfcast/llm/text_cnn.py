@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+from numpy.random import Generator
 
 from shelfcast.llm.arrays import code_points, hash_spans
 
@@ -130,13 +131,13 @@ class TextCnn:
         return peaks, text[:, places + np.arange(_MAX_WIDTH)[:, None]]
 
     @classmethod
-    def _initial(cls, texts: Sequence[np.ndarray], labels: np.ndarray, random) -> Self:
+    def _initial(cls, texts: Sequence[np.ndarray], labels: np.ndarray, random: Generator) -> Self:
         """Small random weights, but for one component that says how telling each word is.
 
         Max pooling passes a gradient to few words, so from a purely random start it would take
         many epochs to come across the rare ones that matter.
         """
-        embeddings = random.normal(0, 0.01, (N_BUCKETS, EMBEDDING_SIZE))
+        embeddings = 0.01 * random.standard_normal((N_BUCKETS, EMBEDDING_SIZE), np.float32)
         embeddings[:, 0] = _association(texts, labels)
         embeddings[_PADDING] = 0
         filters = random.normal(0, 0.1, (_MAX_WIDTH, _N_FILTERS, EMBEDDING_SIZE))
@@ -149,7 +150,7 @@ class TextCnn:
             np.full(_N_FILTERS, 1 / _N_FILTERS),
             np.log([prior / (1 - prior)]),
         )
-        return cls(*(part.astype(np.float32) for part in parts))
+        return cls(*(part.astype(np.float32, copy=False) for part in parts))
 
 
 def _association(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
@@ -157,7 +158,7 @@ def _association(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
 
     "Surely" is the lower end of the Wilson interval, so a word seen a few times counts for little.
     """
-    counts = np.zeros((2, N_BUCKETS))
+    counts = np.zeros((2, N_BUCKETS), np.float32)
     for text, label in zip(texts, labels):
         counts[label, text] += 1
     positive, seen, z = counts[1], np.maximum(counts.sum(axis=0), 1), 3.0

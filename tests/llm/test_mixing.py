@@ -57,8 +57,9 @@ def test_rates_stop_at_their_bounds_when_a_target_is_out_of_reach(three_language
     gaps = {d: (expected_tokens(rows, d) - mixture.target_tokens[d]) / supply[d] for d in WEIGHTS}
     slopes = [sum(row.posteriors[name] * gaps[name] for name in WEIGHTS) for row in rows]
     # At the optimum, a rate that the objective still pushes on has reached that bound.
-    assert {row.rate for row, slope in zip(rows, slopes) if slope > 0.05} == {0}
+    assert {row.rate for row, slope in zip(rows, slopes) if slope > 0.05} <= {0}
     assert {row.rate for row, slope in zip(rows, slopes) if slope < -0.05} == {2}
+    assert {row.rate for row in rows if row.posteriors["fr"] < 1e-4} == {0}
     assert mixture.expected_tokens["fr"] < 0.6 * mixture.target_tokens["fr"]
 
 
