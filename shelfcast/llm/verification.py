@@ -4,7 +4,8 @@ Candidate pairs are never listed, since one bucket may hold a third of the corpu
 to *tiles* of bounded weight instead. A tile compares all its texts in one matrix product and
 returns only a spanning forest.
 
-A bucket that is not crowded goes whole to the tile of its pivot, which settles it. The texts in
+A bucket that is not crowded goes whole to the tile of its pivot, which settles it. Such a tile has
+fewer than ``CROWD`` texts for each key of the pivot, whatever the size of the corpus. The texts in
 crowded buckets go through three more steps, none of which loses a link:
 
 1. Optionally they are sifted: bucketed again by their rarest shingles, so many that two similar
@@ -119,7 +120,9 @@ def _roots(sets: Sequence[np.ndarray], threshold: Fraction) -> list[int]:
     # Most tiles hold a few near copies of their first text, and need no matrix.
     if all(map(links_to_first, sets[1:])):
         return [0] * len(sets)
-    return union_find(len(sets), *similar_pairs(sets, threshold)).tolist() if sets[2:] else [0, 1]
+    if len(sets) == 2:
+        return [0, 1]
+    return union_find(len(sets), *similar_pairs(sets, threshold)).tolist()
 
 
 def _reaches(common: np.ndarray | int, both_sizes: np.ndarray | int, threshold: Fraction):
