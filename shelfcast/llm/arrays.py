@@ -8,13 +8,17 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 ROWS_PER_SLICE = 256
 
+# Spark's default lets a batch of texts reach 64 MiB, of which a task holds several copies.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "2m"
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, FIRST_MIXER, SECOND_MIXER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
@@ -99,8 +103,15 @@ def in_chunks[T](items: Iterable[T], size_of: Callable[[T], int], limit: int) ->
         yield chunk
 
 
+def per_batch(rows: DataFrame, function: Callable, returns: str) -> DataFrame:
+    """``mapInArrow`` for rows that may be large."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(function, returns)
+
+
 def per_row(function: Callable[..., Any], returns: str, *inputs: Column) -> Column:
     """``function`` of each row's inputs, which reach Python and come back in Arrow batches."""
+    _limit_batches(SparkSession.active())
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
@@ -110,3 +121,9 @@ def per_row(function: Callable[..., Any], returns: str, *inputs: Column) -> Colu
 
     # The mark only keeps the optimizer from running the function again for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(*inputs)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size, unless its owner has chosen one."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
 from shelfcast.llm import columns
-from shelfcast.llm.arrays import GOLDEN, code_points, in_chunks, per_row, rows_of
+from shelfcast.llm.arrays import GOLDEN, code_points, in_chunks, per_batch, per_row, rows_of
 from shelfcast.scratch import staged
 
 UNDETERMINED = "und"
@@ -36,7 +36,7 @@ HASH_SHIFTS = (0, CELL_BITS, 2 * CELL_BITS)
 # An n-gram is typical of a language that uses it at least this often, compared with the language
 # that uses it most. That keeps quotations and wrong labels out of the filters.
 MIN_RELATIVE_USE = 0.1
-NGRAMS_PER_COUNT = 2_000_000
+NGRAMS_PER_COUNT = 1_000_000
 
 # Row m has the eight bits of the mask m.
 _MASK_BITS = (np.arange(256)[:, None] >> np.arange(8)) & 1
@@ -88,7 +88,7 @@ def train_language_model(
     labelled = docs.select("doc_id", F.col("lang").cast("string"), columns.text())
     sample = columns.sample_per_class(labelled, "lang", max_docs_per_language)
     texts = sample.select("lang", "text").distinct().sortWithinPartitions("lang")
-    partial = texts.mapInArrow(_count_ngrams, "lang string, ngram bigint, n bigint")
+    partial = per_batch(texts, _count_ngrams, "lang string, ngram bigint, n bigint")
     with staged(partial.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))) as counts:
         totals = dict(counts.groupBy("lang").sum("n").limit(MAX_LANGUAGES + 1).collect())
         if len(totals) > MAX_LANGUAGES:

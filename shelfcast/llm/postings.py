@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import in_chunks, is_repeated, rows_of, starts_run
+from shelfcast.llm.arrays import in_chunks, is_repeated, per_batch, rows_of, starts_run
 
 # Maps texts to their postings: the positions of the texts, and an unsigned 64-bit key for each.
 KeyFunction = Callable[[Sequence[str]], tuple[np.ndarray, np.ndarray]]
@@ -67,10 +67,10 @@ def shared_buckets(texts: DataFrame, keys_of: KeyFunction, n_expected: int) -> D
     # Sorting makes a repeated task cut the same chunks, in whatever order its input arrives.
     ordered = texts.select("id", "text").sortWithinPartitions("id", "text")
     return (
-        ordered.mapInArrow(deal, "part bigint, keys array<bigint>, ids array<bigint>")
+        per_batch(ordered, deal, "part bigint, keys array<bigint>, ids array<bigint>")
         .repartition("part")
         .sortWithinPartitions("part")
-        .mapInArrow(_gather, "id bigint, size bigint, key bigint, pivot bigint")
+        .transform(per_batch, _gather, "id bigint, size bigint, key bigint, pivot bigint")
         .repartition("id")
         .groupBy("id")
         .agg(F.collect_list(F.struct("size", "key", "pivot")).alias("buckets"))

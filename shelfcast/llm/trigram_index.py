@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import columns
-from shelfcast.llm.arrays import distinct, in_chunks, rows_of, starts_run
+from shelfcast.llm.arrays import distinct, in_chunks, per_batch, rows_of, starts_run
 
 # Beyond these many alternatives, part of a pattern counts as "anything". Queries only get wider.
 MAX_CLASS_SIZE = 8
@@ -81,7 +81,7 @@ def build_index(docs: DataFrame, only: Collection[int] | None = None) -> DataFra
 
     identified = docs.where(F.col("doc_id").isNotNull())
     texts = identified.select(F.monotonically_increasing_id(), columns.doc_id(), columns.text())
-    return texts.mapInArrow(index, "segment bigint, trigram int, doc_ids array<bigint>")
+    return per_batch(texts, index, "segment bigint, trigram int, doc_ids array<bigint>")
 
 
 def search_index(index: DataFrame, queries: Mapping[int, Query]) -> DataFrame:

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import in_chunks, is_repeated, per_row, rows_of, starts_run
+from shelfcast.llm.arrays import in_chunks, is_repeated, per_batch, per_row, rows_of, starts_run
 from shelfcast.llm.columns import sieve
 from shelfcast.llm.components import find_roots, union_find
 from shelfcast.llm.postings import as_postings, shared_buckets
@@ -142,7 +142,7 @@ def _compare_in_tiles(rows: DataFrame, set_of: SetFunction, threshold: Fraction)
             yield pa.record_batch(dict(zip(("left", "right"), np.array(links, np.int64).T)))
 
     tiles = rows.select("tile", "id", "text").repartition("tile").sortWithinPartitions("tile", "id")
-    return tiles.mapInArrow(compare, "left bigint, right bigint")
+    return per_batch(tiles, compare, "left bigint, right bigint")
 
 
 def _stars_and_crowd(

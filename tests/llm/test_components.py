@@ -6,9 +6,10 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from shelfcast.frames import local_frame
-from shelfcast.llm import columns, postings
+from shelfcast.llm import arrays, columns, postings
 from shelfcast.llm.components import connected_components
 from tests.builders import rows_of, sorted_rows
 from tests.llm.corpora import components
@@ -64,3 +65,11 @@ def test_lookups_stay_exact_when_the_sieve_is_full(spark, monkeypatch):
     assert sorted_rows(columns.rows_except(rows, "id", ids)) == others
     details = {n: None if n is None or n % 5 else -n for n in [*range(300), None]}
     assert dict(rows_of(columns.attach(rows, "id", ids))) == details
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"n_bytes": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(200, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+    assert max(rows_of(arrays.per_batch(texts, sizes, "n_bytes bigint"))) < (3_000_000,)
