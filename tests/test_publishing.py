@@ -196,6 +196,6 @@ def test_a_refresh_builds_a_store_from_nothing_even_after_a_stop(spark, tmp_path
         refresh_store(StoppingStore(store, FEEDBACK), catalog, Formula(), batches, posts)
     outcome = refresh_store(store, catalog, Formula(), batches, posts)
 
-    assert outcome.feedback == (2, 1, 1, 1)
+    assert outcome.feedback == (2, 1, 1, 1, 0)
     tables = (store.shops, store.products, store.forecasts, store.feedback, store.issues)
     assert [table.count() for table in tables] == [2, 3, 3, 1, 1]
