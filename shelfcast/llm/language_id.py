@@ -83,7 +83,7 @@ def train_language_model(
     """Build the filters from the whole texts of about ``max_docs_per_language`` documents each.
 
     Rows without ``lang`` or without letters teach nothing, and equal texts count once. Only the
-    filters reach the driver: 2 MiB for every eight languages.
+    filters are collected: 2 MiB for every eight languages.
     """
     labelled = docs.select("doc_id", F.col("lang").cast("string"), columns.text())
     sample = columns.sample_per_class(labelled, "lang", max_docs_per_language)

@@ -18,7 +18,7 @@ from shelfcast.llm import columns
 from shelfcast.operators.ordering import measure_blocks, number_blocks, sort_rows, with_counter
 from shelfcast.scratch import materialize, staged
 
-# The tree has one cut per shard, which the driver keeps and every task receives.
+# The tree has one cut per shard, which every task receives.
 MAX_SHARDS = 1 << 20
 
 # A position along a dimension is one integer: the coordinate, then a hash of the text, then one of
