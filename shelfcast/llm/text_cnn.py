@@ -7,7 +7,8 @@ feed a logistic output. One telling phrase therefore counts the same in a text o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -40,6 +41,13 @@ _MAX_WIDTH = max(FILTER_WIDTHS)
 _N_FILTERS = len(FILTER_WIDTHS) * FILTERS_PER_WIDTH
 # All filters are stored at the largest width; this switches off the taps of the narrower ones.
 _TAPS = (np.arange(_MAX_WIDTH)[:, None] < np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH))[:, :, None]
+_SHAPES = (
+    (N_BUCKETS, EMBEDDING_SIZE),
+    (_MAX_WIDTH, _N_FILTERS, EMBEDDING_SIZE),
+    (_N_FILTERS,),
+    (_N_FILTERS,),
+    (1,),
+)
 
 
 def encode(text: str) -> np.ndarray:
@@ -56,6 +64,19 @@ def encode(text: str) -> np.ndarray:
     return buckets
 
 
+def count_buckets(examples: Iterable[tuple[np.ndarray, int]], n_classes: int = 2) -> np.ndarray:
+    """Per class and bucket, how many of the encoded texts have it."""
+    counts = np.zeros((n_classes, N_BUCKETS), np.int64)
+    for text, number in examples:
+        counts[number, text] += 1
+    return counts
+
+
+def class_sizes(counts: np.ndarray) -> np.ndarray:
+    """How many texts of each class ``count_buckets`` saw: all of them end in padding."""
+    return counts[:, _PADDING]
+
+
 def sigmoid(logits: np.ndarray | float) -> np.ndarray | float:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
@@ -72,20 +93,36 @@ class TextCnn:
 
     @classmethod
     def train(cls, texts: Sequence[np.ndarray], labels: np.ndarray, seed: int = 0) -> Self:
-        """Minimise the log loss on encoded texts with Adagrad; equal inputs give equal models."""
+        """Learn from encoded texts that fit in memory; equal inputs give equal models."""
         random = np.random.default_rng(seed)
-        model = cls._initial(texts, labels, random)
-        if len(set(labels.tolist())) < 2:
-            return model
-        squares = {name: np.full_like(values, 1e-2) for name, values in vars(model).items()}
-        for _ in range(max(MIN_STEPS, EPOCHS * len(texts) // BATCH_SIZE)):
-            batch = random.integers(len(texts), size=BATCH_SIZE)
-            gradients = model.gradients([texts[n] for n in batch], labels[batch])
+        model = cls.initial(count_buckets(zip(texts, labels)), random)
+        if len(set(labels.tolist())) == 2:
+            for _ in range(EPOCHS):
+                model.learn(texts, labels, random)
+        return model
+
+    @classmethod
+    def from_weights(cls, weights: np.ndarray) -> Self:
+        """The network whose parameters are views of ``weights``, so that learning changes those."""
+        parts = np.split(weights.reshape(-1), np.cumsum([math.prod(shape) for shape in _SHAPES]))
+        return cls(*(part.reshape(shape) for part, shape in zip(parts, _SHAPES)))
+
+    def weights(self) -> np.ndarray:
+        """A copy of all parameters, in rows as long as an embedding."""
+        flat = np.concatenate([part.ravel() for part in vars(self).values()])
+        return np.pad(flat, (0, -len(flat) % EMBEDDING_SIZE)).reshape(-1, EMBEDDING_SIZE)
+
+    def learn(self, texts: Sequence[np.ndarray], labels: np.ndarray, random: Generator) -> None:
+        """Lower the log loss by one epoch of Adagrad: every text once, or more often if few."""
+        n_passes = math.ceil(MIN_STEPS * BATCH_SIZE / (EPOCHS * len(texts)))
+        order = np.concatenate([random.permutation(len(texts)) for _ in range(n_passes)])
+        squares = {name: np.full_like(values, 1e-2) for name, values in vars(self).items()}
+        for batch in np.array_split(order, math.ceil(len(order) / BATCH_SIZE)):
+            gradients = self.gradients([texts[n] for n in batch], labels[batch])
             for name, (at, slope) in gradients.items():
                 rate = EMBEDDING_RATE if name == "embeddings" else LEARNING_RATE
                 squares[name][at] += slope**2
-                getattr(model, name)[at] -= rate * slope / np.sqrt(squares[name][at])
-        return model
+                getattr(self, name)[at] -= rate * slope / np.sqrt(squares[name][at])
 
     def logit(self, text: np.ndarray) -> float:
         hidden = np.maximum(self._pool(text)[0] + self.filter_biases, 0)
@@ -131,18 +168,19 @@ class TextCnn:
         return peaks, text[:, places + np.arange(_MAX_WIDTH)[:, None]]
 
     @classmethod
-    def _initial(cls, texts: Sequence[np.ndarray], labels: np.ndarray, random: Generator) -> Self:
+    def initial(cls, counts: np.ndarray, random: Generator) -> Self:
         """Small random weights, but for one component that says how telling each word is.
 
         Max pooling passes a gradient to few words, so from a purely random start it would take
-        many epochs to come across the rare ones that matter.
+        many epochs to come across the rare ones that matter. ``counts`` is from ``count_buckets``.
         """
         embeddings = 0.01 * random.standard_normal((N_BUCKETS, EMBEDDING_SIZE), np.float32)
-        embeddings[:, 0] = _association(texts, labels)
+        embeddings[:, 0] = _association(counts)
         embeddings[_PADDING] = 0
         filters = random.normal(0, 0.1, (_MAX_WIDTH, _N_FILTERS, EMBEDDING_SIZE))
         filters[:, :, 0] += 0.5
-        prior = (labels.sum() + 1) / (len(labels) + 3)
+        sizes = class_sizes(counts)
+        prior = (sizes[1] + 1) / (sizes.sum() + 3)
         parts = (
             embeddings,
             filters * _TAPS,
@@ -153,15 +191,13 @@ class TextCnn:
         return cls(*(part.astype(np.float32, copy=False) for part in parts))
 
 
-def _association(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
+def _association(counts: np.ndarray) -> np.ndarray:
     """Per bucket, how far the share of positives among its texts surely exceeds that of all.
 
     "Surely" is the lower end of the Wilson interval, so a word seen a few times counts for little.
     """
-    counts = np.zeros((2, N_BUCKETS), np.float32)
-    for text, label in zip(texts, labels):
-        counts[label, text] += 1
+    sizes = class_sizes(counts)
     positive, seen, z = counts[1], np.maximum(counts.sum(axis=0), 1), 3.0
     margin = z * np.sqrt(positive * (seen - positive) / seen + z**2 / 4)
     lowest_share = (positive + z**2 / 2 - margin) / (seen + z**2)
-    return np.maximum(lowest_share - labels.sum() / max(len(labels), 1), 0)
+    return np.maximum(lowest_share - sizes[1] / max(sizes.sum(), 1), 0)

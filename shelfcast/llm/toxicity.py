@@ -1,34 +1,57 @@
 """Score documents for toxicity with a convolutional classifier, calibrated by language.
 
-The network is trained on a bounded sample of labelled documents and then applied to every whole
-text inside Spark's tasks. Each language has its own decision threshold. A text's language is
+The network learns from every labelled document by iterative parameter mixing (McDonald, Hall and
+Mann, NAACL 2010): in each epoch, tasks train copies of it on shards of the examples, and Spark
+averages their changes. Each language has its own decision threshold. A text's language is
 identified from the text itself, so nothing but the text enters its score.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import compress
+from itertools import compress, groupby
+from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import columns
-from shelfcast.llm.arrays import per_row
+from shelfcast.llm.arrays import per_batch, per_row, rows_of
 from shelfcast.llm.language_id import LanguageModel, identify_languages, train_language_model
-from shelfcast.llm.text_cnn import N_FORMS, TextCnn, encode, sigmoid
-from shelfcast.scratch import materialize, scope
-
-MAX_TRAINING_DOCS = 12_000
-MAX_TRAINING_BYTES = 48_000_000
-DOCS_PER_LANGUAGE = 500
+from shelfcast.llm.text_cnn import (
+    EMBEDDING_SIZE,
+    EPOCHS,
+    N_BUCKETS,
+    TextCnn,
+    class_sizes,
+    count_buckets,
+    encode,
+    sigmoid,
+)
+from shelfcast.scratch import keeps_only_result, materialize, scope
+
+MAX_SHARD_DOCS = 4_000
+MAX_SHARD_BYTES = 16_000_000
+# Examples are dealt out by a hash, which is not quite even, so shards are planned with some room.
+SHARD_FILL = 0.9
+# Changes are added up as whole multiples of this, so the order of the sum makes no difference.
+WEIGHT_STEP = 2.0**-22
 
 # Thresholds are set on one example in CALIBRATION_FOLDS, by a network that has not seen those.
 CALIBRATION_FOLDS = 4
 # Moving a threshold by one unit of log-odds must save this many mistakes, so that a language with
 # few examples stays near the threshold of all languages.
 MISTAKES_PER_LOGIT = 1.0
+# Those examples are counted by their log-odds in steps of this size; the outermost steps are open.
+LOGIT_STEP = 1 / 128
+MAX_LOGIT = 64.0
+
+_CHANGES = [f"change_{n}" for n in range(EMBEDDING_SIZE)]
 
 
 @dataclass(frozen=True)
@@ -49,36 +72,28 @@ class ToxicityModel:
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_docs: int = MAX_TRAINING_DOCS,
-    max_bytes: int = MAX_TRAINING_BYTES,
+    max_docs: int = MAX_SHARD_DOCS,
+    max_bytes: int = MAX_SHARD_BYTES,
 ) -> ToxicityModel:
-    """Learn from the ``docs`` (``doc_id``, ``text``, ``lang``) that have a ``toxic`` label.
+    """Learn from all ``docs`` (``doc_id``, ``text``, ``lang``) that have a ``toxic`` label.
 
-    The sample is drawn by a hash of the id. It has at most ``max_docs`` whole texts and
-    ``max_bytes`` of them, and it is all that is collected. Labels other than 0 and 1 and
-    null ids are ignored, and equal texts with equal labels count once. Without examples of both
-    labels every text gets about the same score.
+    A task holds one shard at a time: at most ``max_docs`` whole texts and ``max_bytes`` of them, or
+    one longer text. Only weights and counts of bounded size are collected. Labels other than 0 and
+    1 and null ids are ignored, and equal texts with equal labels count once. Without examples of
+    both labels every text gets about the same score.
     """
     with scope():
-        sample = _training_sample(docs, labels, max_docs, max_bytes)
-        languages = train_language_model(sample, DOCS_PER_LANGUAGE)
-        words = per_row(lambda text: encode(text).ravel(), "array<int>", F.col("text"))
-        examples = identify_languages(sample, languages).select("toxic", "lang_pred", "draw", words)
-        collected = examples.toArrow()
-    order = np.argsort(collected["draw"].to_numpy())
-    toxic, spoken = (collected[name].to_numpy()[order] for name in ("toxic", "lang_pred"))
-    texts = [collected[-1][n].values.to_numpy().reshape(N_FORMS, -1) for n in order]
-
-    is_unseen = np.arange(len(texts)) % CALIBRATION_FOLDS == 0
-    trial = TextCnn.train(list(compress(texts, ~is_unseen)), toxic[~is_unseen])
-    logits = np.array([trial.logit(text) for text in compress(texts, is_unseen)])
-    truth, spoken = toxic[is_unseen], spoken[is_unseen]
-    fallback = calibrate(logits, truth, start=0.0)
-    thresholds = {
-        name: calibrate(logits[spoken == name], truth[spoken == name], start=fallback)
-        for name in languages.languages
-    }
-    return ToxicityModel(TextCnn.train(texts, toxic), languages, thresholds, fallback)
+        examples = _training_examples(docs, labels, max_docs, max_bytes)
+        languages = train_language_model(examples, max_docs_per_language=examples.count())
+        trial, network = _train_networks(examples, max_docs, max_bytes)
+        counted = _count_logits(examples.where("is_unseen"), trial, languages).toArrow()
+    spoken, logits, truth, counts = (column.to_numpy() for column in counted.columns)
+    fallback = calibrate(logits, truth, 0.0, counts)
+    thresholds = {}
+    for name in languages.languages:
+        own = spoken == name
+        thresholds[name] = calibrate(logits[own], truth[own], fallback, counts[own])
+    return ToxicityModel(network, languages, thresholds, fallback)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -91,35 +106,142 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def calibrate(logits: np.ndarray, truth: np.ndarray, start: float) -> float:
-    """The threshold with the fewest mistakes, counting its distance from ``start`` against it."""
-    ordered = np.sort(logits)
+def calibrate(
+    logits: np.ndarray, truth: np.ndarray, start: float, counts: np.ndarray | int = 1
+) -> float:
+    """The threshold with the fewest mistakes, counting its distance from ``start`` against it.
+
+    ``counts`` says for how many examples each entry stands.
+    """
+    order = np.argsort(logits)
+    ordered = logits[order]
     options = np.append(start, (ordered[1:] + ordered[:-1]) / 2)
-    missed = np.searchsorted(np.sort(logits[truth == 1]), options)
-    accused = (truth == 0).sum() - np.searchsorted(np.sort(logits[truth == 0]), options)
-    return float(options[np.argmin(missed + accused + MISTAKES_PER_LOGIT * abs(options - start))])
+    clean, toxic = (
+        np.cumulative_sum((counts * (truth == label))[order], include_initial=True)
+        for label in (0, 1)
+    )
+    below = np.searchsorted(ordered, options)
+    mistakes = toxic[below] + clean[-1] - clean[below]
+    return float(options[np.argmin(mistakes + MISTAKES_PER_LOGIT * abs(options - start))])
 
 
-def _training_sample(
+@keeps_only_result
+def _training_examples(
     docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int
 ) -> DataFrame:
-    chosen = (
+    """Every distinct labelled text, stored by ``part``, each of which is about one shard."""
+    known = (
         labels.select(columns.doc_id(), F.col("toxic").cast("int"))
         .where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
-        .join(docs.select(columns.doc_id()), "doc_id", "left_semi")
-        .withColumn("draw", F.xxhash64("doc_id"))
-        .orderBy("draw", "toxic")
-        .limit(max_docs)
+        .distinct()
     )
     examples = materialize(
-        docs.select(columns.doc_id(), columns.text(), "lang")
-        .join(F.broadcast(chosen), "doc_id")
+        columns.sieve(docs.select(columns.doc_id(), columns.text(), "lang"), "doc_id", known)
+        .join(known, "doc_id")
         .groupBy("text", "toxic")
-        .agg(*(F.min(name).alias(name) for name in ("draw", "doc_id", "lang")))
-        .withColumn("draw", F.xxhash64("draw", "text", "toxic"))
+        .agg(*(F.min(name).alias(name) for name in ("doc_id", "lang")))
+        .withColumns({"draw": F.xxhash64("text", "toxic"), "size": F.octet_length("text")})
+    )
+    n_docs, n_bytes = examples.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    n_parts = max(1, math.ceil(max(n_docs / max_docs, n_bytes / max_bytes) / SHARD_FILL))
+    return (
+        examples.withColumn("is_unseen", F.col("draw") % CALIBRATION_FOLDS == 0)
+        .withColumn("part", F.pmod(F.xxhash64("draw"), F.lit(n_parts)).cast("int"))
+        .repartitionById(n_parts, "part")
+        .sortWithinPartitions("part", "draw")
     )
-    measured = examples.select("draw", F.octet_length("text").alias("size"))
-    sizes = measured.where(F.col("size") <= max_bytes).orderBy("draw").limit(max_docs)
-    bytes_so_far = F.sum("size").over(Window.orderBy("draw"))
-    within_bytes = sizes.withColumn("size", bytes_so_far).where(F.col("size") <= max_bytes)
-    return examples.join(F.broadcast(within_bytes), "draw", "left_semi")
+
+
+def _shards(rows: Iterable[tuple], max_docs: int, max_bytes: int) -> Iterator[list[tuple]]:
+    """Rows that begin with ``part`` and ``size``, by part. One that exceeds a bound is split."""
+    for _, part in groupby(rows, itemgetter(0)):
+        shard, n_bytes = [], 0
+        for row in part:
+            if shard and (len(shard) == max_docs or n_bytes + row[1] > max_bytes):
+                yield shard
+                shard, n_bytes = [], 0
+            shard.append(row)
+            n_bytes += row[1]
+        yield shard
+
+
+def _train_networks(examples: DataFrame, max_docs: int, max_bytes: int) -> tuple[TextCnn, TextCnn]:
+    """A network that leaves out the unseen examples and one that has all, from the same passes."""
+    seen, unseen = _bucket_counts(examples)
+    weights, learning = {}, {}
+    for sees_all, counts in ((False, seen), (True, seen + unseen)):
+        weights[sees_all] = TextCnn.initial(counts, np.random.default_rng(0)).weights()
+        if class_sizes(counts).all():
+            learning[sees_all] = weights[sees_all]
+    for epoch in range(EPOCHS if learning else 0):
+        shared = examples.sparkSession.sparkContext.broadcast(learning)
+        try:
+            with scope():
+                changes = _mean_changes(examples, shared, epoch, max_docs, max_bytes).toArrow()
+        finally:
+            shared.destroy()
+        owners, places, *values = (column.to_numpy() for column in changes.columns)
+        for sees_all, current in learning.items():
+            own = owners == sees_all
+            current[places[own]] += np.column_stack([value[own] for value in values])
+    return TextCnn.from_weights(weights[False]), TextCnn.from_weights(weights[True])
+
+
+def _bucket_counts(examples: DataFrame) -> np.ndarray:
+    """``count_buckets`` by label, for the seen examples and for the unseen ones."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = count_buckets(((encode(text), kind) for text, kind in rows_of(batches)), 4).ravel()
+        cells = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": cells, "n": counts[cells]})
+
+    kinds = examples.select("text", 2 * F.col("is_unseen").cast("int") + F.col("toxic"))
+    found = per_batch(kinds, count, "cell bigint, n bigint").groupBy("cell").sum("n").toArrow()
+    totals = np.zeros((2, 2, N_BUCKETS), np.int64)
+    totals.put(found[0].to_numpy(), found[1].to_numpy())
+    return totals
+
+
+@keeps_only_result
+def _mean_changes(
+    examples: DataFrame, shared: Broadcast, epoch: int, max_docs: int, max_bytes: int
+) -> DataFrame:
+    """One epoch's change to each row of weights: the mean, by size, of the shards that changed it.
+
+    The other shards do not count, so what one shard learns about a rare word is not watered down.
+    """
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _shards(rows_of(batches), max_docs, max_bytes):
+            parts, _, texts, toxic, is_unseen = zip(*shard)
+            texts, toxic, is_seen = list(map(encode, texts)), np.array(toxic), ~np.array(is_unseen)
+            for sees_all, before in shared.value.items():
+                used = is_seen | sees_all
+                if not used.any():
+                    continue
+                after, random = before.copy(), np.random.default_rng([epoch, parts[0]])
+                TextCnn.from_weights(after).learn(list(compress(texts, used)), toxic[used], random)
+                places = np.flatnonzero((after != before).any(axis=1))
+                origin = np.full(len(places), sees_all), np.full(len(places), used.sum())
+                yield pa.record_batch(
+                    [*origin, places, *(after[places] - before[places]).T],
+                    names=["sees_all", "n", "place", *_CHANGES],
+                )
+
+    def mean(name: str) -> Column:
+        steps = F.rint(F.col(name) / WEIGHT_STEP).cast("bigint")
+        return (F.sum(steps * F.col("n")) / F.sum("n") * WEIGHT_STEP).cast("float").alias(name)
+
+    rows = examples.select("part", "size", "text", "toxic", "is_unseen")
+    values = ", ".join(f"{name} float" for name in _CHANGES)
+    changes = per_batch(rows, learn, f"sees_all boolean, n bigint, place bigint, {values}")
+    return changes.groupBy("sees_all", "place").agg(*map(mean, _CHANGES))
+
+
+def _count_logits(examples: DataFrame, network: TextCnn, languages: LanguageModel) -> DataFrame:
+    """How many examples each predicted language has at each step of log-odds, by label."""
+    logit = per_row(lambda text: network.logit(encode(text)), "double", F.col("text"))
+    clipped = F.greatest(F.lit(-MAX_LOGIT), F.least("logit", F.lit(MAX_LOGIT)))
+    step = (F.floor(clipped / LOGIT_STEP) * LOGIT_STEP).alias("step")
+    scored = identify_languages(examples, languages).withColumn("logit", logit)
+    return scored.groupBy("lang_pred", step, "toxic").count()

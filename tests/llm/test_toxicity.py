@@ -88,10 +88,39 @@ def test_a_threshold_moves_only_as_far_as_the_evidence_pays_for():
 
 def test_the_training_sample_keeps_both_bounds(spark):
     rows = examples(spark, range(300))
-    by_rows = toxicity._training_sample(rows, rows, max_docs=40, max_bytes=10**9)
-    by_bytes = toxicity._training_sample(rows, rows, max_docs=40, max_bytes=5_000)
-    assert by_rows.count() == 40
-    assert 3_500 < sum(len(text.encode()) for (text,) in rows_of(by_bytes, "text")) <= 5_000
+
+    def shards(**bounds):
+        stored = rows_of(toxicity._training_examples(rows, rows, **bounds), "part", "size", "text")
+        texts = [[text for *_, text in shard] for shard in toxicity._shards(stored, **bounds)]
+        assert sorted((text,) for shard in texts for text in shard) == sorted_rows(rows, "text")
+        return texts
+
+    by_rows, by_bytes = shards(max_docs=40, max_bytes=10**9), shards(max_docs=40, max_bytes=5_000)
+    assert max(map(len, by_rows)) == 40
+    assert 3_500 < max(len("".join(shard).encode()) for shard in by_bytes) <= 5_000
+
+
+def test_rare_insults_are_learned_from_all_shards_however_the_input_is_split(spark):
+    def insulting(numbers):
+        rows = [(n, prose(12, n), "en", 0) for n in numbers if n % 3]
+        rows += [(n, f"{prose(12, n)} {n % 180:03}ugh", "en", 1) for n in numbers if n % 3 == 0]
+        return local_frame(spark, rows, f"{DOCUMENTS}, toxic int")
+
+    training = insulting(range(1800))
+    first, second = (
+        train_toxicity_model(rows, rows, max_docs=150)
+        for rows in (training, training.repartition(5))
+    )
+    scored = score_toxicity(insulting(range(3600, 3960)), first)
+    assert scored.where("predicted <> toxic").count() <= 3
+    assert np.array_equal(first.network.embeddings, second.network.embeddings)
+    assert first.thresholds == second.thresholds
+
+
+def test_a_threshold_weighs_counted_examples_like_listed_ones():
+    logits, truth = np.array([-3.0, -9.0]), np.array([1, 0])
+    assert calibrate(logits, truth, start=0.0, counts=np.array([20, 1])) == -6
+    assert calibrate(logits, truth, start=0.0, counts=np.array([1, 20])) == 0
 
 
 def test_without_labels_nothing_is_toxic(spark, no_docs):
