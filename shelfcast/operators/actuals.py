@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.cells import nan_to_null
 from shelfcast.functions.derived import row_error
 from shelfcast.operators.batches import BatchSize, in_batches, measure_batches, with_places
-from shelfcast.operators.joins import join_summary
+from shelfcast.operators.joins import join_summary, sieve
 from shelfcast.schemas import MONTH, PAIR_MONTH
 
 
@@ -63,10 +63,17 @@ def changed_actuals(forecasts: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def apply_actuals(forecasts: DataFrame, changes: DataFrame) -> DataFrame:
-    """``forecasts`` with the actuals of ``changed_actuals`` put in and their errors renewed."""
-    return (
-        forecasts.join(changes.select("forecast_id", "new_actual"), "forecast_id", "left")
+    """``forecasts`` with the actuals of ``changed_actuals`` put in and their errors renewed.
+
+    Only rows that may have a change are shuffled, and those are gathered by date again. Forecasts
+    that were laid out by date can therefore be written back as they come.
+    """
+    touched = (
+        sieve(forecasts, changes, ["forecast_id"])
+        .join(changes.select("forecast_id", "new_actual"), "forecast_id", "left")
         .withColumn("actual", F.coalesce("new_actual", "actual"))
-        .withColumn("rmse", row_error())
         .drop("new_actual")
+        .hint("rebalance", MONTH)
     )
+    untouched = sieve(forecasts, changes, ["forecast_id"], "left_anti")
+    return touched.unionByName(untouched).withColumn("rmse", row_error())

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 2_000
+# A sieve has at most this many 64-bit words, however many keys it stands for.
+SIEVE_WORDS = 1 << 20
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -35,6 +37,27 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def sieve(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    """All ``rows`` whose keys are in ``others``, and a few more, without shuffling ``rows``.
+
+    The test is a broadcast Bloom filter of bounded size, with two bits of one word for each key.
+    It spares most rows the exact join that must follow; with a hundred million keys it merely
+    stops saving anything. A key whose types differ would hash differently, so it is not tested.
+    With ``left_anti`` the other rows are returned, whose keys are surely absent.
+    """
+    alike = [name for name in keys if rows.select(name).dtypes == others.select(name).dtypes]
+    hashed, one = F.xxhash64(F.lit(0), *alike), F.lit(1).cast("bigint")
+    word = F.pmod(hashed, F.lit(SIEVE_WORDS))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (52, 58))
+    first, second = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second)
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), passes, how)
+
+
 def salted_join(
     facts: DataFrame, subjects: DataFrame, keys: Sequence[str], n_facts: str, fact_id: str
 ) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from shelfcast.operators.actuals import apply_actuals, changed_actuals
 from shelfcast.operators.batches import in_batches, months_of
-from shelfcast.schemas import FORECASTS
+from shelfcast.operators.joins import sieve
+from shelfcast.schemas import FORECASTS, PAIR_MONTH
 from shelfcast.scratch import materialize
 from shelfcast.sources.store import Store
 
@@ -23,9 +24,9 @@ def merge_late_actuals(store: Store, reports: DataFrame) -> DataFrame:
     ``changed_actuals`` describes them.
     """
     reported = in_batches(store.recover().forecasts, months_of(reports))
-    changes = materialize(changed_actuals(reported, reports))
+    changes = materialize(changed_actuals(sieve(reported, reports, PAIR_MONTH), reports))
     months = months_of(changes)
     merged = apply_actuals(in_batches(reported, months), changes)
-    store.replace_partitions(FORECASTS, months, merged)
+    store.replace_partitions(FORECASTS, months, merged, rebalance=False)
     log.info("Merged late actuals into %d forecast dates", len(months))
     return changes
