@@ -6,6 +6,7 @@ window and a busy item costs no more than a quiet one.
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +23,7 @@ from shelfcast.scratch import materialize
 LAGS = (1, 2, 3, 12)
 MIN_BIAS_MONTHS = 6
 MIN_EVIDENCE = 3
+ROWS_PER_TASK = 250_000
 
 
 def sales_lags(forecasts: DataFrame, month: date | str) -> DataFrame:
@@ -99,12 +101,9 @@ def bias_streaks(forecasts: DataFrame, min_months: int = MIN_BIAS_MONTHS) -> Dat
     Chance errors change sign, so a long run points at something that the model does not know. A
     month errs by the sum of its finite errors, and one that is exact or has no actual ends a run.
     """
-    error = F.col("predicted") - F.col("actual")
     net_error = metrics.for_ranking("net_error")
     months = (
-        forecasts.where(is_finite(error))
-        .groupBy(*PAIR, F.trunc(MONTH, "month").alias("month_start"))
-        .agg(F.sum(error).alias("net_error"))
+        _monthly_errors(forecasts)
         .where(net_error != 0)
         .withColumn("direction", F.when(net_error > 0, "over").otherwise("under"))
     )
@@ -124,6 +123,30 @@ def bias_streaks(forecasts: DataFrame, min_months: int = MIN_BIAS_MONTHS) -> Dat
     )
 
 
+def _monthly_errors(forecasts: DataFrame) -> DataFrame:
+    """Each series' ``net_error`` per month, in tasks of whole series and about ``ROWS_PER_TASK``.
+
+    Spark sizes tasks by compressed bytes, which lets millions of these narrow rows into one hash
+    table. They are counted and dealt out instead. A series is first summed in one share per input
+    partition, so a hot one is still spread over many tasks.
+    """
+    cores = forecasts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil(forecasts.count() / ROWS_PER_TASK))
+    error = F.col("predicted") - F.col("actual")
+    total = F.sum("net_error").alias("net_error")
+    return (
+        forecasts.where(is_finite(error))
+        .select(*PAIR, F.trunc(MONTH, "month").alias("month_start"), error.alias("net_error"))
+        .withColumn("share", F.spark_partition_id())
+        .repartition(n_tasks, *PAIR, "share")
+        .groupBy(*PAIR, "share", "month_start")
+        .agg(total)
+        .repartition(n_tasks, *PAIR)
+        .groupBy(*PAIR, "month_start")
+        .agg(total)
+    )
+
+
 def expected_errors(
     forecasts: DataFrame, products: DataFrame, min_evidence: int = MIN_EVIDENCE
 ) -> DataFrame:

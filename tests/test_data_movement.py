@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import Store
 from shelfcast.frames import local_frame
-from shelfcast.operators import joins
+from shelfcast.operators import history, joins
 from shelfcast.plans import late_actuals
 from shelfcast.schemas import FORECASTS, KEYED_ACTUALS
 from shelfcast.scratch import materialize
@@ -82,3 +82,11 @@ def test_a_merge_shuffles_only_the_reported_forecasts(spark, empty_store, foreca
     stored = empty_store.forecasts.groupBy("actual", "rmse").count()
     assert sorted_rows(stored) == [(2.0, 1.0, N_FORECASTS - 12), (7.0, 4.0, 12)]
     assert 0 < sum(shuffled) <= 10 * len(sales)
+
+
+def test_streaks_are_found_in_tasks_of_bounded_size(forecasts, monkeypatch):
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 240)
+    streaks = history.bias_streaks(forecasts)
+    assert rows_of(streaks, "n_months", "net_error") == [(N_MONTHS, N_MONTHS)] * N_SERIES
+    by_task = streaks.withColumn("task", F.spark_partition_id()).groupBy("task").sum("n_months")
+    assert max(n_rows for _, n_rows in by_task.collect()) <= 2 * 240
