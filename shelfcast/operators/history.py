@@ -148,7 +148,10 @@ def _monthly_errors(forecasts: DataFrame) -> DataFrame:
 
 
 def expected_errors(
-    forecasts: DataFrame, products: DataFrame, min_evidence: int = MIN_EVIDENCE
+    forecasts: DataFrame,
+    products: DataFrame,
+    min_evidence: int = MIN_EVIDENCE,
+    month: date | str | None = None,
 ) -> DataFrame:
     """An error estimate for each forecast that has no actual, and so no error of its own, yet.
 
@@ -156,8 +159,17 @@ def expected_errors(
     ``basis`` with at least ``min_evidence`` evaluated forecasts: the ``series``, its ``item``, or
     the item's ``category``. Both are null if none has enough. An item that the catalog lacks has no
     category to fall back on. The forecasts are read twice: for the sums and for the waiting rows.
+
+    With ``month``, only the forecasts of exactly that date are estimated. They all have the same
+    past, so each series' earlier months are summed to one row instead of one each.
     """
     month_no = month_number(F.col(MONTH)).alias("month_no")
+    is_waiting = F.col("actual").isNull()
+    if month is not None:
+        target = F.lit(parse_month(month))
+        forecasts = forecasts.where(F.col(MONTH) <= target)
+        month_no = F.greatest(month_no, month_number(target) - 1).alias("month_no")
+        is_waiting &= F.col(MONTH) == target
     sums = [F.sum(name).alias(name) for name in ("n_evaluated", "absolute_sum")]
 
     def past_mean(months: DataFrame, key: list[str], name: str) -> DataFrame:
@@ -168,8 +180,9 @@ def expected_errors(
         mean = F.when(n_evaluated >= min_evidence, F.try_divide(total, n_evaluated))
         return months.withColumn(name, mean).drop("n_evaluated", "absolute_sum")
 
-    by_month = forecasts.groupBy(*PAIR, month_no).agg(*metrics.error_sums())
-    series = materialize(by_month.select(*PAIR, "month_no", "n_evaluated", "absolute_sum"))
+    waits = F.bool_or(is_waiting).alias("waits")
+    by_month = forecasts.groupBy(*PAIR, month_no).agg(*metrics.error_sums(), waits)
+    series = materialize(by_month.select(*PAIR, "month_no", "n_evaluated", "absolute_sum", "waits"))
     # In a struct, the catalog's null category joins like any other, and unknown items do not.
     categories = products.select("item_id", F.struct("category_name").alias("category"))
     items = materialize(
@@ -181,8 +194,9 @@ def expected_errors(
         past_mean(groups, ["category"], "category_mae"),
         ["category", "month_no"],
     )
-    waiting = forecasts.where(F.col("actual").isNull()).select("*", month_no)
-    with_series = join_summary(waiting, past_mean(series, PAIR, "series_mae"), [*PAIR, "month_no"])
+    waiting = forecasts.where(is_waiting).select("*", month_no)
+    own_past = past_mean(series, PAIR, "series_mae").where("waits")
+    with_series = join_summary(waiting, own_past, [*PAIR, "month_no"])
     bases = ("series", "item", "category")
     return join_summary(with_series, fallbacks, ["item_id", "month_no"]).select(
         "forecast_id",

@@ -87,7 +87,7 @@ def close_month(
     batch = in_batches(store.read(FEATURE_BATCHES), months)
     publish_by_row(store, model, batch, run_time=run_time, expected=months)
 
-    outlook = in_batches(history.expected_errors(store.forecasts, store.products), months)
+    outlook = history.expected_errors(store.forecasts, store.products, month=month)
     outlook = outlook.withColumn("model_version", F.lit(model.version))
     published = sum(store.replace_partitions(FINANCE_OUTLOOK, months, outlook).values())
     result = MonthEnd(actuals_changed, published, sum(planned.values()) - published)

@@ -11,7 +11,7 @@ from shelfcast import Store
 from shelfcast.frames import local_frame
 from shelfcast.operators import history, joins
 from shelfcast.plans import late_actuals
-from shelfcast.schemas import FORECASTS, KEYED_ACTUALS
+from shelfcast.schemas import FORECASTS, KEYED_ACTUALS, MONTH
 from shelfcast.scratch import materialize
 from shelfcast.sources.store import PENDING_FORECASTS
 from tests.builders import JAN, NOON, rows_of, sorted_rows, spark_settings
@@ -90,3 +90,18 @@ def test_streaks_are_found_in_tasks_of_bounded_size(forecasts, monkeypatch):
     assert rows_of(streaks, "n_months", "net_error") == [(N_MONTHS, N_MONTHS)] * N_SERIES
     by_task = streaks.withColumn("task", F.spark_partition_id()).groupBy("task").sum("n_months")
     assert max(n_rows for _, n_rows in by_task.collect()) <= 2 * 240
+
+
+def test_the_expected_errors_of_one_date_do_not_shuffle_every_month(forecasts, chain):
+    target, mid_month = date(2025, 10, 15), F.col("item_id") % 3 != 0
+    rows = forecasts.withColumns(
+        {
+            MONTH: F.when(mid_month, F.date_add(MONTH, 14)).otherwise(F.col(MONTH)),
+            "actual": F.expr("IF(item_id = 2 OR forecast_id % 7 = 0, NULL, forecast_id % 11 + 0D)"),
+        }
+    )
+    of_date = history.expected_errors(rows, chain.products, month=target)
+    of_all = history.expected_errors(rows, chain.products)
+    assert sorted_rows(of_date) == sorted_rows(of_all.where(F.col(MONTH) == target))
+    assert set(rows_of(of_date, "basis")) == {("series",), ("category",)}
+    assert rows_shuffled(of_date) < N_FORECASTS / 2
