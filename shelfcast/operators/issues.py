@@ -9,7 +9,7 @@ from shelfcast.frames import union_all
 from shelfcast.functions import metrics
 from shelfcast.operators.catalog import with_names, with_products
 from shelfcast.operators.evaluation import mean_errors, worst_items_per_group
-from shelfcast.operators.joins import broadcast_if_small, join_summary, salted_join
+from shelfcast.operators.joins import broadcast_if_small, join_summary, salted_join, sieve
 from shelfcast.operators.ordering import number_summary, sort_rows
 from shelfcast.schemas import MONTH, PAIR, PAIR_MONTH
 from shelfcast.scratch import materialize
@@ -75,7 +75,7 @@ def list_statuses(issues: DataFrame, products: DataFrame, shops: DataFrame) -> D
 
 def errors_around_issues(issues: DataFrame, forecasts: DataFrame) -> DataFrame:
     """One row per issue, with its forecasts' mean error up to the day it was reported and after."""
-    dates = _about(forecasts.groupBy(*PAIR_MONTH).agg(*metrics.error_sums()), issues)
+    dates = _about(forecasts, issues).groupBy(*PAIR_MONTH).agg(*metrics.error_sums())
     is_before = F.col(MONTH) <= F.col("reported_at").cast("date")
     return (
         issues.join(dates, PAIR, "left")
@@ -108,8 +108,11 @@ def comments_with_forecast(feedback: DataFrame, forecasts: DataFrame) -> DataFra
     """
     figures = ["forecast_id", MONTH, "predicted", "actual", "rmse"]
     latest = [F.max_by(name, "forecast_id").alias(name) for name in figures if name != MONTH]
-    published = _about(forecasts.groupBy(*PAIR_MONTH).agg(*latest), feedback).select(
-        *PAIR, F.col(MONTH).alias("day"), F.struct(*figures).alias("forecast")
+    published = (
+        _about(forecasts, feedback)
+        .groupBy(*PAIR_MONTH)
+        .agg(*latest)
+        .select(*PAIR, F.col(MONTH).alias("day"), F.struct(*figures).alias("forecast"))
     )
     comments = feedback.withColumn("day", F.col("created_at").cast("date"))
     asked = comments.select(*PAIR, "day").dropna().distinct().withColumn("is_asked", F.lit(True))
@@ -132,16 +135,15 @@ def _pairs(rows: DataFrame) -> DataFrame:
     return rows.select(*PAIR).distinct()
 
 
-def _about(summary: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Keep a forecast summary's rows for the pairs in ``subjects``.
+def _about(forecasts: DataFrame, subjects: DataFrame) -> DataFrame:
+    """The forecasts of the pairs in ``subjects``, and a few more that a join by pair will drop.
 
-    While those are few, Spark moves this filter below the aggregation, and the other forecasts
-    are never shuffled.
+    The other forecasts are never shuffled, even when the pairs are too many to broadcast.
     """
-    return summary.join(_pairs(subjects), PAIR, "left_semi")
+    return sieve(forecasts, subjects, PAIR)
 
 
 def _with_forecast_counts(issues: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Add ``n_forecasts``, the number of forecasts of the issue's item and shop; null if none."""
-    counts = forecasts.groupBy(*PAIR).agg(F.count("*").alias("n_forecasts"))
-    return join_summary(issues, _about(counts, issues), PAIR)
+    counts = _about(forecasts, issues).groupBy(*PAIR).agg(F.count("*").alias("n_forecasts"))
+    return join_summary(issues, counts, PAIR)

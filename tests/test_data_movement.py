@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfcast import Store
 from shelfcast.frames import local_frame
-from shelfcast.operators import history, joins
+from shelfcast.operators import history, issues, joins
 from shelfcast.plans import late_actuals
 from shelfcast.schemas import FORECASTS, KEYED_ACTUALS, MONTH
 from shelfcast.scratch import materialize
 from shelfcast.sources.store import PENDING_FORECASTS
-from tests.builders import JAN, NOON, rows_of, sorted_rows, spark_settings
+from tests.builders import FEB, JAN, NOON, rows_of, sorted_rows, spark_settings
 
 N_SERIES, N_MONTHS = 200, 24
 N_FORECASTS = N_SERIES * N_MONTHS
@@ -105,3 +105,26 @@ def test_the_expected_errors_of_one_date_do_not_shuffle_every_month(forecasts, c
     assert sorted_rows(of_date) == sorted_rows(of_all.where(F.col(MONTH) == target))
     assert set(rows_of(of_date, "basis")) == {("series",), ("category",)}
     assert rows_shuffled(of_date) < N_FORECASTS / 2
+
+
+def test_only_the_forecasts_of_commented_pairs_are_shuffled(forecasts, chain):
+    comments = issues.comments_with_forecast(chain.feedback, forecasts)
+    assert rows_of(comments, "feedback_id", "forecast_id", MONTH) == [(1, N_SERIES + 1, FEB)]
+    assert rows_shuffled(comments) <= 3 * N_MONTHS
+
+
+def test_only_the_forecasts_of_flagged_pairs_are_shuffled(forecasts, chain):
+    assert rows_shuffled(issues.errors_around_issues(chain.issues, forecasts)) <= 6 * N_MONTHS
+
+
+def test_forecasts_that_slip_through_a_full_sieve_change_no_result(forecasts, chain, monkeypatch):
+    def results():
+        return [
+            sorted_rows(issues.comments_with_forecast(chain.feedback, forecasts)),
+            sorted_rows(issues.errors_around_issues(chain.issues, forecasts)),
+            sorted_rows(issues.report_shares(chain.issues, chain.products, chain.shops, forecasts)),
+        ]
+
+    sieved = results()
+    monkeypatch.setattr(issues, "sieve", lambda rows, *_: rows)
+    assert results() == sieved
